@@ -50,11 +50,13 @@ def eligibility(rating_col, eligible: str) -> Column:
 
 
 def favourite_key(user_col="user_id", item_col="movie_id", rating_col="rating",
-                  eligible: str = "positive", seed: str | None = None) -> Column:
+                  eligible: str = "positive", seed: str | None = None,
+                  carry: tuple[str, ...] = ()) -> Column:
     """The struct whose minimum over a user's rows is that user's favourite.
 
     Rows that may not win carry only ``ineligible = true``, so a user without
-    an eligible row ends with a null movie id and rating.
+    an eligible row ends with a null movie id and rating.  Columns named in
+    ``carry`` ride along as further fields of the chosen row.
     """
     item = as_column(item_col)
     rating = as_column(rating_col)
@@ -72,4 +74,5 @@ def favourite_key(user_col="user_id", item_col="movie_id", rating_col="rating",
         F.when(ok, tie).alias("tie"),
         F.when(ok, item).alias("movie_id"),
         F.when(ok, rating).alias("rating"),
+        *[F.when(ok, F.col(c)).alias(c) for c in carry],
     )

@@ -61,6 +61,29 @@ def favourites(catalogue: DataFrame, ratings: DataFrame, eligible: str = "positi
         "user_id", "movie_id", "rating", "title")
 
 
+def favourites_from_titled(titled: DataFrame, eligible: str = "positive",
+                           seed: str | None = None) -> DataFrame:
+    """Favourites chosen from rows that already carry their title.
+
+    Used by the staged report, whose second stage reads the flattened
+    per-movie lists.  Same rule and output as :func:`favourites`.
+    """
+    rows = titled
+    if eligible == "any":
+        rows = rows.where(is_valid("rating"))
+    key = favourite_key("user_id", "movie_id", "rating", eligible, seed, carry=("title",))
+    return (
+        rows.groupBy("user_id")
+        .agg(F.min(key).alias("_best"))
+        .select(
+            "user_id",
+            F.col("_best.movie_id").alias("movie_id"),
+            F.col("_best.rating").alias("rating"),
+            F.coalesce(F.col("_best.title"), F.lit("")).alias("title"),
+        )
+    )
+
+
 def title_counts(favs: DataFrame) -> DataFrame:
     """Users per exact favourite title: title, n_users.
 

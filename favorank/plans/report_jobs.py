@@ -18,6 +18,8 @@ from favorank.operators.favourites import (
     title_counts,
     top_titles,
 )
+from favorank.operators.nesting import flatten_ratings, nest_ratings
+from favorank.plans.staged import staged_report
 from favorank.session import scratch_path
 from favorank.sources.sinks import read_report, write_report
 from favorank.sources.tables import read_movies, read_ratings
@@ -107,6 +109,30 @@ def favourite_report_seeded(spark: SparkSession, tables_dir: str,
     return favourite_report(catalogue, ratings, "positive", seed)
 
 
+def ratings_nested_by_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every movie id from either table with the list of its (user, rating) pairs."""
+    catalogue, ratings = _inputs(spark, tables_dir)
+    return nest_ratings(catalogue, ratings)
+
+
+def nested_ratings_flattened(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-movie lists expanded back into one titled row per rating."""
+    catalogue, ratings = _inputs(spark, tables_dir)
+    return flatten_ratings(nest_ratings(catalogue, ratings))
+
+
+def favourite_report_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The positive report through three saved stages, written and read back.
+
+    Stages go to a fresh folder under the checkpoint root: nested ratings per
+    movie, favourites per user and title frequencies.
+    """
+    catalogue, ratings = _inputs(spark, tables_dir)
+    stages = staged_report(catalogue, ratings, scratch_path(spark, "favourite_report_staged_stages"),
+                           "positive", inputs=[tables_dir])
+    return publish_report(spark, stages.report, "favourite_report_staged")
+
+
 def report_text_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The positive report's text file, line by line: line_no, line.
 
@@ -222,3 +248,15 @@ REPORT_TEXT_SINK_SQL = ("WITH " + CATALOGUE_CTE + ", " + POSITIVE_FAVOURITES_CTE
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY n_users) AS BIGINT) AS line_no,
        CAST(n_users AS VARCHAR) || chr(9) || titles AS line
 FROM report"""))
+
+RATINGS_NESTED_BY_MOVIE_SQL = ("WITH " + CATALOGUE_CTE + """, grouped AS (
+  SELECT movie_id, list({'user_id': user_id, 'rating': rating}) AS ratings, COUNT(*) AS n
+  FROM ratings GROUP BY movie_id
+)
+SELECT COALESCE(c.movie_id, g.movie_id) AS movie_id, COALESCE(c.title, '') AS title,
+       COALESCE(g.n, 0) AS n_ratings, COALESCE(g.ratings, []) AS ratings
+FROM grouped g FULL OUTER JOIN catalogue c ON g.movie_id = c.movie_id""")
+
+NESTED_RATINGS_FLATTENED_SQL = RATINGS_WITH_TITLES_SQL
+
+FAVOURITE_REPORT_STAGED_SQL = FAVOURITE_REPORT_POSITIVE_SQL
