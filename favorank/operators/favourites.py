@@ -23,7 +23,7 @@ from favorank.operators.catalogue import attach_titles
 
 def best_rows(ratings: DataFrame, eligible: str = "positive", seed: str | None = None,
               user_col: str = "user_id", item_col: str = "movie_id",
-              rating_col: str = "rating") -> DataFrame:
+              rating_col: str = "rating", by: tuple[str, ...] = ()) -> DataFrame:
     """One row per user with the movie id and rating of that user's favourite.
 
     ``eligible="positive"``: rows with a valid rating above 0 compete; a user
@@ -34,15 +34,18 @@ def best_rows(ratings: DataFrame, eligible: str = "positive", seed: str | None =
     Ties at the top rating go to the smallest movie id as decimal text, a null
     id losing; with ``seed`` they go to the smallest seeded MD5 instead.
     Repeated rows all compete, so the higher of two ratings counts.
+    With ``by`` columns (such as a year), each user gets one favourite per
+    value of those columns.
     """
     rows = ratings
     if eligible == "any":
         rows = rows.where(is_valid(rating_col))
     key = favourite_key(user_col, item_col, rating_col, eligible, seed)
     return (
-        rows.groupBy(user_col)
+        rows.groupBy(*by, user_col)
         .agg(F.min(key).alias("_best"))
         .select(
+            *by,
             F.col(user_col).alias("user_id"),
             F.col("_best.movie_id").alias("movie_id"),
             F.col("_best.rating").alias("rating"),
@@ -84,21 +87,21 @@ def favourites_from_titled(titled: DataFrame, eligible: str = "positive",
     )
 
 
-def title_counts(favs: DataFrame) -> DataFrame:
+def title_counts(favs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Users per exact favourite title: title, n_users.
 
     Titles compare exactly, so ids sharing a title are counted together.
     """
-    return favs.groupBy("title").agg(F.count("*").alias("n_users"))
+    return favs.groupBy(*by, "title").agg(F.count("*").alias("n_users"))
 
 
-def bucket_titles(counts: DataFrame) -> DataFrame:
+def bucket_titles(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct count: n_users, titles joined by single spaces.
 
     Titles are sorted ascending by code point; '' is an element, so a row's
     titles may start with a space.
     """
-    return counts.groupBy("n_users").agg(
+    return counts.groupBy(*by, "n_users").agg(
         F.array_join(F.sort_array(F.collect_list("title")), " ").alias("titles"))
 
 
