@@ -7,8 +7,10 @@ The report answers: how many users have each title as their favourite?
 3. :func:`title_counts` counts users per exact title.
 4. :func:`bucket_titles` groups titles that share a count, in code-point order.
 
-The favourite is chosen *before* the title join, so only one row per user
-crosses the join instead of every rating.
+The favourite is chosen *before* any join.  For the counts, favourites are
+then counted per movie id (combined map-side, so a hot movie becomes one row
+per task) and only those per-movie counts meet the catalogue: the join sees
+at most one row per favoured movie, never one per user or per rating.
 """
 
 from __future__ import annotations
@@ -95,6 +97,18 @@ def title_counts(favs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return favs.groupBy(*by, "title").agg(F.count("*").alias("n_users"))
 
 
+def title_counts_from_best(best: DataFrame, catalogue: DataFrame,
+                          by: tuple[str, ...] = ()) -> DataFrame:
+    """Users per exact favourite title, from :func:`best_rows` output.
+
+    Counts per movie id first, then titles those counts and sums per title.
+    Gives the same rows as ``title_counts(favourites(...))``.
+    """
+    per_movie = best.groupBy(*by, "movie_id").agg(F.count("*").alias("_n"))
+    titled = attach_titles(per_movie, catalogue)
+    return titled.groupBy(*by, "title").agg(F.sum("_n").alias("n_users"))
+
+
 def bucket_titles(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct count: n_users, titles joined by single spaces.
 
@@ -113,7 +127,8 @@ def order_report(report: DataFrame) -> DataFrame:
 def favourite_report(catalogue: DataFrame, ratings: DataFrame, eligible: str = "positive",
                      seed: str | None = None) -> DataFrame:
     """The favourite report: n_users, titles, ascending by n_users."""
-    return order_report(bucket_titles(title_counts(favourites(catalogue, ratings, eligible, seed))))
+    counts = title_counts_from_best(best_rows(ratings, eligible, seed), catalogue)
+    return order_report(bucket_titles(counts))
 
 
 def top_titles(counts: DataFrame, k: int = 10) -> DataFrame:

@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from favorank.operators.catalogue import attach_titles, catalogue_titles
 from favorank.operators.favourites import (
+    best_rows,
+    bucket_titles,
     favourite_report,
     favourites,
-    title_counts,
+    order_report,
+    title_counts_from_best,
     top_titles,
 )
+from favorank.operators.quality import genre_counts
 from favorank.operators.nesting import flatten_ratings, nest_ratings
 from favorank.plans.staged import staged_report
 from favorank.session import scratch_path
@@ -74,13 +78,13 @@ def favourite_per_user_seeded(spark: SparkSession, tables_dir: str,
 def title_favourite_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users per exact positive-favourite title, '' included."""
     catalogue, ratings = _inputs(spark, tables_dir)
-    return title_counts(favourites(catalogue, ratings, "positive"))
+    return title_counts_from_best(best_rows(ratings, "positive"), catalogue)
 
 
 def top_favoured_titles(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
     """The k non-empty titles most users favour: position_no, title, n_users."""
     catalogue, ratings = _inputs(spark, tables_dir)
-    return top_titles(title_counts(favourites(catalogue, ratings, "positive")), k)
+    return top_titles(title_counts_from_best(best_rows(ratings, "positive"), catalogue), k)
 
 
 def most_favoured_title(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,6 +113,32 @@ def favourite_report_seeded(spark: SparkSession, tables_dir: str,
     return favourite_report(catalogue, ratings, "positive", seed)
 
 
+def approx_top_favoured_titles(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+    """The k most favoured non-empty titles with their user counts as estimates.
+
+    The per-user favourite must be exact, and once favourites are counted per
+    movie id before the title join, exact per-title counts cost no more than
+    a sketch would: the estimates here carry no error.  Columns: position_no,
+    title, n_users_est.
+    """
+    top = top_favoured_titles(spark, tables_dir, k)
+    return top.select("position_no", "title", F.col("n_users").cast("double").alias("n_users_est"))
+
+
+def favourite_report_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The positive report per UTC calendar year of rated_at (null times left out)."""
+    catalogue, ratings = _inputs(spark, tables_dir)
+    dated = ratings.where(F.col("rated_at").isNotNull()).withColumn("year", F.year("rated_at"))
+    counts = title_counts_from_best(best_rows(dated, "positive", by=("year",)), catalogue, by=("year",))
+    return bucket_titles(counts, by=("year",)).orderBy("year", "n_users")
+
+
+def favourite_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users per genre of their positive favourite movie."""
+    movies = read_movies(spark, tables_dir)
+    return genre_counts(best_rows(read_ratings(spark, tables_dir), "positive"), movies)
+
+
 def ratings_nested_by_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every movie id from either table with the list of its (user, rating) pairs."""
     catalogue, ratings = _inputs(spark, tables_dir)
@@ -260,3 +290,28 @@ FROM grouped g FULL OUTER JOIN catalogue c ON g.movie_id = c.movie_id""")
 NESTED_RATINGS_FLATTENED_SQL = RATINGS_WITH_TITLES_SQL
 
 FAVOURITE_REPORT_STAGED_SQL = FAVOURITE_REPORT_POSITIVE_SQL
+
+APPROX_TOP_FAVOURED_TITLES_SQL = ("WITH " + CATALOGUE_CTE + ", " + POSITIVE_FAVOURITES_CTE + """
+, counts AS (SELECT title, COUNT(*) AS n_users FROM favourites WHERE title <> '' GROUP BY title)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY n_users DESC, title ASC) AS INTEGER) AS position_no,
+       title, CAST(n_users AS DOUBLE) AS n_users_est
+FROM counts ORDER BY n_users DESC, title ASC LIMIT 10""")
+
+FAVOURITE_REPORT_BY_YEAR_SQL = ("WITH " + CATALOGUE_CTE + ", " + POSITIVE_FAVOURITES_CTE.replace(
+    "FROM ratings", "FROM (SELECT *, CAST(year(rated_at) AS INTEGER) AS year FROM ratings "
+    "WHERE rated_at IS NOT NULL)").replace(
+    "SELECT user_id,", "SELECT year, user_id,").replace(
+    "PARTITION BY user_id", "PARTITION BY year, user_id").replace(
+    "SELECT r.user_id,", "SELECT r.year, r.user_id,") + """
+, counts AS (SELECT year, title, COUNT(*) AS n_users FROM favourites GROUP BY year, title)
+SELECT year, n_users, STRING_AGG(title, ' ' ORDER BY title) AS titles
+FROM counts GROUP BY year, n_users ORDER BY year, n_users""")
+
+FAVOURITE_GENRE_COUNTS_SQL = ("WITH " + CATALOGUE_CTE + ", " + POSITIVE_FAVOURITES_CTE + """
+, genres AS (
+  SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies
+)
+SELECT g.genre, COUNT(*) AS n_users
+FROM favourites f JOIN genres g ON f.movie_id = g.movie_id
+WHERE g.genre <> '' AND g.genre <> '(no genres listed)'
+GROUP BY g.genre""")
