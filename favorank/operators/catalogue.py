@@ -75,3 +75,21 @@ def unrated_movies(catalogue: DataFrame, ratings: DataFrame) -> DataFrame:
     """
     rated = ratings.where(F.col("movie_id").isNotNull()).select("movie_id").distinct()
     return catalogue.join(rated, "movie_id", "left_anti")
+
+
+def near_duplicate_titles(catalogue: DataFrame) -> DataFrame:
+    """Normal forms shared by two or more distinct exact non-empty titles.
+
+    Columns: norm_title, n_titles, titles (sorted by code point).  Titles are
+    deduplicated before the normal form is computed, so the Python step runs
+    once per distinct title.
+    """
+    from favorank.functions.text import title_normal_form
+
+    titles = catalogue.where(F.col("title") != "").select("title").distinct()
+    return (
+        titles.withColumn("norm_title", title_normal_form("title"))
+        .groupBy("norm_title")
+        .agg(F.count("*").alias("n_titles"), F.sort_array(F.collect_list("title")).alias("titles"))
+        .where(F.col("n_titles") >= 2)
+    )

@@ -165,3 +165,20 @@ def genre_counts(best: DataFrame, movies: DataFrame) -> DataFrame:
     return (per_movie.join(genres, "movie_id")
             .groupBy("genre").agg(F.sum("_n").alias("n_users"))
             .where(F.col("n_users") >= 1))
+
+
+# Relative standard deviation of the distinct-rater estimate.  At 1% the
+# sketch has 2^14 registers per movie; a 5% bound is then more than five
+# standard deviations away, and small counts are nearly exact.
+RATERS_RSD = 0.01
+
+
+def approx_raters(ratings: DataFrame, rsd: float = RATERS_RSD) -> DataFrame:
+    """Estimated distinct users per non-null movie id: movie_id, n_raters_est.
+
+    A HyperLogLog++ sketch per movie, merged across map tasks, so even the hot
+    movie never collects its users in one place.
+    """
+    return (ratings.where(F.col("movie_id").isNotNull())
+            .groupBy("movie_id")
+            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("n_raters_est")))

@@ -174,3 +174,13 @@ WITH catalogue AS (
 SELECT p.user_id, p.title AS positive_title, a.title AS any_title
 FROM p LEFT JOIN a ON p.user_id = a.user_id
 WHERE a.title IS NULL OR a.title <> p.title"""
+
+
+def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles equal up to case, white space, zero-width spaces and Unicode form."""
+    return cat_ops.near_duplicate_titles(cat_ops.catalogue_titles(read_movies(spark, tables_dir)))
+
+
+def approx_distinct_raters_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct raters per non-null movie id (HyperLogLog++)."""
+    return quality.approx_raters(read_ratings(spark, tables_dir))
