@@ -30,9 +30,10 @@ def _root_uri(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(hpath).toUri().toString()).rstrip("/")
 
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
+def _scan(spark: SparkSession, path: str, files=None) -> DataFrame:
     root = _root_uri(spark, path)
-    df = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    sources = list(files) if files else [path]
+    df = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(sources)
           .select(
               F.col("value").alias("line"),
               F.col("_metadata.file_path").alias("_uri"),
@@ -79,6 +80,11 @@ def read_text_lines(spark: SparkSession, *paths: str) -> DataFrame:
     return out
 
 
+def read_text_files(spark: SparkSession, root: str, files) -> DataFrame:
+    """Given files under ``root`` as lines: file_path (relative to root), line_no, line."""
+    return _number_lines(_scan(spark, root, files))
+
+
 def file_name(path_col="file_path") -> Column:
     """The base name: the text after the last '/', or the whole path."""
     c = F.col(path_col) if isinstance(path_col, str) else path_col

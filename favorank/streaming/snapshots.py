@@ -1,0 +1,77 @@
+"""Versioned tables written from streaming micro-batches.
+
+Each micro-batch writes under a path named by its batch id and, once the
+write has finished, drops a ``_COMMITTED`` marker there.  A replayed batch
+(after a stop or a lost driver) rewrites the same path with the same rows, so
+outputs are exactly once; readers only ever look at committed versions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+COMMIT_MARKER = "_COMMITTED"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def version_path(root: str, name: str, version: int) -> str:
+    return f"{root.rstrip('/')}/{name}={version:012d}"
+
+
+def mark_committed(spark: SparkSession, path: str) -> None:
+    hpath, fs = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    fs.create(jvm.org.apache.hadoop.fs.Path(hpath, COMMIT_MARKER), True).close()
+
+
+def committed_versions(spark: SparkSession, root: str, name: str) -> list[int]:
+    """Committed version numbers under ``root``, ascending."""
+    hpath, fs = _fs(spark, root)
+    if not fs.exists(hpath):
+        return []
+    jvm = spark.sparkContext._jvm
+    found = []
+    for status in fs.listStatus(hpath):
+        child = status.getPath()
+        label = child.getName()
+        if label.startswith(name + "=") and fs.exists(jvm.org.apache.hadoop.fs.Path(child, COMMIT_MARKER)):
+            found.append(int(label.split("=", 1)[1]))
+    return sorted(found)
+
+
+def write_version(df: DataFrame, root: str, name: str, version: int, partition_by=()) -> str:
+    """Write one version (replacing an unfinished attempt) and commit it."""
+    path = version_path(root, name, version)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    mark_committed(df.sparkSession, path)
+    return path
+
+
+def read_latest(spark: SparkSession, root: str, name: str, before: int | None = None) -> DataFrame | None:
+    """The newest committed version (older than ``before`` if given), or None."""
+    versions = [v for v in committed_versions(spark, root, name) if before is None or v < before]
+    if not versions:
+        return None
+    return spark.read.parquet(version_path(root, name, versions[-1]))
+
+
+def read_all(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """Every committed version as one table, with the version in column ``name``.
+
+    One scan of ``root``; the version directories are partitions, so
+    uncommitted ones are pruned before any file is opened.
+    """
+    from pyspark.sql import functions as F
+
+    versions = committed_versions(spark, root, name)
+    if not versions:
+        return None
+    return spark.read.parquet(root).where(F.col(name).isin(versions))
