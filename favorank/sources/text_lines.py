@@ -23,15 +23,20 @@ def _decoded(col: Column) -> Column:
     return F.url_decode(F.replace(col, F.lit("+"), F.lit("%2B")))
 
 
-def _root_uri(spark: SparkSession, path: str) -> str:
+# Scheme and authority at the head of a URI ("file:", "file://", "hdfs://nn:8020").
+_URI_HEAD = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
+
+
+def _root_path(spark: SparkSession, path: str) -> str:
+    """The URL-encoded path part of ``path``, qualified the way scans report it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(hpath).toUri().toString()).rstrip("/")
+    return str(fs.makeQualified(hpath).toUri().getRawPath()).rstrip("/")
 
 
 def _scan(spark: SparkSession, path: str, files=None) -> DataFrame:
-    root = _root_uri(spark, path)
+    root = _root_path(spark, path)
     sources = list(files) if files else [path]
     df = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(sources)
           .select(
@@ -41,8 +46,9 @@ def _scan(spark: SparkSession, path: str, files=None) -> DataFrame:
               F.monotonically_increasing_id().alias("_pos"),
           ))
     # The file's path relative to the root it was found under, with '/'.
-    rel = F.when(F.col("_uri") == F.lit(root), F.element_at(F.split(F.col("_uri"), "/"), -1)) \
-        .otherwise(F.substring(F.col("_uri"), len(root) + 2, 1 << 30))
+    file_part = F.regexp_replace(F.col("_uri"), _URI_HEAD, "")
+    rel = F.when(file_part == F.lit(root), F.element_at(F.split(file_part, "/"), -1)) \
+        .otherwise(F.substring(file_part, len(root) + 2, 1 << 30))
     return df.withColumn("file_path", _decoded(rel))
 
 
