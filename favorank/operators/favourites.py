@@ -125,10 +125,15 @@ def order_report(report: DataFrame) -> DataFrame:
 
 
 def favourite_report(catalogue: DataFrame, ratings: DataFrame, eligible: str = "positive",
-                     seed: str | None = None) -> DataFrame:
-    """The favourite report: n_users, titles, ascending by n_users."""
+                     seed: str | None = None, ordered: bool = True) -> DataFrame:
+    """The favourite report: n_users, titles, ascending by n_users.
+
+    ``ordered=False`` skips the global sort, for callers that write the
+    report through the ordered text sink, which sorts it once anyway.
+    """
     counts = title_counts_from_best(best_rows(ratings, eligible, seed), catalogue)
-    return order_report(bucket_titles(counts))
+    report = bucket_titles(counts)
+    return order_report(report) if ordered else report
 
 
 def top_titles(counts: DataFrame, k: int = 10) -> DataFrame:

@@ -5,6 +5,10 @@ base name, parses catalogue and rating lines, drops headers, quarantines
 malformed lines with their file and line number, records rejected rating
 values, and writes the favourite report as one ordered tab-separated file.
 
+The numbered lines are kept (memory, then disk) while the quarantine, the
+rejects and the report are derived from them, so the text is scanned once;
+a lost executor's share is recomputed from the files.
+
 ``on_malformed="drop"`` quarantines malformed lines and goes on.
 ``on_malformed="fail"`` refuses any input holding a malformed line: it checks
 before writing anything, so an earlier report stays in place, and returns
@@ -19,6 +23,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from favorank.operators.catalogue import catalogue_titles
@@ -112,13 +117,15 @@ def run_report_job(spark: SparkSession, input_paths, output_dir: str,
     side = side_output_paths(output_dir)
     quarantine_dir = quarantine_dir or side["quarantine"]
     rejects_dir = rejects_dir or side["rejected"]
+    lines = None
     try:
         if on_malformed not in MALFORMED_POLICIES:
             raise ValueError(f"on_malformed must be one of {MALFORMED_POLICIES}")
         for target in (output_dir, quarantine_dir, rejects_dir, stage_dir):
             if target:
                 check_target(target, paths)
-        ingested = ingest_lines(read_text_lines(spark, *paths))
+        lines = read_text_lines(spark, *paths).persist(StorageLevel.MEMORY_AND_DISK)
+        ingested = ingest_lines(lines)
         if on_malformed == "fail":
             bad = first_malformed(ingested)
             if bad is not None:
@@ -131,9 +138,12 @@ def run_report_job(spark: SparkSession, input_paths, output_dir: str,
             report = staged_report(ingested.catalogue, ingested.ratings, stage_dir,
                                    eligible, paths).report
         else:
-            report = favourite_report(ingested.catalogue, ingested.ratings, eligible, seed)
+            report = favourite_report(ingested.catalogue, ingested.ratings, eligible, seed, ordered=False)
         write_report(report, output_dir, paths)
         return 0
     except Exception:
         log.exception("favourite report job failed")
         return 1
+    finally:
+        if lines is not None:
+            lines.unpersist()

@@ -95,14 +95,14 @@ def most_favoured_title(spark: SparkSession, tables_dir: str) -> DataFrame:
 def favourite_report_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship report, positive ratings only, written and read back."""
     catalogue, ratings = _inputs(spark, tables_dir)
-    return publish_report(spark, favourite_report(catalogue, ratings, "positive"),
+    return publish_report(spark, favourite_report(catalogue, ratings, "positive", ordered=False),
                           "favourite_report_positive")
 
 
 def favourite_report_any(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report where any valid rating may win, written and read back."""
     catalogue, ratings = _inputs(spark, tables_dir)
-    return publish_report(spark, favourite_report(catalogue, ratings, "any"),
+    return publish_report(spark, favourite_report(catalogue, ratings, "any", ordered=False),
                           "favourite_report_any")
 
 
@@ -172,7 +172,7 @@ def report_text_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     from favorank.sources.text_lines import read_text_lines
 
     catalogue, ratings = _inputs(spark, tables_dir)
-    report = favourite_report(catalogue, ratings, "positive")
+    report = favourite_report(catalogue, ratings, "positive", ordered=False)
     target = scratch_path(spark, "report_text_sink")
     write_report(report, target, inputs=[tables_dir])
     write_report(report, target, inputs=[tables_dir])

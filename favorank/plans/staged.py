@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from favorank.operators.favourites import bucket_titles, favourites_from_titled, order_report, title_counts
+from favorank.operators.favourites import bucket_titles, favourites_from_titled, title_counts
 from favorank.operators.nesting import flatten_ratings, nest_ratings
 from favorank.sources.sinks import save_stage
 
@@ -32,10 +32,13 @@ class StagedReport:
 
 def staged_report(catalogue: DataFrame, ratings: DataFrame, stage_dir: str,
                   eligible: str = "positive", inputs=()) -> StagedReport:
-    """Run the three stages, saving each, and return them with the report."""
+    """Run the three stages, saving each, and return them with the report.
+
+    The report is left unsorted; the ordered text sink sorts it.
+    """
     root = stage_dir.rstrip("/")
     nested = save_stage(nest_ratings(catalogue, ratings), f"{root}/{STAGE_NAMES[0]}", inputs)
     favs = save_stage(favourites_from_titled(flatten_ratings(nested), eligible),
                       f"{root}/{STAGE_NAMES[1]}", inputs)
     freqs = save_stage(title_counts(favs), f"{root}/{STAGE_NAMES[2]}", inputs)
-    return StagedReport(nested, favs, freqs, order_report(bucket_titles(freqs)))
+    return StagedReport(nested, favs, freqs, bucket_titles(freqs))
