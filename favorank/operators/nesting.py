@@ -41,3 +41,42 @@ def flatten_ratings(nested: DataFrame) -> DataFrame:
     """
     return nested.select("movie_id", "title", F.inline("ratings")).select(
         "user_id", "movie_id", "rating", "title")
+
+
+def nest_ratings_chunked(catalogue: DataFrame, ratings: DataFrame, pairs_per_row: int) -> DataFrame:
+    """Like :func:`nest_ratings`, but a busy movie's list is split over rows.
+
+    Columns: movie_id, chunk_no, title, n_ratings (of the chunk), ratings.  A
+    movie with ``n`` ratings gets ``ceil(2 n / pairs_per_row)`` chunks, so
+    chunks hold half of ``pairs_per_row`` pairs on average (hash placement
+    lets a few hold more), and no single row has to hold a hot movie's whole
+    list.  Identical (user, rating) pairs of a movie
+    are counted first and cut into pieces of at most a quarter of
+    ``pairs_per_row``; each piece goes to a chunk by a hash of its content, so
+    a recomputed task rebuilds the same chunks.  Flattening the chunks gives
+    the same rows as flattening :func:`nest_ratings`.  Catalogue movies without
+    ratings keep one row with chunk 0 and an empty list.
+    """
+    piece = max(1, pairs_per_row // 4)
+    copies = ratings.groupBy("movie_id", "user_id", "rating").agg(F.count("*").alias("_c"))
+    per_movie = copies.groupBy(F.col("movie_id").alias("_m")).agg(
+        F.ceil(F.sum("_c") * 2 / F.lit(pairs_per_row)).cast("long").alias("_chunks"))
+    pieces = (copies.join(per_movie, F.col("movie_id").eqNullSafe(F.col("_m")))
+              .withColumn("_piece", F.explode(F.sequence(F.lit(0), F.ceil(F.col("_c") / piece).cast("int") - 1)))
+              .withColumn("_n", F.least(F.lit(piece), F.col("_c") - F.col("_piece") * piece).cast("int"))
+              .withColumn("chunk_no", F.pmod(F.xxhash64("movie_id", "user_id", "rating", "_piece"),
+                                             F.col("_chunks"))))
+    grouped = pieces.groupBy("movie_id", "chunk_no").agg(
+        F.flatten(F.collect_list(F.array_repeat(F.struct("user_id", "rating"), F.col("_n")))).alias("ratings"),
+        F.sum("_n").cast("long").alias("n_ratings"),
+    )
+    cat = catalogue.select(F.col("movie_id").alias("_cat_id"), F.col("title").alias("_cat_title"))
+    joined = grouped.join(cat, grouped["movie_id"] == cat["_cat_id"], "full")
+    empty = F.array().cast(grouped.schema["ratings"].dataType)
+    return joined.select(
+        F.coalesce(F.col("_cat_id"), F.col("movie_id")).alias("movie_id"),
+        F.coalesce(F.col("chunk_no"), F.lit(0)).alias("chunk_no"),
+        F.coalesce(F.col("_cat_title"), F.lit("")).alias("title"),
+        F.coalesce(F.col("n_ratings"), F.lit(0)).alias("n_ratings"),
+        F.coalesce(F.col("ratings"), empty).alias("ratings"),
+    )

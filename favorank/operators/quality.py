@@ -167,18 +167,19 @@ def genre_counts(best: DataFrame, movies: DataFrame) -> DataFrame:
             .where(F.col("n_users") >= 1))
 
 
-# Relative standard deviation of the distinct-rater estimate.  At 1% the
-# sketch has 2^14 registers per movie; a 5% bound is then more than five
-# standard deviations away, and small counts are nearly exact.
-RATERS_RSD = 0.01
+# Size of the distinct-rater sketch: 2^14 slots, a relative standard error of
+# about 0.8%, so a 5% bound is six standard errors away.  The sketch stays a
+# short exact list while a movie has few raters and grows only for busy ones.
+RATERS_LG_K = 14
 
 
-def approx_raters(ratings: DataFrame, rsd: float = RATERS_RSD) -> DataFrame:
+def approx_raters(ratings: DataFrame, lg_k: int = RATERS_LG_K) -> DataFrame:
     """Estimated distinct users per non-null movie id: movie_id, n_raters_est.
 
-    A HyperLogLog++ sketch per movie, merged across map tasks, so even the hot
-    movie never collects its users in one place.
+    A HyperLogLog sketch (Apache DataSketches) per movie, built partially in
+    every map task and merged after the shuffle, so even the hot movie never
+    collects its users in one place, and small movies cost a few bytes.
     """
     return (ratings.where(F.col("movie_id").isNotNull())
             .groupBy("movie_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("n_raters_est")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("n_raters_est")))

@@ -182,5 +182,5 @@ def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_raters_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct raters per non-null movie id (HyperLogLog++)."""
+    """Estimated distinct raters per non-null movie id (HyperLogLog sketch)."""
     return quality.approx_raters(read_ratings(spark, tables_dir))

@@ -34,5 +34,5 @@ def test_any_rule_pushes_nothing_it_should_not(spark):
 
 def test_profiles_aggregate_partially(spark):
     ratings = read_ratings(spark, tables("sf0.001"))
-    assert "partial_approx_count_distinct" in plan_text(approx_raters(ratings))
+    assert "partial_hll_sketch_agg" in plan_text(approx_raters(ratings))
     assert "partial_count" in plan_text(rating_distribution(ratings))

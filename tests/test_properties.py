@@ -76,3 +76,31 @@ def test_seed_changes_only_ties(spark):
     again = favourites(catalogue, ratings, "positive", seed="2027")
     assert plain.join(seeded, "user_id").where(~F.col("r1").eqNullSafe(F.col("r2"))).count() == 0
     assert norm_rows(again.collect()) == norm_rows(favourites(catalogue, ratings, "positive", seed="2027").collect())
+
+
+def test_distinct_rater_estimates_within_five_percent(spark):
+    from favorank.operators.quality import approx_raters
+
+    ratings = read_ratings(spark, tables("sf0.01"))
+    exact = (ratings.where(F.col("movie_id").isNotNull()).groupBy("movie_id")
+             .agg(F.countDistinct("user_id").alias("exact")))
+    joined = approx_raters(ratings).join(exact, "movie_id", "full")
+    assert joined.where(F.col("exact").isNull() | F.col("n_raters_est").isNull()).count() == 0
+    worst = joined.select(F.max(F.abs(F.col("n_raters_est") / F.col("exact") - 1))).first()[0]
+    assert worst <= 0.05
+
+
+def test_chunked_nesting_flattens_to_the_same_rows(spark):
+    from favorank.operators.nesting import nest_ratings_chunked
+    from favorank.plans.staged import staged_report
+
+    catalogue, ratings = inputs(spark)
+    rows = ratings.select("user_id", "movie_id", "rating")
+    chunked = nest_ratings_chunked(catalogue, rows, 64)
+    sizes = chunked.where(F.col("n_ratings") > 0).agg(F.avg("n_ratings"), F.max("n_ratings")).first()
+    assert sizes[0] <= 40 and sizes[1] <= 3 * 64
+    assert norm_rows(flatten_ratings(chunked).collect()) == norm_rows(
+        flatten_ratings(nest_ratings(catalogue, rows)).collect())
+    import tempfile
+    staged = staged_report(catalogue, ratings, tempfile.mkdtemp(prefix="favorank-staged-"), pairs_per_row=64)
+    assert norm_rows(staged.report.collect()) == norm_rows(favourite_report(catalogue, ratings).collect())
