@@ -1,10 +1,12 @@
 """Command-line entry for the favourite report job.
 
-    spark-submit -m favorank.plans.job INPUT [INPUT ...] OUTPUT
+    python -m favorank INPUT [INPUT ...] OUTPUT
         [--eligible positive|any] [--on-malformed drop|fail]
         [--stage-dir DIR] [--seed TEXT]
 
-Exits 0 on success and 1 on failure.
+or, on a cluster, ``spark-submit favorank/__main__.py ...`` with the package
+on the Python path of the driver and executors (``--py-files``).  Exits 0 on
+success and 1 on failure.
 """
 
 from __future__ import annotations

@@ -165,3 +165,15 @@ def test_refuses_output_inside_input(spark, workdir):
     inputs = write_files(os.path.join(workdir, "input"), {"movies.csv": X1_MOVIES, "ratings.csv": X1_RATINGS})
     assert run_report_job(spark, inputs, inputs) == 1
     assert run_report_job(spark, os.path.join(inputs, "movies.csv"), inputs) == 1
+
+
+def test_command_line_exit_status(spark, workdir):
+    from favorank.plans.job import main
+
+    inputs = write_files(os.path.join(workdir, "input"), {"movies.csv": X1_MOVIES, "ratings.csv": X1_RATINGS})
+    out = os.path.join(workdir, "out")
+    assert main([inputs, out, "--eligible", "any"]) == 0
+    assert sorted(tuple(r) for r in read_report(spark, out).collect()) == X1_REPORT
+    bad = write_files(os.path.join(workdir, "bad"), {"ratings.csv": "1,2\n"})
+    assert main([bad, os.path.join(workdir, "out2")]) == 1
+    assert main([bad, os.path.join(workdir, "out3"), "--on-malformed", "drop"]) == 0
