@@ -8,9 +8,11 @@ session's checkpoint root, and return the rows read back from that file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from favorank.functions.ordering import favourite_key
+
 from favorank.operators.catalogue import attach_titles, catalogue_titles
 from favorank.operators.favourites import (
     best_rows,
@@ -139,6 +141,48 @@ def favourite_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return genre_counts(best_rows(read_ratings(spark, tables_dir), "positive"), movies)
 
 
+def favourite_report_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per title, users favouring it under the positive and under the any rule.
+
+    Both favourites of every user come from one aggregation; each rule's
+    favourites are then counted per movie before the title join.  Columns:
+    title, n_users_positive, n_users_any, change (any minus positive).  Only
+    titles whose counts differ are returned.
+    """
+    catalogue, ratings = _inputs(spark, tables_dir)
+    both = ratings.groupBy("user_id").agg(
+        F.min(favourite_key(eligible="positive")).alias("_pos"),
+        F.min(favourite_key(eligible="any")).alias("_any"))
+    picks = both.select(F.lit("positive").alias("rule"), F.col("_pos.movie_id").alias("movie_id")).unionByName(
+        both.where(~F.col("_any.ineligible")).select(F.lit("any").alias("rule"),
+                                                     F.col("_any.movie_id").alias("movie_id")))
+    per_movie = picks.groupBy("rule", "movie_id").agg(F.count("*").alias("_n"))
+    per_title = attach_titles(per_movie, catalogue).groupBy("title").agg(
+        F.sum(F.when(F.col("rule") == "positive", F.col("_n")).otherwise(0)).alias("n_users_positive"),
+        F.sum(F.when(F.col("rule") == "any", F.col("_n")).otherwise(0)).alias("n_users_any"))
+    return (per_title.withColumn("change", F.col("n_users_any") - F.col("n_users_positive"))
+            .where(F.col("change") != 0))
+
+
+def favourite_churn_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users whose positive favourite title changes from one rating year to the next.
+
+    Each user's favourite is chosen per UTC calendar year of rated_at (null
+    times left out), as in the by-year report.  One row per user and year
+    whose title differs from the user's previous year with ratings: user_id,
+    year, previous_year, previous_title, title.
+    """
+    catalogue, ratings = _inputs(spark, tables_dir)
+    dated = ratings.where(F.col("rated_at").isNotNull()).withColumn("year", F.year("rated_at"))
+    yearly = attach_titles(best_rows(dated, "positive", by=("year",)), catalogue)
+    w = Window.partitionBy("user_id").orderBy("year")
+    return (yearly.select("user_id", "year", "title",
+                          F.lag("year").over(w).alias("previous_year"),
+                          F.lag("title").over(w).alias("previous_title"))
+            .where(F.col("previous_year").isNotNull() & (F.col("previous_title") != F.col("title")))
+            .select("user_id", "year", "previous_year", "previous_title", "title"))
+
+
 def ratings_nested_by_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every movie id from either table with the list of its (user, rating) pairs."""
     catalogue, ratings = _inputs(spark, tables_dir)
@@ -315,3 +359,28 @@ SELECT g.genre, COUNT(*) AS n_users
 FROM favourites f JOIN genres g ON f.movie_id = g.movie_id
 WHERE g.genre <> '' AND g.genre <> '(no genres listed)'
 GROUP BY g.genre""")
+
+FAVOURITE_REPORT_DIFF_SQL = ("WITH " + CATALOGUE_CTE + ", " + POSITIVE_FAVOURITES_CTE + """
+, pos AS (SELECT title, COUNT(*) AS n FROM favourites GROUP BY title)
+, """ + ANY_FAVOURITES_CTE.replace("ranked AS", "ranked_any AS").replace("favourites AS", "favourites_any AS")
+    .replace("FROM ranked r", "FROM ranked_any r") + """
+, anyr AS (SELECT title, COUNT(*) AS n FROM favourites_any GROUP BY title)
+SELECT COALESCE(p.title, a.title) AS title, COALESCE(p.n, 0) AS n_users_positive,
+       COALESCE(a.n, 0) AS n_users_any, COALESCE(a.n, 0) - COALESCE(p.n, 0) AS change
+FROM pos p FULL OUTER JOIN anyr a ON p.title = a.title
+WHERE COALESCE(a.n, 0) <> COALESCE(p.n, 0)""")
+
+FAVOURITE_CHURN_BY_YEAR_SQL = ("WITH " + CATALOGUE_CTE + ", " + POSITIVE_FAVOURITES_CTE.replace(
+    "FROM ratings", "FROM (SELECT *, CAST(year(rated_at) AS INTEGER) AS year FROM ratings "
+    "WHERE rated_at IS NOT NULL)").replace(
+    "SELECT user_id,", "SELECT year, user_id,").replace(
+    "PARTITION BY user_id", "PARTITION BY year, user_id").replace(
+    "SELECT r.user_id,", "SELECT r.year, r.user_id,") + """
+, chained AS (
+  SELECT user_id, year, title,
+         LAG(year) OVER (PARTITION BY user_id ORDER BY year) AS previous_year,
+         LAG(title) OVER (PARTITION BY user_id ORDER BY year) AS previous_title
+  FROM favourites
+)
+SELECT user_id, year, previous_year, previous_title, title FROM chained
+WHERE previous_year IS NOT NULL AND previous_title <> title""")

@@ -29,6 +29,8 @@ CASES = {
     "favourite_report_staged": (report_jobs.favourite_report_staged, report_jobs.FAVOURITE_REPORT_STAGED_SQL),
     "favourite_report_by_year": (report_jobs.favourite_report_by_year, report_jobs.FAVOURITE_REPORT_BY_YEAR_SQL),
     "favourite_genre_counts": (report_jobs.favourite_genre_counts, report_jobs.FAVOURITE_GENRE_COUNTS_SQL),
+    "favourite_report_diff": (report_jobs.favourite_report_diff, report_jobs.FAVOURITE_REPORT_DIFF_SQL),
+    "favourite_churn_by_year": (report_jobs.favourite_churn_by_year, report_jobs.FAVOURITE_CHURN_BY_YEAR_SQL),
     "ratings_nested_by_movie": (report_jobs.ratings_nested_by_movie, report_jobs.RATINGS_NESTED_BY_MOVIE_SQL),
     "nested_ratings_flattened": (report_jobs.nested_ratings_flattened,
                                  report_jobs.NESTED_RATINGS_FLATTENED_SQL),
