@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from favorank.operators.lines import (
-    MOVIES_KIND,
     RATINGS_KIND,
     annotate_lines,
     file_layout,

@@ -19,7 +19,6 @@ from favorank.operators.favourites import (
     bucket_titles,
     favourite_report,
     favourites,
-    order_report,
     title_counts_from_best,
     top_titles,
 )
