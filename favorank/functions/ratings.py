@@ -16,9 +16,9 @@ from favorank.functions.columns import as_column
 # vertical tab, form feed and CR.
 ASCII_BLANKS_EDGES = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z"
 
-# A plain decimal number: optional sign, digits with an optional point and
-# fraction (or a point and fraction alone), optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A plain decimal number: optional sign, digits, an optional point followed
+# by fraction digits, optional exponent.
+DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # The half-star scale: multiples of 0.5 from 0.5 to 5.0.
 SCALE_MIN = 0.5

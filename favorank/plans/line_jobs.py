@@ -130,7 +130,7 @@ ANNOTATED_LINES_CTE = r"""routed AS (
 ), classified AS (
   SELECT *, COALESCE(well_formed AND movie_id = 'movieId', FALSE) AS is_header,
          CASE WHEN regexp_matches(regexp_replace(rating_text, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'),
-                                  '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+                                  '^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$')
               THEN TRY_CAST(regexp_replace(rating_text, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS FLOAT)
          END AS raw_rating
   FROM annotated

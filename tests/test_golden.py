@@ -177,3 +177,17 @@ def test_command_line_exit_status(spark, workdir):
     bad = write_files(os.path.join(workdir, "bad"), {"ratings.csv": "1,2\n"})
     assert main([bad, os.path.join(workdir, "out2")]) == 1
     assert main([bad, os.path.join(workdir, "out3"), "--on-malformed", "drop"]) == 0
+
+
+def test_rating_text_forms(spark):
+    from favorank.functions.ratings import parse_rating_text
+
+    # Made-up rating texts covering the accepted and rejected forms.
+    texts = [" 4.5", "4.5\r", "+3", "-1", "2e0", "1E1", "4", "4.", ".5", "4,5", "abc", "", "NaN",
+             "Infinity", "1e39", "0x1p2", "4f", "\t3.0 ", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t STRING")
+    got = {r.t: r.r for r in df.select("t", parse_rating_text("t").alias("r")).collect()}
+    assert got[" 4.5"] == 4.5 and got["4.5\r"] == 4.5 and got["+3"] == 3.0 and got["-1"] == -1.0
+    assert got["2e0"] == 2.0 and got["1E1"] == 10.0 and got["4"] == 4.0 and got["\t3.0 "] == 3.0
+    for rejected in ("4.", ".5", "4,5", "abc", "", "NaN", "Infinity", "1e39", "0x1p2", "4f", None):
+        assert got[rejected] is None
