@@ -36,3 +36,13 @@ def test_profiles_aggregate_partially(spark):
     ratings = read_ratings(spark, tables("sf0.001"))
     assert "partial_hll_sketch_agg" in plan_text(approx_raters(ratings))
     assert "partial_count" in plan_text(rating_distribution(ratings))
+
+
+def test_ordered_report_uses_range_partitioning_not_one_partition(spark):
+    folder = tables("sf0.001")
+    catalogue = catalogue_titles(read_movies(spark, folder))
+    for eligible in ("positive", "any"):
+        report = favourite_report(catalogue, read_ratings(spark, folder), eligible)
+        plan = plan_text(report)
+        assert "SinglePartition" not in plan
+        assert "rangepartitioning" in plan.lower()
