@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from favorank.functions.time import before_utc
 from favorank.operators.catalogue import catalogue_titles
 from favorank.operators.favourites import best_rows, bucket_titles, order_report, title_counts_from_best
 from favorank.session import scratch_path
@@ -63,8 +64,7 @@ def incremental_report_refresh(spark: SparkSession, tables_dir: str) -> DataFram
     """
     catalogue = catalogue_titles(read_movies(spark, tables_dir))
     ratings = read_ratings(spark, tables_dir)
-    cutoff = F.lit(INCREMENT_START).cast("timestamp_ntz")
-    in_base = F.coalesce(F.col("rated_at").cast("timestamp_ntz") < cutoff, F.lit(False))
+    in_base = F.coalesce(before_utc(ratings, "rated_at", INCREMENT_START), F.lit(False))
     root = scratch_path(spark, "incremental_report_refresh")
     report_path = f"{root}/report"
     run_refresh(spark, catalogue, ratings.where(in_base), f"{root}/state", 0, report_path)

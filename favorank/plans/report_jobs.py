@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from favorank.functions.ordering import favourite_key
+from favorank.functions.time import utc_year
 
 from favorank.operators.catalogue import attach_titles, catalogue_titles
 from favorank.operators.favourites import (
@@ -129,7 +130,7 @@ def approx_top_favoured_titles(spark: SparkSession, tables_dir: str, k: int = TO
 def favourite_report_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The positive report per UTC calendar year of rated_at (null times left out)."""
     catalogue, ratings = _inputs(spark, tables_dir)
-    dated = ratings.where(F.col("rated_at").isNotNull()).withColumn("year", F.year("rated_at"))
+    dated = ratings.where(F.col("rated_at").isNotNull()).withColumn("year", utc_year(ratings, "rated_at"))
     counts = title_counts_from_best(best_rows(dated, "positive", by=("year",)), catalogue, by=("year",))
     return bucket_titles(counts, by=("year",)).orderBy("year", "n_users")
 
@@ -172,7 +173,7 @@ def favourite_churn_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     year, previous_year, previous_title, title.
     """
     catalogue, ratings = _inputs(spark, tables_dir)
-    dated = ratings.where(F.col("rated_at").isNotNull()).withColumn("year", F.year("rated_at"))
+    dated = ratings.where(F.col("rated_at").isNotNull()).withColumn("year", utc_year(ratings, "rated_at"))
     yearly = attach_titles(best_rows(dated, "positive", by=("year",)), catalogue)
     w = Window.partitionBy("user_id").orderBy("year")
     return (yearly.select("user_id", "year", "title",

@@ -30,7 +30,8 @@ from favorank.sources.sinks import read_report, write_report
 from favorank.sources.tables import read_movies
 from favorank.sources.text_lines import read_text_files
 from favorank.streaming.snapshots import read_all, read_latest, write_version
-from favorank.streaming.sources import read_file_arrivals, read_rating_stream, utc_date, utc_instant
+from favorank.functions.time import utc_date, utc_instant
+from favorank.streaming.sources import read_file_arrivals, read_rating_stream
 
 # How late a row may arrive, in event time, before its day is closed.
 DAY_LATENESS = "31 days"
@@ -156,7 +157,7 @@ def start_daily_title_counts_stream(ratings: DataFrame, catalogue: DataFrame, ou
     one batch are few (bounded by the calendar span of its rows).
     """
     dated = (ratings.where(F.col("rated_at").isNotNull())
-             .withColumn("_t", utc_instant(F.col("rated_at")))
+             .withColumn("_t", utc_instant(ratings, "rated_at"))
              .withWatermark("_t", lateness))
     best = dated.groupBy(F.window("_t", "1 day").alias("_w"), "user_id").agg(
         F.min(favourite_key(eligible="positive")).alias("_best"))

@@ -6,8 +6,7 @@ bounds each micro-batch, so a backlog is worked off in bounded steps.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BinaryType,
     FloatType,
@@ -33,14 +32,17 @@ _FILE_LISTING_SCHEMA = StructType([
     StructField("content", BinaryType()),
 ])
 
-_EPOCH_WALL_CLOCK = "1970-01-01 00:00:00"
-_SECONDS_PER_DAY = 86400
 
 
 def read_rating_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
                        max_files_per_trigger: int | None = None,
-                       schema: StructType = RATINGS_SCHEMA) -> DataFrame:
-    """Rating rows from Parquet files landing in ``source_dir``."""
+                       schema: StructType | None = None) -> DataFrame:
+    """Rating rows from Parquet files landing in ``source_dir``.
+
+    Without ``schema`` the schema of the files already there is used, so
+    ``rated_at`` keeps its stored type (TIMESTAMP or TIMESTAMP_NTZ).
+    """
+    schema = schema or table_schema(spark, source_dir, file_glob)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -60,25 +62,12 @@ def read_file_arrivals(spark: SparkSession, input_dir: str,
     return reader.load(input_dir).select("path")
 
 
-def utc_instant(col: Column) -> Column:
-    """A UTC wall-clock TIMESTAMP_NTZ as the TIMESTAMP instant it names.
-
-    Computed by interval arithmetic from the epoch, so it does not depend on
-    the session time zone.  Event-time watermarks need this type.
-    """
-    epoch = F.lit(_EPOCH_WALL_CLOCK).cast("timestamp_ntz")
-    return F.timestamp_seconds(F.lit(0)) + (col - epoch)
-
-
-def utc_date(instant: Column) -> Column:
-    """The UTC calendar date of a TIMESTAMP instant."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+def table_schema(spark: SparkSession, source_dir: str, file_glob: str) -> StructType:
+    """The schema of the files already in ``source_dir`` (footers only), or the default."""
+    try:
+        return spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
+    except Exception:
+        return RATINGS_SCHEMA
 
 
-__all__ = [
-    "RATINGS_SCHEMA",
-    "read_file_arrivals",
-    "read_rating_stream",
-    "utc_date",
-    "utc_instant",
-]
+__all__ = ["RATINGS_SCHEMA", "read_file_arrivals", "read_rating_stream", "table_schema"]
