@@ -13,8 +13,10 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC day and year boundaries, adaptive execution
 # (runtime broadcast decisions from measured sizes, skew-join splitting and
-# partition coalescing), and no web UI.
+# partition coalescing), generated code for the sort aggregate that picks each
+# user's favourite, and no web UI.
 DEFAULT_CONF = {
+    "spark.sql.codegen.aggregate.sortAggregate.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
