@@ -102,3 +102,77 @@ def test_any_report_stream(spark, workdir, eligible):
         s, catalogue, out, ck, eligible))
     assert norm_rows(read_report(spark, out).collect()) == norm_rows(
         favourite_report(catalogue, ratings, eligible).collect())
+
+
+def test_daily_counts_with_late_rows_across_restarts(spark, workdir):
+    """Rows land in time order, some up to ten days late, over four files and two starts."""
+    from pyspark.sql import Window
+
+    catalogue = catalogue_titles(read_movies(spark, tables("odd")))
+    ratings = read_ratings(spark, tables("odd")).where(F.col("rated_at").isNotNull())
+    ordered = ratings.withColumn("_part", F.ntile(N_PARTS).over(Window.orderBy("rated_at", "user_id", "movie_id")))
+    bounds = ordered.groupBy("_part").agg(F.max("rated_at").alias("_end"))
+    late = (F.col("rated_at") > F.col("_end") - F.expr("INTERVAL 10 DAYS")) & \
+        (F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(3)) == 0) & (F.col("_part") < N_PARTS)
+    parts = (ordered.join(bounds, "_part")
+             .withColumn("_part", F.when(late, F.col("_part") + 1).otherwise(F.col("_part"))))
+    staging = os.path.join(workdir, "parts")
+    parts.drop("_end").write.partitionBy("_part").parquet(staging)
+    source = os.path.join(workdir, "source")
+    out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
+
+    def start():
+        stream = read_rating_stream(spark, source, "*.parquet", max_files_per_trigger=1)
+        jobs.start_daily_title_counts_stream(stream, catalogue, out, ck).awaitTermination()
+
+    for i in (1, 2):
+        land(spark, os.path.join(staging, f"_part={i}"), source, i)
+    start()
+    for i in (3, 4):
+        land(spark, os.path.join(staging, f"_part={i}"), source, i)
+    start()
+
+    from favorank.functions.time import utc_date, utc_instant
+    from favorank.operators.favourites import best_rows, title_counts_from_best
+
+    dated = ratings.withColumn("day", utc_date(utc_instant(ratings, "rated_at")))
+    want = title_counts_from_best(best_rows(dated, "positive", by=("day",)), catalogue, by=("day",))
+    got = jobs.read_daily_title_counts(spark, out)
+    assert norm_rows(got.collect()) == norm_rows(want.select("day", "title", "n_users").collect())
+
+
+def test_file_ingest_stream_processes_each_file_once(spark, workdir):
+    from favorank.operators.lines import annotate_lines, parsed_rating_lines
+    from favorank.sources.text_lines import read_text_lines
+
+    source = os.path.join(workdir, "landing")
+    out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
+    # Made-up export files; the second one holds a malformed line.
+    files = {
+        "ratings/a.csv": "userId,movieId,rating,timestamp\n1,2,4.5,1\n1,3,abc,2\n",
+        "ratings/b.csv": "2,2,3.0,1\n2,9\n",
+        "catalogue/movies.csv": "movieId,title,genres\n2,Two,Drama\n",
+        "incoming/c.csv": "3,2,5.0,1\n",
+    }
+    names = sorted(files)
+
+    def land_text(name):
+        path = os.path.join(source, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as handle:
+            handle.write(files[name])
+
+    def start():
+        jobs.start_file_ingest_stream(spark, source, out, ck, max_files_per_trigger=1).awaitTermination()
+
+    for name in names[:2]:
+        land_text(name)
+    start()
+    for name in names[2:]:
+        land_text(name)
+    start()
+    got = jobs.read_batches(spark, os.path.join(out, "ratings"))
+    want = parsed_rating_lines(annotate_lines(read_text_lines(spark, source)))
+    assert norm_rows(got.collect()) == norm_rows(want.collect())
+    quarantine = jobs.read_batches(spark, os.path.join(out, "quarantine")).collect()
+    assert [(r.file_path, r.line_no) for r in quarantine] == [("ratings/b.csv", 2)]
