@@ -3,7 +3,7 @@
 Each job takes a session and the folder holding the tables and returns a
 DataFrame.  Jobs whose result is the report also write it, as the one ordered
 tab-separated file downstream readers expect, to a fresh folder under the
-session's checkpoint root, and return the rows read back from that file.
+session's checkpoint root.
 """
 
 from __future__ import annotations
@@ -27,19 +27,24 @@ from favorank.operators.quality import genre_counts
 from favorank.operators.nesting import flatten_ratings, nest_ratings
 from favorank.plans.staged import staged_report
 from favorank.session import scratch_path
-from favorank.sources.sinks import read_report, write_report
+from favorank.sources.sinks import save_stage, write_report
 from favorank.sources.tables import read_movies, read_ratings
 
 DEFAULT_SEED = "2027"
 TOP_K = 10
 
 
-def publish_report(spark: SparkSession, report: DataFrame, name: str,
-                   path: str | None = None) -> DataFrame:
-    """Write ``report`` as its text file (replacing ``path``) and read it back."""
-    target = path or scratch_path(spark, name)
-    write_report(report, target)
-    return read_report(spark, target)
+def publish_report(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
+    """Compute ``report`` once, keep it as a table, and write its text file.
+
+    The text form cannot hold a line feed inside a title, so the rows returned
+    come from the Parquet copy; the text file is written from that copy, so
+    the report is computed only once.
+    """
+    target = scratch_path(spark, name)
+    exact = save_stage(report, f"{target}/table")
+    write_report(exact, f"{target}/report")
+    return exact
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
