@@ -7,7 +7,9 @@ the running :class:`StreamingQuery`; ``trigger`` defaults to draining what is
 available and stopping (``availableNow``).
 
 State store sizes: the favourite streams keep one row per user (per user and
-day for the daily counts, dropped once the day closes); the redelivery dedup
+day for the daily counts, dropped once the day closes), and a bucketed
+per-user table beside it, of which a batch rewrites only the buckets it
+touches; the redelivery dedup
 keeps one row per distinct rating row, which is what "however far apart the
 copies arrive" requires.  For large state use the RocksDB state store
 provider (``spark.sql.streaming.stateStore.providerClass``).
@@ -22,14 +24,14 @@ from pyspark.sql.streaming import StreamingQuery
 from favorank.functions.ordering import favourite_key
 from favorank.functions.ratings import is_valid
 from favorank.operators.catalogue import attach_titles, catalogue_titles
-from favorank.operators.favourites import bucket_titles, order_report, title_counts_from_best
+from favorank.operators.favourites import bucket_titles, title_counts_from_best
 from favorank.operators.lines import annotate_lines, malformed_lines, parsed_movie_lines, parsed_rating_lines
 from favorank.operators.quality import RATING_COLUMNS, invalid_rows, valid_rows
 from favorank.session import scratch_path
 from favorank.sources.sinks import read_report, write_report
 from favorank.sources.tables import read_movies
 from favorank.sources.text_lines import read_text_files
-from favorank.streaming.snapshots import read_all, read_latest, write_version
+from favorank.streaming.snapshots import BucketedTable, read_all, read_latest, write_version
 from favorank.functions.time import utc_date, utc_instant
 from favorank.streaming.sources import read_file_arrivals, read_rating_stream
 
@@ -55,51 +57,75 @@ def _unpack_best(best: DataFrame, *keep: str) -> DataFrame:
 
 # The favourite report, kept current.
 
+STATE_BUCKETS = 64
+
+
 def start_favourite_report_stream(ratings: DataFrame, catalogue: DataFrame, report_dir: str,
                                   checkpoint: str, eligible: str = "positive",
-                                  trigger: dict | None = None) -> StreamingQuery:
+                                  trigger: dict | None = None, state_dir: str | None = None,
+                                  buckets: int = STATE_BUCKETS) -> StreamingQuery:
     """Keep each user's best row as state and republish the whole report per batch.
 
-    The state store holds one best row per user (complete output mode), so
-    the report is rebuilt from per-user state, never from old ratings.
+    Spark's state store keeps each user's best row; each batch receives only
+    the users whose rows arrived (update output mode).  Their previous
+    favourites are looked up in a bucketed per-user table (only the buckets
+    of those users are read and rewritten), each changed user moves one count
+    from the old title to the new one, and the per-title counts (one row per
+    favoured title) are saved as a new version.  The report is rebuilt from
+    those counts.  Work per batch follows the batch, not the number of users.
     """
     best = _best_per_user(ratings, eligible)
+    state = (state_dir or f"{report_dir.rstrip('/')}_state").rstrip("/")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        counts = title_counts_from_best(_unpack_best(batch), catalogue)
-        write_report(order_report(bucket_titles(counts)), report_dir)
-
-    return _start(best.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger)
+        spark = batch.sparkSession
+        changed = _unpack_best(batch).persist()
+        replaced = BucketedTable(spark, f"{state}/favourites", "user_id", buckets).upsert(changed, batch_id)
+        deltas = changed.select("movie_id", F.lit(1).alias("_d"))
+        if replaced is not None:
+            deltas = deltas.unionByName(replaced.select("movie_id", F.lit(-1).alias("_d")))
+        per_movie = deltas.groupBy("movie_id").agg(F.sum("_d").alias("_n"))
+        per_title = attach_titles(per_movie, catalogue).groupBy("title").agg(F.sum("_n").alias("_delta"))
+        previous = read_latest(spark, f"{state}/counts", "version", before=batch_id)
+        if previous is None:
+            counts = per_title.select("title", F.col("_delta").alias("n_users"))
+        else:
+            counts = previous.join(per_title, "title", "full").select(
+                "title", (F.coalesce("n_users", F.lit(0)) + F.coalesce("_delta", F.lit(0))).alias("n_users"))
+        path = write_version(counts.where(F.col("n_users") != 0), f"{state}/counts", "version", batch_id)
+        write_report(bucket_titles(spark.read.parquet(path)), report_dir)
+        changed.unpersist()
+
+    return _start(best.writeStream.outputMode("update").foreachBatch(publish), checkpoint, trigger)
 
 
 # The per-user favourite table, upserted.
 
 def start_favourite_upsert_stream(ratings: DataFrame, catalogue: DataFrame, table_root: str,
-                                  checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                                  checkpoint: str, trigger: dict | None = None,
+                                  buckets: int = STATE_BUCKETS) -> StreamingQuery:
     """Upsert changed users' favourites into a table keyed by user_id.
 
-    Each batch receives only the users whose best row changed (update output
-    mode) and writes a new snapshot: the previous snapshot without those
-    users, plus their new rows.  Readers take the newest committed snapshot,
-    which always holds one row per user.
+    Each batch receives only the users whose rows arrived (update output
+    mode) and upserts them into a bucketed table: only the hash buckets
+    holding those users are read and rewritten, as a new committed version.
+    Readers take, per bucket, the newest committed version, so they always
+    see one row per user.
     """
     best = _best_per_user(ratings, "positive")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         updates = attach_titles(_unpack_best(batch), catalogue).select(
-            "user_id", "movie_id", "rating", "title")
-        previous = read_latest(spark, table_root, "snapshot", before=batch_id)
-        current = updates if previous is None else (
-            previous.join(updates.select("user_id"), "user_id", "left_anti").unionByName(updates))
-        write_version(current, table_root, "snapshot", batch_id)
+            "user_id", "movie_id", "rating", "title").persist()
+        BucketedTable(batch.sparkSession, table_root, "user_id", buckets).upsert(updates, batch_id)
+        updates.unpersist()
 
     return _start(best.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
 
 
-def read_favourite_table(spark: SparkSession, table_root: str) -> DataFrame | None:
+def read_favourite_table(spark: SparkSession, table_root: str, buckets: int = STATE_BUCKETS) -> DataFrame | None:
     """The current per-user favourite table."""
-    return read_latest(spark, table_root, "snapshot")
+    return BucketedTable(spark, table_root, "user_id", buckets).read()
 
 
 # Validation and deduplication of arriving rows.

@@ -75,3 +75,74 @@ def read_all(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     if not versions:
         return None
     return spark.read.parquet(root).where(F.col(name).isin(versions))
+
+
+# Keyed tables split into hash buckets, each bucket versioned on its own.
+
+def key_bucket(key_col, buckets: int):
+    """The bucket of a key: a non-negative hash modulo ``buckets``."""
+    from pyspark.sql import functions as F
+
+    return F.pmod(F.xxhash64(key_col), F.lit(buckets)).cast("int")
+
+
+class BucketedTable:
+    """A keyed table whose rows are spread over hash buckets of the key.
+
+    Layout: ``root/version=V/bucket=B/*.parquet``, with ``_COMMITTED`` in each
+    finished version.  A version holds only the buckets its batch touched;
+    the current table is, per bucket, the newest committed version holding
+    it.  An upsert therefore rewrites only touched buckets, and a replayed
+    version replaces its unfinished attempt.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
+        self.spark, self.root, self.key, self.buckets = spark, root.rstrip("/"), key, buckets
+
+    def _current_paths(self, before: int | None = None, only=None) -> dict[int, str]:
+        hpath, fs = _fs(self.spark, self.root)
+        newest: dict[int, str] = {}
+        for version in committed_versions(self.spark, self.root, "version"):
+            if before is not None and version >= before:
+                continue
+            vpath = version_path(self.root, "version", version)
+            vh, _ = _fs(self.spark, vpath)
+            for status in fs.listStatus(vh):
+                label = status.getPath().getName()
+                if label.startswith("bucket="):
+                    bucket = int(label.split("=", 1)[1])
+                    if only is None or bucket in only:
+                        newest[bucket] = f"{vpath}/{label}"
+        return newest
+
+    def read(self, before: int | None = None, only=None) -> DataFrame | None:
+        """Current rows (of the buckets in ``only``), as of versions before ``before``."""
+        paths = self._current_paths(before, only)
+        if not paths:
+            return None
+        return (self.spark.read.option("basePath", self.root).parquet(*sorted(paths.values()))
+                .drop("version", "bucket"))
+
+    def upsert(self, changed: DataFrame, version: int) -> DataFrame | None:
+        """Replace the rows of changed keys; return the rows they replaced (or None).
+
+        Only the buckets holding changed keys are read and rewritten.
+        """
+        from pyspark.sql import functions as F
+
+        keyed = changed.withColumn("bucket", key_bucket(F.col(self.key), self.buckets))
+        touched = {r.bucket for r in keyed.select("bucket").distinct().collect()}
+        if not touched:
+            return None
+        current = self.read(before=version, only=touched)
+        if current is None:
+            merged, replaced = keyed, None
+        else:
+            current = current.withColumn("bucket", key_bucket(F.col(self.key), self.buckets))
+            keys = keyed.select(self.key)
+            replaced = current.join(keys, self.key, "left_semi").drop("bucket")
+            merged = current.join(keys, self.key, "left_anti").unionByName(keyed)
+        path = version_path(self.root, "version", version)
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(path)
+        mark_committed(self.spark, path)
+        return replaced
