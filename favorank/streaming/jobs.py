@@ -168,53 +168,51 @@ def start_redelivery_dedup_stream(ratings: DataFrame, output_dir: str, checkpoin
 
 # Daily favourite title counts, with late rows.
 
+def _month_bucket(df: DataFrame):
+    return (F.year("day") * 12 + F.month("day")).cast("int")
+
+
 def start_daily_title_counts_stream(ratings: DataFrame, catalogue: DataFrame, output_root: str,
                                     checkpoint: str, lateness: str = DAY_LATENESS,
                                     trigger: dict | None = None) -> StreamingQuery:
     """Per UTC day, users per title of that day's positive favourite.
 
-    State: one best row per (day, user), kept until the event-time watermark
-    passes the day's end plus ``lateness``.  Each batch receives the changed
-    (day, user) favourites, appends them as a new version, recounts only the
-    days it touched from the newest favourite of each (day, user), and appends
-    those days' counts as a new version.  Readers take, per day, the newest
-    counts version.  Versions are sorted by day, so the Parquet statistics let
-    a recount skip the row groups of untouched days.  The distinct days of
-    one batch are few (bounded by the calendar span of its rows).
+    State: one best row per (day, user) in Spark's state store, kept until the
+    event-time watermark passes the day's end plus ``lateness``.  Each batch
+    receives the changed (day, user) favourites and upserts them into a table
+    bucketed by calendar month; the days it touched are recounted from their
+    month buckets and replace those days' rows in the counts table (also
+    bucketed by month).  A batch reads and rewrites only the months it
+    touched, whatever the length of the stream.
     """
     dated = (ratings.where(F.col("rated_at").isNotNull())
              .withColumn("_t", utc_instant(ratings, "rated_at"))
              .withWatermark("_t", lateness))
     best = dated.groupBy(F.window("_t", "1 day").alias("_w"), "user_id").agg(
         F.min(favourite_key(eligible="positive")).alias("_best"))
-    favs_root = f"{output_root}/favourites"
-    counts_root = f"{output_root}/counts"
+    root = output_root.rstrip("/")
 
     def recount(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = _unpack_best(batch.withColumn("day", utc_date(F.col("_w.start"))), "day")
-        write_version(changed.sortWithinPartitions("day"), favs_root, "version", batch_id)
-        days = [r.day for r in spark.read.parquet(f"{favs_root}/version={batch_id:012d}")
-                .select("day").distinct().collect()]
-        if not days:
-            return
-        history = read_all(spark, favs_root, "version").where(F.col("day").isin(days))
-        newest = (history.groupBy("day", "user_id")
-                  .agg(F.max_by(F.struct("movie_id", "rating"), "version").alias("_f"))
-                  .select("day", "user_id", "_f.movie_id", "_f.rating"))
-        counts = title_counts_from_best(newest, catalogue, by=("day",))
-        write_version(counts.sortWithinPartitions("day"), counts_root, "version", batch_id)
+        favs = BucketedTable(spark, f"{root}/favourites", ["day", "user_id"], bucket_of=_month_bucket)
+        counts_table = BucketedTable(spark, f"{root}/counts", ["day", "title"], bucket_of=_month_bucket)
+        changed = _unpack_best(batch.withColumn("day", utc_date(F.col("_w.start"))), "day").persist()
+        favs.upsert(changed, batch_id)
+        touched_days = changed.select("day").distinct()
+        months = {r.m for r in touched_days.select(_month_bucket(touched_days).alias("m")).collect()}
+        if months:
+            current = favs.read(only=months).join(touched_days, "day", "left_semi")
+            counts = title_counts_from_best(current, catalogue, by=("day",))
+            counts_table.upsert(counts.select("day", "title", "n_users"), batch_id, replace_on="day")
+        changed.unpersist()
 
     return _start(best.writeStream.outputMode("update").foreachBatch(recount), checkpoint, trigger)
 
 
 def read_daily_title_counts(spark: SparkSession, output_root: str) -> DataFrame | None:
-    """Current counts: for each day, the rows of the newest version that recounted it."""
-    counts = read_all(spark, f"{output_root}/counts", "version")
-    if counts is None:
-        return None
-    newest = counts.groupBy("day").agg(F.max("version").alias("version"))
-    return counts.join(newest, ["day", "version"]).select("day", "title", "n_users")
+    """Current per-day title counts."""
+    return BucketedTable(spark, f"{output_root.rstrip('/')}/counts", ["day", "title"],
+                         bucket_of=_month_bucket).read()
 
 
 # Export files, ingested as they land.

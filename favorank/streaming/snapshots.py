@@ -79,28 +79,35 @@ def read_all(spark: SparkSession, root: str, name: str) -> DataFrame | None:
 
 # Keyed tables split into hash buckets, each bucket versioned on its own.
 
-def key_bucket(key_col, buckets: int):
-    """The bucket of a key: a non-negative hash modulo ``buckets``."""
+def key_bucket(key_cols, buckets: int):
+    """The bucket of a key: a non-negative hash of its columns modulo ``buckets``."""
     from pyspark.sql import functions as F
 
-    return F.pmod(F.xxhash64(key_col), F.lit(buckets)).cast("int")
+    cols = [key_cols] if isinstance(key_cols, str) else list(key_cols)
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
 
 class BucketedTable:
-    """A keyed table whose rows are spread over hash buckets of the key.
+    """A keyed table whose rows are spread over buckets, each versioned on its own.
 
     Layout: ``root/version=V/bucket=B/*.parquet``, with ``_COMMITTED`` in each
     finished version.  A version holds only the buckets its batch touched;
     the current table is, per bucket, the newest committed version holding
     it.  An upsert therefore rewrites only touched buckets, and a replayed
     version replaces its unfinished attempt.
+
+    ``key`` names the key column(s).  ``bucket_of`` maps a DataFrame to the
+    bucket column; by default a hash of the key modulo ``buckets``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
-        self.spark, self.root, self.key, self.buckets = spark, root.rstrip("/"), key, buckets
+    def __init__(self, spark: SparkSession, root: str, key, buckets: int = 64, bucket_of=None):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.key = [key] if isinstance(key, str) else list(key)
+        self.buckets = buckets
+        self.bucket_of = bucket_of or (lambda df: key_bucket(self.key, self.buckets))
 
     def _current_paths(self, before: int | None = None, only=None) -> dict[int, str]:
-        hpath, fs = _fs(self.spark, self.root)
+        _, fs = _fs(self.spark, self.root)
         newest: dict[int, str] = {}
         for version in committed_versions(self.spark, self.root, "version"):
             if before is not None and version >= before:
@@ -123,14 +130,15 @@ class BucketedTable:
         return (self.spark.read.option("basePath", self.root).parquet(*sorted(paths.values()))
                 .drop("version", "bucket"))
 
-    def upsert(self, changed: DataFrame, version: int) -> DataFrame | None:
-        """Replace the rows of changed keys; return the rows they replaced (or None).
+    def upsert(self, changed: DataFrame, version: int, replace_on=None) -> DataFrame | None:
+        """Write ``changed`` as version ``version``; return the rows it replaced (or None).
 
-        Only the buckets holding changed keys are read and rewritten.
+        Current rows whose ``replace_on`` columns (default: the key) match a
+        changed row are replaced.  Only the buckets holding changed rows are
+        read and rewritten.
         """
-        from pyspark.sql import functions as F
-
-        keyed = changed.withColumn("bucket", key_bucket(F.col(self.key), self.buckets))
+        on = self.key if replace_on is None else ([replace_on] if isinstance(replace_on, str) else list(replace_on))
+        keyed = changed.withColumn("bucket", self.bucket_of(changed))
         touched = {r.bucket for r in keyed.select("bucket").distinct().collect()}
         if not touched:
             return None
@@ -138,10 +146,10 @@ class BucketedTable:
         if current is None:
             merged, replaced = keyed, None
         else:
-            current = current.withColumn("bucket", key_bucket(F.col(self.key), self.buckets))
-            keys = keyed.select(self.key)
-            replaced = current.join(keys, self.key, "left_semi").drop("bucket")
-            merged = current.join(keys, self.key, "left_anti").unionByName(keyed)
+            current = current.withColumn("bucket", self.bucket_of(current))
+            matches = keyed.select(*on).distinct()
+            replaced = current.join(matches, on, "left_semi").drop("bucket")
+            merged = current.join(matches, on, "left_anti").unionByName(keyed)
         path = version_path(self.root, "version", version)
         merged.write.mode("overwrite").partitionBy("bucket").parquet(path)
         mark_committed(self.spark, path)
