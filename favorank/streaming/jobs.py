@@ -7,12 +7,12 @@ the running :class:`StreamingQuery`; ``trigger`` defaults to draining what is
 available and stopping (``availableNow``).
 
 State store sizes: the favourite streams keep one row per user (per user and
-day for the daily counts, dropped once the day closes), and a bucketed
-per-user table beside it, of which a batch rewrites only the buckets it
-touches; the redelivery dedup
-keeps one row per distinct rating row, which is what "however far apart the
-copies arrive" requires.  For large state use the RocksDB state store
-provider (``spark.sql.streaming.stateStore.providerClass``).
+day for the daily counts, dropped once the day closes), with a bucketed
+per-user table beside it of which a batch rewrites only the buckets it
+touches.  The redelivery dedup keeps one row per distinct rating row, which
+is what "however far apart the copies arrive" requires.  For large state use
+the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
