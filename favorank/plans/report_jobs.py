@@ -188,6 +188,24 @@ def favourite_churn_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("user_id", "year", "previous_year", "previous_title", "title"))
 
 
+def genre_favourite_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The positive report per genre: each user's favourite among that genre's movies.
+
+    A movie's genres are the '|'-separated names in any of its catalogue rows
+    ('(no genres listed)' and '' give none).  Every user with a rating of a
+    movie in the genre gets one favourite there, by the positive rule and the
+    usual tie order.  Columns: genre, n_users, titles.
+    """
+    movies = read_movies(spark, tables_dir)
+    catalogue, ratings = catalogue_titles(movies), read_ratings(spark, tables_dir)
+    genres = (movies.select("movie_id", F.explode(F.split(F.col("genres"), r"\|", -1)).alias("genre"))
+              .where((F.col("genre") != "") & (F.col("genre") != "(no genres listed)"))
+              .distinct())
+    in_genre = ratings.join(genres, "movie_id")
+    counts = title_counts_from_best(best_rows(in_genre, "positive", by=("genre",)), catalogue, by=("genre",))
+    return bucket_titles(counts, by=("genre",))
+
+
 def ratings_nested_by_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every movie id from either table with the list of its (user, rating) pairs."""
     catalogue, ratings = _inputs(spark, tables_dir)
@@ -389,3 +407,16 @@ FAVOURITE_CHURN_BY_YEAR_SQL = ("WITH " + CATALOGUE_CTE + ", " + POSITIVE_FAVOURI
 )
 SELECT user_id, year, previous_year, previous_title, title FROM chained
 WHERE previous_year IS NOT NULL AND previous_title <> title""")
+
+GENRE_FAVOURITE_REPORT_SQL = ("WITH " + CATALOGUE_CTE + """, genres AS (
+  SELECT DISTINCT movie_id, genre FROM (
+    SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies)
+  WHERE genre <> '' AND genre <> '(no genres listed)'
+), """ + POSITIVE_FAVOURITES_CTE.replace(
+    "FROM ratings", "FROM (SELECT r.*, g.genre FROM ratings r JOIN genres g ON r.movie_id = g.movie_id)").replace(
+    "SELECT user_id,", "SELECT genre, user_id,").replace(
+    "PARTITION BY user_id", "PARTITION BY genre, user_id").replace(
+    "SELECT r.user_id,", "SELECT r.genre, r.user_id,") + """
+, counts AS (SELECT genre, title, COUNT(*) AS n_users FROM favourites GROUP BY genre, title)
+SELECT genre, n_users, STRING_AGG(title, ' ' ORDER BY title) AS titles
+FROM counts GROUP BY genre, n_users""")

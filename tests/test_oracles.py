@@ -31,6 +31,7 @@ CASES = {
     "favourite_genre_counts": (report_jobs.favourite_genre_counts, report_jobs.FAVOURITE_GENRE_COUNTS_SQL),
     "favourite_report_diff": (report_jobs.favourite_report_diff, report_jobs.FAVOURITE_REPORT_DIFF_SQL),
     "favourite_churn_by_year": (report_jobs.favourite_churn_by_year, report_jobs.FAVOURITE_CHURN_BY_YEAR_SQL),
+    "genre_favourite_report": (report_jobs.genre_favourite_report, report_jobs.GENRE_FAVOURITE_REPORT_SQL),
     "ratings_nested_by_movie": (report_jobs.ratings_nested_by_movie, report_jobs.RATINGS_NESTED_BY_MOVIE_SQL),
     "nested_ratings_flattened": (report_jobs.nested_ratings_flattened,
                                  report_jobs.NESTED_RATINGS_FLATTENED_SQL),
