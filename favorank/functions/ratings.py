@@ -14,7 +14,7 @@ from favorank.functions.columns import as_column
 
 # ASCII white space stripped from both ends of rating text: space, tab, LF,
 # vertical tab, form feed and CR.
-ASCII_BLANKS_EDGES = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z"
+ASCII_BLANKS = " \t\n\x0b\x0c\r"
 
 # A plain decimal number: optional sign, digits, an optional point followed
 # by fraction digits, optional exponent.
@@ -57,7 +57,7 @@ def parse_rating_text(col) -> Column:
     The text is trimmed of ASCII white space; what remains must be a plain
     decimal number.  NaN, infinities and overflowing values become null.
     """
-    trimmed = F.regexp_replace(as_column(col), ASCII_BLANKS_EDGES, "")
+    trimmed = F.btrim(as_column(col), F.lit(ASCII_BLANKS))
     number = F.when(trimmed.rlike(DECIMAL_NUMBER), trimmed.try_cast("float"))
     return valid_or_null(number)
 

@@ -48,33 +48,35 @@ def route_lines(lines: DataFrame) -> DataFrame:
         "kind", F.when(name.contains(MOVIES_KIND), F.lit(MOVIES_KIND)).otherwise(F.lit(RATINGS_KIND)))
 
 
-def _rating_fields():
-    # Java-style split: trailing empty fields are dropped.
-    return F.split(F.regexp_replace(F.col("line"), r",+\z", ""), ",", -1)
-
-
 def annotate_lines(lines: DataFrame) -> DataFrame:
     """Route lines and add the parse of each for its kind.
 
     Added columns: file_name, kind, well_formed, is_header, movie_id, title
     (movies lines), user_id, rating_text (ratings lines).  Ids are text.
+
+    The comma split (Java-style: trailing empty fields dropped) and the
+    catalogue-line match are computed once per line as columns, so the
+    expressions built on them stay small enough for generated code.
     """
     routed = route_lines(lines)
     is_movies = F.col("kind") == MOVIES_KIND
-    fields = _rating_fields()
-    movie_ok = F.col("line").rlike(_MOVIE_LINE)
-    rating_ok = F.size(fields) >= 3
-    well_formed = F.when(is_movies, movie_ok).otherwise(rating_ok)
-    movie_id = F.when(is_movies, F.regexp_extract("line", _MOVIE_LINE, 1)).otherwise(F.get(fields, 1))
-    return (
-        routed
-        .withColumn("well_formed", well_formed)
-        .withColumn("movie_id", F.when(well_formed, movie_id))
-        .withColumn("is_header", F.col("well_formed") & (F.col("movie_id") == HEADER_ID))
-        .withColumn("title", F.when(is_movies & movie_ok, F.regexp_extract("line", _MOVIE_LINE, 2)))
-        .withColumn("user_id", F.when(~is_movies & rating_ok, F.get(fields, 0)))
-        .withColumn("rating_text", F.when(~is_movies & rating_ok, F.get(fields, 2)))
+    staged = routed.select(
+        "*",
+        F.split(F.regexp_replace(F.col("line"), r",+\z", ""), ",", -1).alias("_fields"),
+        F.regexp_extract_all(F.col("line"), F.lit(_MOVIE_LINE), F.lit(0)).alias("_movie_match"),
     )
+    movie_ok = F.size("_movie_match") > 0
+    rating_ok = F.size("_fields") >= 3
+    well_formed = F.when(is_movies, movie_ok).otherwise(rating_ok)
+    return staged.select(
+        *routed.columns,
+        well_formed.alias("well_formed"),
+        F.when(is_movies & movie_ok, F.regexp_extract("line", _MOVIE_LINE, 1))
+        .when(~is_movies & rating_ok, F.get(F.col("_fields"), 1)).alias("movie_id"),
+        F.when(is_movies & movie_ok, F.regexp_extract("line", _MOVIE_LINE, 2)).alias("title"),
+        F.when(~is_movies & rating_ok, F.get(F.col("_fields"), 0)).alias("user_id"),
+        F.when(~is_movies & rating_ok, F.get(F.col("_fields"), 2)).alias("rating_text"),
+    ).withColumn("is_header", F.col("well_formed") & (F.col("movie_id") == HEADER_ID))
 
 
 def parsed_movie_lines(annotated: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ base name, parses catalogue and rating lines, drops headers, quarantines
 malformed lines with their file and line number, records rejected rating
 values, and writes the favourite report as one ordered tab-separated file.
 
-The numbered lines are kept (memory, then disk) while the quarantine, the
-rejects and the report are derived from them, so the text is scanned once;
-a lost executor's share is recomputed from the files.
+The annotated lines are kept (memory, then disk) while the quarantine, the
+rejects and the report are derived from them, so the text is scanned and
+parsed once; a lost executor's share is recomputed from the files.
 
 ``on_malformed="drop"`` quarantines malformed lines and goes on.
 ``on_malformed="fail"`` refuses any input holding a malformed line: it checks
@@ -59,9 +59,17 @@ class Ingested:
     rejected: DataFrame
 
 
-def ingest_lines(lines: DataFrame) -> Ingested:
-    """Parse a lines relation into the job's inputs and its side outputs."""
+def ingest_lines(lines: DataFrame, persist: bool = False) -> Ingested:
+    """Parse a lines relation into the job's inputs and its side outputs.
+
+    With ``persist`` the annotated lines are kept (memory, then disk) for the
+    several outputs derived from them.  Keeping the annotated form rather
+    than the raw lines matters: filters on parsed fields then read stored
+    columns instead of re-running the split and the patterns per condition.
+    """
     annotated = annotate_lines(lines)
+    if persist:
+        annotated = annotated.persist(StorageLevel.MEMORY_AND_DISK)
     movies = parsed_movie_lines(annotated)
     parsed = parsed_rating_lines(annotated)
     return Ingested(
@@ -117,15 +125,14 @@ def run_report_job(spark: SparkSession, input_paths, output_dir: str,
     side = side_output_paths(output_dir)
     quarantine_dir = quarantine_dir or side["quarantine"]
     rejects_dir = rejects_dir or side["rejected"]
-    lines = None
+    ingested = None
     try:
         if on_malformed not in MALFORMED_POLICIES:
             raise ValueError(f"on_malformed must be one of {MALFORMED_POLICIES}")
         for target in (output_dir, quarantine_dir, rejects_dir, stage_dir):
             if target:
                 check_target(target, paths)
-        lines = read_text_lines(spark, *paths).persist(StorageLevel.MEMORY_AND_DISK)
-        ingested = ingest_lines(lines)
+        ingested = ingest_lines(read_text_lines(spark, *paths), persist=True)
         if on_malformed == "fail":
             bad = first_malformed(ingested)
             if bad is not None:
@@ -145,5 +152,5 @@ def run_report_job(spark: SparkSession, input_paths, output_dir: str,
         log.exception("favourite report job failed")
         return 1
     finally:
-        if lines is not None:
-            lines.unpersist()
+        if ingested is not None:
+            ingested.annotated.unpersist()
