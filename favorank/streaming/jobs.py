@@ -58,6 +58,13 @@ def _unpack_best(best: DataFrame, *keep: str) -> DataFrame:
 # The favourite report, kept current.
 
 STATE_BUCKETS = 64
+# Every this many batches the bucketed tables are written in full, so readers
+# never list more than this many versions.
+FULL_EVERY = 50
+
+
+def _full(batch_id: int) -> bool:
+    return batch_id > 0 and batch_id % FULL_EVERY == 0
 
 
 def start_favourite_report_stream(ratings: DataFrame, catalogue: DataFrame, report_dir: str,
@@ -80,7 +87,8 @@ def start_favourite_report_stream(ratings: DataFrame, catalogue: DataFrame, repo
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changed = _unpack_best(batch).persist()
-        replaced = BucketedTable(spark, f"{state}/favourites", "user_id", buckets).upsert(changed, batch_id)
+        replaced = BucketedTable(spark, f"{state}/favourites", "user_id", buckets).upsert(
+            changed, batch_id, full=_full(batch_id))
         deltas = changed.select("movie_id", F.lit(1).alias("_d"))
         if replaced is not None:
             deltas = deltas.unionByName(replaced.select("movie_id", F.lit(-1).alias("_d")))
@@ -117,7 +125,8 @@ def start_favourite_upsert_stream(ratings: DataFrame, catalogue: DataFrame, tabl
     def upsert(batch: DataFrame, batch_id: int) -> None:
         updates = attach_titles(_unpack_best(batch), catalogue).select(
             "user_id", "movie_id", "rating", "title").persist()
-        BucketedTable(batch.sparkSession, table_root, "user_id", buckets).upsert(updates, batch_id)
+        BucketedTable(batch.sparkSession, table_root, "user_id", buckets).upsert(
+            updates, batch_id, full=_full(batch_id))
         updates.unpersist()
 
     return _start(best.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
@@ -197,13 +206,14 @@ def start_daily_title_counts_stream(ratings: DataFrame, catalogue: DataFrame, ou
         favs = BucketedTable(spark, f"{root}/favourites", ["day", "user_id"], bucket_of=_month_bucket)
         counts_table = BucketedTable(spark, f"{root}/counts", ["day", "title"], bucket_of=_month_bucket)
         changed = _unpack_best(batch.withColumn("day", utc_date(F.col("_w.start"))), "day").persist()
-        favs.upsert(changed, batch_id)
+        favs.upsert(changed, batch_id, full=_full(batch_id))
         touched_days = changed.select("day").distinct()
         months = {r.m for r in touched_days.select(_month_bucket(touched_days).alias("m")).collect()}
         if months:
             current = favs.read(only=months).join(touched_days, "day", "left_semi")
             counts = title_counts_from_best(current, catalogue, by=("day",))
-            counts_table.upsert(counts.select("day", "title", "n_users"), batch_id, replace_on="day")
+            counts_table.upsert(counts.select("day", "title", "n_users"), batch_id, replace_on="day",
+                                full=_full(batch_id))
         changed.unpersist()
 
     return _start(best.writeStream.outputMode("update").foreachBatch(recount), checkpoint, trigger)

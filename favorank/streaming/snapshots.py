@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
+FULL_MARKER = "_FULL"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -23,10 +24,15 @@ def version_path(root: str, name: str, version: int) -> str:
     return f"{root.rstrip('/')}/{name}={version:012d}"
 
 
-def mark_committed(spark: SparkSession, path: str) -> None:
+def mark_committed(spark: SparkSession, path: str, marker: str = COMMIT_MARKER) -> None:
     hpath, fs = _fs(spark, path)
     jvm = spark.sparkContext._jvm
-    fs.create(jvm.org.apache.hadoop.fs.Path(hpath, COMMIT_MARKER), True).close()
+    fs.create(jvm.org.apache.hadoop.fs.Path(hpath, marker), True).close()
+
+
+def has_marker(spark: SparkSession, path: str, marker: str) -> bool:
+    hpath, fs = _fs(spark, path)
+    return bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, marker)))
 
 
 def committed_versions(spark: SparkSession, root: str, name: str) -> list[int]:
@@ -94,7 +100,10 @@ class BucketedTable:
     finished version.  A version holds only the buckets its batch touched;
     the current table is, per bucket, the newest committed version holding
     it.  An upsert therefore rewrites only touched buckets, and a replayed
-    version replaces its unfinished attempt.
+    version replaces its unfinished attempt.  Now and then a version is
+    written in full (``full=True``) and marked ``_FULL``: readers start from
+    the newest full version, so the versions to list stay few however long
+    the stream runs.
 
     ``key`` names the key column(s).  ``bucket_of`` maps a DataFrame to the
     bucket column; by default a hash of the key modulo ``buckets``.
@@ -109,9 +118,13 @@ class BucketedTable:
     def _current_paths(self, before: int | None = None, only=None) -> dict[int, str]:
         _, fs = _fs(self.spark, self.root)
         newest: dict[int, str] = {}
-        for version in committed_versions(self.spark, self.root, "version"):
-            if before is not None and version >= before:
-                continue
+        versions = [v for v in committed_versions(self.spark, self.root, "version")
+                    if before is None or v < before]
+        full = [v for v in versions
+                if has_marker(self.spark, version_path(self.root, "version", v), FULL_MARKER)]
+        if full:
+            versions = [v for v in versions if v >= full[-1]]
+        for version in versions:
             vpath = version_path(self.root, "version", version)
             vh, _ = _fs(self.spark, vpath)
             for status in fs.listStatus(vh):
@@ -130,19 +143,20 @@ class BucketedTable:
         return (self.spark.read.option("basePath", self.root).parquet(*sorted(paths.values()))
                 .drop("version", "bucket"))
 
-    def upsert(self, changed: DataFrame, version: int, replace_on=None) -> DataFrame | None:
+    def upsert(self, changed: DataFrame, version: int, replace_on=None,
+               full: bool = False) -> DataFrame | None:
         """Write ``changed`` as version ``version``; return the rows it replaced (or None).
 
         Current rows whose ``replace_on`` columns (default: the key) match a
         changed row are replaced.  Only the buckets holding changed rows are
-        read and rewritten.
+        read and rewritten, unless ``full``, which writes every bucket.
         """
         on = self.key if replace_on is None else ([replace_on] if isinstance(replace_on, str) else list(replace_on))
         keyed = changed.withColumn("bucket", self.bucket_of(changed))
         touched = {r.bucket for r in keyed.select("bucket").distinct().collect()}
-        if not touched:
+        if not touched and not full:
             return None
-        current = self.read(before=version, only=touched)
+        current = self.read(before=version, only=None if full else touched)
         if current is None:
             merged, replaced = keyed, None
         else:
@@ -152,5 +166,7 @@ class BucketedTable:
             merged = current.join(matches, on, "left_anti").unionByName(keyed)
         path = version_path(self.root, "version", version)
         merged.write.mode("overwrite").partitionBy("bucket").parquet(path)
+        if full:
+            mark_committed(self.spark, path, FULL_MARKER)
         mark_committed(self.spark, path)
         return replaced

@@ -176,3 +176,17 @@ def test_file_ingest_stream_processes_each_file_once(spark, workdir):
     assert norm_rows(got.collect()) == norm_rows(want.collect())
     quarantine = jobs.read_batches(spark, os.path.join(out, "quarantine")).collect()
     assert [(r.file_path, r.line_no) for r in quarantine] == [("ratings/b.csv", 2)]
+
+
+def test_bucketed_table_full_versions_bound_the_history(spark, workdir):
+    from favorank.streaming.snapshots import BucketedTable
+
+    table = BucketedTable(spark, os.path.join(workdir, "t"), "k", buckets=4)
+    rows = lambda pairs: spark.createDataFrame(pairs, "k BIGINT, v STRING")
+    table.upsert(rows([(1, "a"), (2, "b"), (3, "c")]), 0)
+    table.upsert(rows([(2, "B")]), 1)
+    table.upsert(rows([(4, "d")]), 2, full=True)
+    table.upsert(rows([(1, "A")]), 3)
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, "A"), (2, "B"), (3, "c"), (4, "d")]
+    assert sorted(tuple(r) for r in table.read(before=2).collect()) == [(1, "a"), (2, "B"), (3, "c")]
+    assert all("version=000000000002" in p or "version=000000000003" in p for p in table._current_paths().values())
