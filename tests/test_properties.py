@@ -104,3 +104,23 @@ def test_chunked_nesting_flattens_to_the_same_rows(spark):
     import tempfile
     staged = staged_report(catalogue, ratings, tempfile.mkdtemp(prefix="favorank-staged-"), pairs_per_row=64)
     assert norm_rows(staged.report.collect()) == norm_rows(favourite_report(catalogue, ratings).collect())
+
+
+def test_saved_stages_equal_their_queries(spark, workdir):
+    """The staged job's saved tables read back as the stand-alone jobs' rows."""
+    from favorank.operators.catalogue import catalogue_titles
+    from favorank.plans import report_jobs
+    from favorank.plans.staged import STAGE_NAMES, staged_report
+
+    folder = tables("odd")
+    catalogue = catalogue_titles(read_movies(spark, folder))
+    stages = staged_report(catalogue, read_ratings(spark, folder), workdir)
+    expected = {
+        STAGE_NAMES[0]: report_jobs.ratings_nested_by_movie(spark, folder),
+        STAGE_NAMES[1]: report_jobs.favourite_per_user_positive(spark, folder),
+        STAGE_NAMES[2]: report_jobs.title_favourite_counts(spark, folder),
+    }
+    for name, want in expected.items():
+        saved = spark.read.parquet(f"{workdir}/{name}").select(*want.columns)
+        assert norm_rows(saved.collect()) == norm_rows(want.collect())
+    assert norm_rows(stages.report.collect()) == norm_rows(report_jobs.favourite_report_positive(spark, folder).collect())
