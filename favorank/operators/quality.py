@@ -131,8 +131,11 @@ def tied_top(ratings: DataFrame) -> DataFrame:
 def eligibility_divergence(catalogue: DataFrame, ratings: DataFrame) -> DataFrame:
     """Users whose positive-rule and any-rule favourite titles differ.
 
-    Both favourites come from one aggregation per user.  Columns: user_id,
-    positive_title, any_title (null when the user has no valid rating).
+    Both favourites come from one aggregation per user.  Users whose two
+    favourites are the same movie id (or both null) cannot differ, so they
+    are dropped before the title lookups; only the few candidates meet the
+    catalogue.  Columns: user_id, positive_title, any_title (null when the
+    user has no valid rating).
     """
     both = ratings.groupBy("user_id").agg(
         F.min(favourite_key(eligible="positive")).alias("_pos"),
@@ -142,7 +145,7 @@ def eligibility_divergence(catalogue: DataFrame, ratings: DataFrame) -> DataFram
         F.col("_pos.movie_id").alias("_pos_id"),
         F.col("_any.movie_id").alias("_any_id"),
         (~F.col("_any.ineligible")).alias("_has_valid"),
-    )
+    ).where(~F.col("_has_valid") | ~F.col("_pos_id").eqNullSafe(F.col("_any_id")))
     titled = attach_titles(both, catalogue, "_pos_id").withColumnRenamed("title", "positive_title")
     titled = attach_titles(titled, catalogue, "_any_id").withColumn(
         "any_title", F.when(F.col("_has_valid"), F.col("title")))
