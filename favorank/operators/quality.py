@@ -186,3 +186,28 @@ def approx_raters(ratings: DataFrame, lg_k: int = RATERS_LG_K) -> DataFrame:
     return (ratings.where(F.col("movie_id").isNotNull())
             .groupBy("movie_id")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("n_raters_est")))
+
+
+def key_skew(ratings: DataFrame, keys=("movie_id", "user_id"), k: int = 10) -> DataFrame:
+    """The k heaviest values of each key column, with their share of all rows.
+
+    Columns: key_name, position_no, key_value, n_rows, share.  Counts are
+    hash aggregates computed partially before the shuffle, so the heaviest
+    key is itself one row per task; ties go to the smaller value, and null
+    values (counted like any other) sort first among equal counts.  The
+    total row count is one number, counted first.
+    """
+    from functools import reduce
+
+    total = ratings.count()
+    parts = []
+    for name in keys:
+        counts = ratings.groupBy(F.col(name).alias("key_value")).agg(F.count("*").alias("n_rows"))
+        top = counts.orderBy(F.col("n_rows").desc(), F.col("key_value").asc_nulls_first()).limit(k)
+        w = Window.orderBy(F.col("n_rows").desc(), F.col("key_value").asc_nulls_first())
+        parts.append(top.select(F.lit(name).alias("key_name"),
+                                F.row_number().over(w).cast("int").alias("position_no"),
+                                F.col("key_value").cast("bigint").alias("key_value"), "n_rows"))
+    top_keys = reduce(lambda a, b: a.unionByName(b), parts)
+    return top_keys.select("key_name", "position_no", "key_value", "n_rows",
+                           (F.col("n_rows") / F.lit(max(total, 1))).alias("share"))

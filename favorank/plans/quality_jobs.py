@@ -80,6 +80,11 @@ def eligibility_divergent_users(spark: SparkSession, tables_dir: str) -> DataFra
     return quality.eligibility_divergence(catalogue, read_ratings(spark, tables_dir))
 
 
+def rating_key_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten heaviest movie ids and user ids, with their share of all rating rows."""
+    return quality.key_skew(read_ratings(spark, tables_dir))
+
+
 # Reference SQL (DuckDB dialect) over the movies and ratings views.
 
 INVALID_RATING_ROWS_SQL = """
@@ -184,3 +189,18 @@ def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_raters_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct raters per non-null movie id (HyperLogLog sketch)."""
     return quality.approx_raters(read_ratings(spark, tables_dir))
+
+RATING_KEY_SKEW_SQL = """
+WITH total AS (SELECT COUNT(*) AS n FROM ratings),
+movies_top AS (
+  SELECT 'movie_id' AS key_name, movie_id AS key_value, COUNT(*) AS n_rows FROM ratings GROUP BY movie_id
+  ORDER BY n_rows DESC, key_value ASC NULLS FIRST LIMIT 10
+), users_top AS (
+  SELECT 'user_id' AS key_name, user_id AS key_value, COUNT(*) AS n_rows FROM ratings GROUP BY user_id
+  ORDER BY n_rows DESC, key_value ASC NULLS FIRST LIMIT 10
+), both_top AS (SELECT * FROM movies_top UNION ALL SELECT * FROM users_top)
+SELECT key_name,
+       CAST(ROW_NUMBER() OVER (PARTITION BY key_name ORDER BY n_rows DESC, key_value ASC NULLS FIRST) AS INTEGER)
+         AS position_no,
+       key_value, n_rows, n_rows / (SELECT n FROM total) AS share
+FROM both_top"""

@@ -49,6 +49,7 @@ CASES = {
     "key_value_line_split": (line_jobs.key_value_line_split, line_jobs.KEY_VALUE_LINE_SPLIT_SQL),
     "multi_path_union_scan": (line_jobs.multi_path_union_scan, line_jobs.MULTI_PATH_UNION_SCAN_SQL),
     "resent_rating_lines": (line_jobs.resent_rating_lines, line_jobs.RESENT_RATING_LINES_SQL),
+    "rating_key_skew": (quality_jobs.rating_key_skew, quality_jobs.RATING_KEY_SKEW_SQL),
     "invalid_rating_rows": (quality_jobs.invalid_rating_rows, quality_jobs.INVALID_RATING_ROWS_SQL),
     "out_of_scale_ratings": (quality_jobs.out_of_scale_ratings, quality_jobs.OUT_OF_SCALE_RATINGS_SQL),
     "rating_value_distribution": (quality_jobs.rating_value_distribution,
