@@ -112,12 +112,14 @@ def side_output_paths(output_dir: str) -> dict[str, str]:
 def run_report_job(spark: SparkSession, input_paths, output_dir: str,
                    eligible: str = "positive", on_malformed: str = "drop",
                    stage_dir: str | None = None, quarantine_dir: str | None = None,
-                   rejects_dir: str | None = None, seed: str | None = None) -> int:
+                   rejects_dir: str | None = None, seed: str | None = None,
+                   pairs_per_row: int | None = None) -> int:
     """Run the job end to end; return 0 on success and 1 on failure.
 
     Writes the report to ``output_dir``, the malformed lines to
     ``quarantine_dir`` and the rejected rating lines to ``rejects_dir`` (by
-    default beside the report), and with ``stage_dir`` the three stage tables.
+    default beside the report), and with ``stage_dir`` the three stage tables
+    (``pairs_per_row`` splits each movie's nested list over several rows).
     Each output replaces its previous content.  No output may be, or contain,
     an input path.
     """
@@ -143,7 +145,7 @@ def run_report_job(spark: SparkSession, input_paths, output_dir: str,
         save_stage(ingested.rejected, rejects_dir, paths)
         if stage_dir:
             report = staged_report(ingested.catalogue, ingested.ratings, stage_dir,
-                                   eligible, paths).report
+                                   eligible, paths, pairs_per_row).report
         else:
             report = favourite_report(ingested.catalogue, ingested.ratings, eligible, seed, ordered=False)
         write_report(report, output_dir, paths)

@@ -2,7 +2,7 @@
 
     python -m favorank INPUT [INPUT ...] OUTPUT
         [--eligible positive|any] [--on-malformed drop|fail]
-        [--stage-dir DIR] [--seed TEXT]
+        [--stage-dir DIR [--pairs-per-row N]] [--seed TEXT]
 
 or, on a cluster, ``spark-submit favorank/__main__.py ...`` with the package
 on the Python path of the driver and executors (``--py-files``).  Exits 0 on
@@ -24,6 +24,8 @@ def parse_args(argv):
     p.add_argument("--eligible", choices=("positive", "any"), default="positive")
     p.add_argument("--on-malformed", choices=MALFORMED_POLICIES, default="fail")
     p.add_argument("--stage-dir", default=None)
+    p.add_argument("--pairs-per-row", type=int, default=None,
+                   help="with --stage-dir, split each movie's nested ratings over rows of about N pairs")
     p.add_argument("--seed", default=None)
     args = p.parse_args(argv)
     if len(args.paths) < 2:
@@ -36,7 +38,7 @@ def main(argv=None) -> int:
     spark = build_session("favorank-report")
     return run_report_job(spark, args.paths[:-1], args.paths[-1], eligible=args.eligible,
                           on_malformed=args.on_malformed, stage_dir=args.stage_dir,
-                          seed=args.seed)
+                          seed=args.seed, pairs_per_row=args.pairs_per_row)
 
 
 if __name__ == "__main__":

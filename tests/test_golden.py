@@ -177,6 +177,9 @@ def test_command_line_exit_status(spark, workdir):
     bad = write_files(os.path.join(workdir, "bad"), {"ratings.csv": "1,2\n"})
     assert main([bad, os.path.join(workdir, "out2")]) == 1
     assert main([bad, os.path.join(workdir, "out3"), "--on-malformed", "drop"]) == 0
+    staged = os.path.join(workdir, "out4")
+    assert main([inputs, staged, "--stage-dir", os.path.join(workdir, "stages"), "--pairs-per-row", "2"]) == 0
+    assert sorted(tuple(r) for r in read_report(spark, staged).collect()) == X1_REPORT
 
 
 def test_rating_text_forms(spark):
