@@ -63,9 +63,9 @@ def annotate_lines(lines: DataFrame) -> DataFrame:
     staged = routed.select(
         "*",
         F.split(F.regexp_replace(F.col("line"), r",+\z", ""), ",", -1).alias("_fields"),
-        F.regexp_extract_all(F.col("line"), F.lit(_MOVIE_LINE), F.lit(0)).alias("_movie_match"),
+        F.col("line").rlike(_MOVIE_LINE).alias("_movie_ok"),
     )
-    movie_ok = F.size("_movie_match") > 0
+    movie_ok = F.col("_movie_ok")
     rating_ok = F.size("_fields") >= 3
     well_formed = F.when(is_movies, movie_ok).otherwise(rating_ok)
     return staged.select(
