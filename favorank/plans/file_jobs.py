@@ -9,10 +9,10 @@ The annotated lines are kept (memory, then disk) while the quarantine, the
 rejects and the report are derived from them, so the text is scanned and
 parsed once; a lost executor's share is recomputed from the files.
 
-``on_malformed="drop"`` quarantines malformed lines and goes on.
-``on_malformed="fail"`` refuses any input holding a malformed line: it checks
-before writing anything, so an earlier report stays in place, and returns
-exit status 1.
+``on_malformed="fail"`` (the default) refuses any input holding a malformed
+line: it checks before writing anything, so an earlier report stays in
+place, and returns exit status 1.  ``on_malformed="drop"`` quarantines
+malformed lines and goes on.
 
 Ids stay verbatim text throughout: '0412' and '412' are different movies, and
 ties go to the smallest id text.
@@ -110,7 +110,7 @@ def side_output_paths(output_dir: str) -> dict[str, str]:
 
 
 def run_report_job(spark: SparkSession, input_paths, output_dir: str,
-                   eligible: str = "positive", on_malformed: str = "drop",
+                   eligible: str = "positive", on_malformed: str = "fail",
                    stage_dir: str | None = None, quarantine_dir: str | None = None,
                    rejects_dir: str | None = None, seed: str | None = None,
                    pairs_per_row: int | None = None) -> int:
