@@ -52,3 +52,15 @@ def test_special_characters_in_file_names(spark, workdir):
     write(os.path.join(workdir, "in", "dir with space", "movies+x%.csv"), b"1,T,g\n")
     rows = read_text_lines(spark, os.path.join(workdir, "in")).collect()
     assert [r.file_path for r in rows] == ["dir with space/movies+x%.csv"]
+
+
+def test_gzip_files_keep_exact_line_numbers(spark, workdir):
+    import gzip
+
+    lines = [f"{i},{i % 7},{(i % 10) / 2}" for i in range(5000)]
+    path = os.path.join(workdir, "gz", "ratings_2025.csv.gz")
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with gzip.open(path, "wb") as handle:
+        handle.write(("\n".join(lines) + "\n").encode())
+    got = {r.line_no: r.line for r in read_text_lines(spark, os.path.join(workdir, "gz")).collect()}
+    assert got == {i + 1: line for i, line in enumerate(lines)}

@@ -25,3 +25,21 @@ def test_utc_calendar_whatever_the_session_zone(spark):
             assert row.b is True and row.e is False
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_by_year_report_splits_at_utc_new_year(spark, workdir):
+    from favorank.operators.catalogue import catalogue_titles
+    from favorank.operators.favourites import best_rows, bucket_titles, title_counts_from_best
+
+    # Made-up rows on both sides of a new year, and one without a time.
+    movies = spark.createDataFrame([(1, "Old"), (2, "New")], "movie_id BIGINT, title STRING")
+    ratings = spark.createDataFrame([
+        (7, 1, 5.0, datetime.datetime(2019, 12, 31, 23, 59, 59)),
+        (7, 2, 4.0, datetime.datetime(2020, 1, 1, 0, 0, 0)),
+        (8, 2, 4.0, None),
+    ], "user_id BIGINT, movie_id BIGINT, rating FLOAT, rated_at TIMESTAMP_NTZ")
+    dated = ratings.where(F.col("rated_at").isNotNull()).withColumn("year", utc_year(ratings, "rated_at"))
+    counts = title_counts_from_best(best_rows(dated, "positive", by=("year",)),
+                                    catalogue_titles(movies), by=("year",))
+    rows = sorted(tuple(r) for r in bucket_titles(counts, by=("year",)).collect())
+    assert rows == [(2019, 1, "Old"), (2020, 1, "New")]
