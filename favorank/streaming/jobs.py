@@ -57,6 +57,9 @@ def _unpack_best(best: DataFrame, *keep: str) -> DataFrame:
 
 # The favourite report, kept current.
 
+# Hash buckets of the per-user tables.  Size them so that one bucket is a
+# few hundred MB (about a million users per bucket); a batch rewrites only
+# the buckets its users fall in.
 STATE_BUCKETS = 64
 # Every this many batches the bucketed tables are written in full, so readers
 # never list more than this many versions.
