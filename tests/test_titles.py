@@ -13,9 +13,9 @@ from favorank.functions.text import normal_title
 from favorank.operators.catalogue import catalogue_titles, near_duplicate_titles
 
 TITLES = [
-    (1, "Café Noir (1990)"), (2, "Café Noir (1990)"), (3, "CAFÉ  NOIR (1990)"),
-    (4, "The​End"), (5, "TheEnd"), (6, "Straße"), (7, "STRASSE"), (8, " Tab\tTitle\r"),
-    (9, "tab title"), (10, "Alone"), (11, None), (12, ""), (13, "No Break"), (14, "no break"),
+    (1, "Caf\u00e9 Noir (1990)"), (2, "Cafe\u0301 Noir (1990)"), (3, "CAF\u00c9  NOIR (1990)"),
+    (4, "The\u200bEnd"), (5, "TheEnd"), (6, "Stra\u00dfe"), (7, "STRASSE"), (8, " Tab\tTitle\r"),
+    (9, "tab title"), (10, "Alone"), (11, None), (12, ""), (13, "No\u00a0Break"), (14, "no break"),
     (15, "Alone"),
 ]
 
@@ -29,10 +29,10 @@ def brute_force(rows):
 
 
 def test_normal_title_steps():
-    assert normal_title("  A  b\t\r ") == "a b"
-    assert normal_title("Café") == unicodedata.normalize("NFC", "café")
-    assert normal_title("Straße") == "strasse"
-    assert normal_title("x​y") == "xy"
+    assert normal_title("\u00a0 A\u00a0 b\t\r ") == "a b"
+    assert normal_title("Cafe\u0301") == unicodedata.normalize("NFC", "caf\u00e9")
+    assert normal_title("Stra\u00dfe") == "strasse"
+    assert normal_title("x\u200by") == "xy"
 
 
 def test_near_duplicates_match_brute_force(spark):
@@ -42,3 +42,24 @@ def test_near_duplicates_match_brute_force(spark):
     want = brute_force(TITLES)
     assert got == {k: (len(v), v) for k, v in want.items()}
     assert "alone" not in got
+
+
+def test_normal_form_laws():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Made-up titles from letters, accents (both forms), spaces of several kinds and zero-width spaces.
+    pieces = st.sampled_from(["a", "B", "z", "Q", "\u00e9", "e\u0301", "\u00fc", "u\u0308", "\u00df", " ",
+                              "\t", "\r", "\u00a0", "\u3000", "\u200b", "(1999)", ","])
+    titles = st.lists(pieces, max_size=12).map("".join)
+
+    @settings(max_examples=300, deadline=None)
+    @given(titles)
+    def laws(title):
+        norm = normal_title(title)
+        assert normal_title(norm) == norm
+        assert normal_title(title.swapcase()) == norm
+        assert normal_title(unicodedata.normalize("NFD", title)) == norm
+        assert normal_title("\u00a0 " + title.replace(" ", " \t\u3000") + " ") == norm
+
+    laws()
