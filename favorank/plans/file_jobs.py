@@ -145,7 +145,7 @@ def run_report_job(spark: SparkSession, input_paths, output_dir: str,
         save_stage(ingested.rejected, rejects_dir, paths)
         if stage_dir:
             report = staged_report(ingested.catalogue, ingested.ratings, stage_dir,
-                                   eligible, paths, pairs_per_row).report
+                                   eligible, paths, pairs_per_row, seed).report
         else:
             report = favourite_report(ingested.catalogue, ingested.ratings, eligible, seed, ordered=False)
         write_report(report, output_dir, paths)

@@ -32,19 +32,20 @@ class StagedReport:
 
 def staged_report(catalogue: DataFrame, ratings: DataFrame, stage_dir: str,
                   eligible: str = "positive", inputs=(),
-                  pairs_per_row: int | None = None) -> StagedReport:
+                  pairs_per_row: int | None = None, seed: str | None = None) -> StagedReport:
     """Run the three stages, saving each, and return them with the report.
 
     With ``pairs_per_row`` the first stage splits each movie's list over rows
     of about that size (see :func:`nest_ratings_chunked`), for logs where one
     movie's ratings would not fit one row; the later stages are unchanged.
-    The report is left unsorted; the ordered text sink sorts it.
+    ``seed`` breaks ties by the seeded hash, as in the unstaged report.  The
+    report is left unsorted; the ordered text sink sorts it.
     """
     root = stage_dir.rstrip("/")
     nested_rows = (nest_ratings_chunked(catalogue, ratings, pairs_per_row) if pairs_per_row
                    else nest_ratings(catalogue, ratings))
     nested = save_stage(nested_rows, f"{root}/{STAGE_NAMES[0]}", inputs)
-    favs = save_stage(favourites_from_titled(flatten_ratings(nested), eligible),
+    favs = save_stage(favourites_from_titled(flatten_ratings(nested), eligible, seed),
                       f"{root}/{STAGE_NAMES[1]}", inputs)
     freqs = save_stage(title_counts(favs), f"{root}/{STAGE_NAMES[2]}", inputs)
     return StagedReport(nested, favs, freqs, bucket_titles(freqs))

@@ -124,3 +124,13 @@ def test_saved_stages_equal_their_queries(spark, workdir):
         saved = spark.read.parquet(f"{workdir}/{name}").select(*want.columns)
         assert norm_rows(saved.collect()) == norm_rows(want.collect())
     assert norm_rows(stages.report.collect()) == norm_rows(report_jobs.favourite_report_positive(spark, folder).collect())
+
+
+def test_staged_report_with_seed_equals_seeded_report(spark, workdir):
+    """Seeded tie breaking gives the same report with or without saved stages."""
+    from favorank.plans.staged import staged_report
+
+    catalogue, ratings = inputs(spark)
+    staged = staged_report(catalogue, ratings, workdir, seed="2027")
+    assert norm_rows(staged.report.collect()) == norm_rows(
+        favourite_report(catalogue, ratings, "positive", "2027").collect())
