@@ -194,3 +194,19 @@ def test_rating_text_forms(spark):
     assert got["2e0"] == 2.0 and got["1E1"] == 10.0 and got["4"] == 4.0 and got["\t3.0 "] == 3.0
     for rejected in ("4.", ".5", "4,5", "abc", "", "NaN", "Infinity", "1e39", "0x1p2", "4f", None):
         assert got[rejected] is None
+
+
+def test_report_from_lines_equals_the_job(spark, workdir):
+    import pytest
+
+    from favorank.plans.file_jobs import MalformedInput, report_from_lines
+    from favorank.sources.text_lines import read_text_lines
+
+    inputs = write_files(os.path.join(workdir, "input"), {"movies.csv": X2_MOVIES, "ratings.csv": X2_RATINGS})
+    lines = read_text_lines(spark, inputs)
+    assert sorted(tuple(r) for r in report_from_lines(lines, "any").collect()) == [
+        (1, " E=mc2 (1996) Late Name (1999) Left|Right (2003) Up, Down, Out (1961)"), (2, "Twin (2000)")]
+    bad = read_text_lines(spark, write_files(os.path.join(workdir, "bad"), {"ratings.csv": "1,2\n"}))
+    with pytest.raises(MalformedInput):
+        report_from_lines(bad, on_malformed="fail")
+    assert report_from_lines(bad, on_malformed="drop").collect() == []
