@@ -165,7 +165,9 @@ class BucketedTable:
             replaced = current.join(matches, on, "left_semi").drop("bucket")
             merged = current.join(matches, on, "left_anti").unionByName(keyed)
         path = version_path(self.root, "version", version)
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(path)
+        # One task per bucket, so a version holds one file per bucket rather
+        # than one per (task, bucket) pair.
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
         if full:
             mark_committed(self.spark, path, FULL_MARKER)
         mark_committed(self.spark, path)
