@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from favorank.llm import near_duplicates, quality_rules
+from favorank.llm import byte_bpe, near_duplicates, quality_rules, token_records
 from favorank.llm.storage import saved
+from favorank.session import scratch_path
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -23,3 +26,37 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's counts, whether it fails the base rules, and the verdict that includes its host."""
     documents = saved(quality_rules.measured(table(spark, tables_dir, "documents")), "rule-counts")
     return quality_rules.judged(documents, quality_rules.host_verdicts(documents)).drop("host")
+
+
+def _tokenizer_file(name: str) -> str:
+    """A public vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+#: Ends each document in token records.
+END_ID = 1
+
+
+def document_token_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's token ids lie in one long sequence of all documents, as read back from record files."""
+    with open(_tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    path = scratch_path(spark, "token-records")
+    size = token_records.WordEncoder(definition).tokenizer.get_vocab_size()
+    token_records.write_token_records(
+        table(spark, tables_dir, "documents"), path, token_records.word_encoder(definition), size, END_ID)
+    return token_records.token_positions(spark, path).select(
+        F.col("key").alias("doc_id"), "start", "n_tokens", "ids_crc32", "file", "offset", "length")
+
+
+def document_byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of byte-level tokens, with digests of its ids and of the text decoded from them."""
+    ranks = byte_bpe.read_ranks(_tokenizer_file("byte_bpe_50k.tiktoken"))
+    return token_digests(byte_bpe.encoded(table(spark, tables_dir, "documents"), ranks), ranks)
+
+
+def token_digests(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    decoded = byte_bpe.decoder_column(ranks)("ids")
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2(decoded, 256).alias("decoded_sha256"))
