@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from favorank.llm import byte_bpe, near_duplicates, quality_rules, token_records
+from favorank.llm import byte_bpe, near_duplicates, quality_rules, sharding, token_records, warc
 from favorank.llm.storage import saved
 from favorank.session import scratch_path
 
@@ -60,3 +60,24 @@ def token_digests(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2(decoded, 256).alias("decoded_sha256"))
+
+
+#: Written as the capture time of pages, whose table has none.
+CAPTURE_DATE = "1970-01-01T00:00:00Z"
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the archives written from all pages hold for each page."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(table(spark, tables_dir, "pages"), path, CAPTURE_DATE)
+    return warc.read_archives(spark, path, with_data=False).where("is_last").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", (F.col("chunk_number") + 1).alias("n_chunks"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard that holds each document, as read back from the shards' files."""
+    path = scratch_path(spark, "shards")
+    documents = table(spark, tables_dir, "documents")
+    sharding.write_shards(documents, path)
+    return spark.read.schema(documents.schema.add("shard", "string")).parquet(path).select(
+        "doc_id", F.octet_length("text").alias("n_bytes"), F.substring("shard", 2, 64).alias("shard"))
