@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from favorank.llm import byte_bpe, near_duplicates, quality_rules, sharding, token_records, warc
+from favorank.llm import (
+    byte_bpe,
+    decontamination,
+    language_id,
+    near_duplicates,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    token_records,
+    warc,
+)
 from favorank.llm.storage import saved
 from favorank.session import scratch_path
 
@@ -28,7 +38,7 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_rules.judged(documents, quality_rules.host_verdicts(documents)).drop("host")
 
 
-def _tokenizer_file(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     """A public vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -39,7 +49,7 @@ END_ID = 1
 
 def document_token_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document's token ids lie in one long sequence of all documents, as read back from record files."""
-    with open(_tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
     path = scratch_path(spark, "token-records")
     size = token_records.WordEncoder(definition).tokenizer.get_vocab_size()
@@ -51,7 +61,7 @@ def document_token_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of its ids and of the text decoded from them."""
-    ranks = byte_bpe.read_ranks(_tokenizer_file("byte_bpe_50k.tiktoken"))
+    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
     return token_digests(byte_bpe.encoded(table(spark, tables_dir, "documents"), ranks), ranks)
 
 
@@ -81,3 +91,34 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     sharding.write_shards(documents, path)
     return spark.read.schema(documents.schema.add("shard", "string")).parquet(path).select(
         "doc_id", F.octet_length("text").alias("n_bytes"), F.substring("shard", 2, 64).alias("shard"))
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each web page; the text model learns from the documents' language labels."""
+    languages, model = language_id.train_text_model(table(spark, tables_dir, "documents"))
+    evidence = saved(language_id.page_evidence(table(spark, tables_dir, "pages"), model), "page-evidence")
+    return language_id.identify_languages(evidence, languages).select(
+        "page_id", "language", "probability", "declared", "host")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document that contains a benchmark item, with the item and its edit distance."""
+    return decontamination.contaminated_documents(
+        table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+#: Documents with at least this probability of the top grade are selected.
+LEAST_TOP_PROBABILITY = 0.5
+
+
+def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's expected grade: 0 for poor text, 1 for good but toxic text, 2 for good text."""
+    documents = table(spark, tables_dir, "documents")
+    grade = F.when(F.col("quality") == 1, F.when(F.col("toxic") == 1, 1).otherwise(2)).otherwise(0)
+    rated = documents.select("doc_id", "text").join(
+        table(spark, tables_dir, "labels").where("quality IS NOT NULL").select("doc_id", grade.alias("grade")), "doc_id")
+    model = quality_classifier.train(rated, n_grades=3)
+    graded = quality_classifier.with_grades(documents.select("doc_id", "text"), model)
+    top = F.element_at("at_least", -1)
+    return graded.select("doc_id", "expected_grade", F.element_at("at_least", 1).alias("p_good"), top.alias("p_top"),
+                         (top >= LEAST_TOP_PROBABILITY).alias("selected"))

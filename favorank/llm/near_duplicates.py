@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from favorank.llm.components import connected_components
-from favorank.llm.storage import bit_filter, bit_position, has_bit, lists, numbers, saved
+from favorank.llm.storage import bit_filter, bit_position, filter_bits, has_bit, lists, numbers, saved
 from favorank.llm.words import blocks, mix, shingle_sets
 
 SHINGLE_WORDS = 5
@@ -42,8 +42,6 @@ SIMILARITY = (75, 100)
 SKETCH_SIZE = 64
 #: Documents of a family that one block holds; a task compares two blocks.
 BLOCK_DOCUMENTS = 512
-#: Bits in the filter that picks the texts to read again.
-MAX_FILTER_BITS = 1 << 26
 _DEVIATIONS = 4.6
 
 
@@ -150,7 +148,7 @@ def _links(texts: DataFrame, families: DataFrame, shingle_words: int, similarity
         .withColumn("n_blocks", F.ceil(F.col("n_members") / BLOCK_DOCUMENTS).cast("int"))
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int")), "members")
     n_members = members.count()
-    n_bits = min(MAX_FILTER_BITS, 1 << max(15, (16 * n_members).bit_length()))
+    n_bits = filter_bits(n_members)
     wanted = bit_filter(members.select("node"), n_bits)
     sets = _sets_of(texts, wanted, n_bits, shingle_words)
 

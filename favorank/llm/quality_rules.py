@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from favorank.llm.storage import saved
 from favorank.llm.words import WHITE_SPACE, Block, blocks, in_ranges, windows, word_hashes, word_spans
 
 MIN_WORDS = 50
@@ -173,6 +174,6 @@ def keep_good_documents(docs: DataFrame, text_column: str = "text", host_column:
     counts = text_counts(F.col(text_column))
     failures = docs.select(F.col(host_column).alias("host"), counts.alias("counts")).select(
         "host", base_failed(F.col("counts")).alias("base_failed"))
-    rejected = host_verdicts(failures).where("host_rejected").select(F.col("host").alias("rejected_host"))
+    rejected = saved(host_verdicts(failures).where("host_rejected").select(F.col("host").alias("rejected_host")), "rejected-hosts")
     passed = docs.select(F.struct("*").alias("row"), counts.alias("counts")).where(~base_failed(F.col("counts")))
     return passed.join(rejected, F.col("row")[host_column] == F.col("rejected_host"), "left_anti").select("row.*")

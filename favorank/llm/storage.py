@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from favorank.session import scratch_path
 
@@ -55,6 +56,33 @@ def has_bit(bits: np.ndarray, positions: np.ndarray) -> np.ndarray:
     return (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
 
 
+#: Bits in the largest filter; more values only let more other rows through.
+MAX_FILTER_BITS = 1 << 26
+
+
+def filter_bits(n_values: int) -> int:
+    """A filter size that lets few other values through."""
+    return min(MAX_FILTER_BITS, 1 << max(15, (16 * n_values).bit_length()))
+
+
+def without(docs: DataFrame, dropped: DataFrame, id_column: str) -> DataFrame:
+    """The rows of ``docs`` whose id is not in the only column of ``dropped``; rows with a null id stay.
+
+    Only rows that a bitmap of the dropped ids points out are joined with them,
+    so the texts of all others stay where they are.
+    """
+    dropped = saved(dropped.toDF("dropped_id").distinct(), "dropped-ids")
+    n_bits = filter_bits(dropped.count())
+    bits = bit_filter(dropped, n_bits)
+
+    def find(positions: pa.Array) -> pa.Array:
+        return pa.array(has_bit(bits, numbers(positions)))
+
+    maybe = F.arrow_udf(find, T.BooleanType())(bit_position(id_column, n_bits))
+    doubtful = docs.where(maybe).join(dropped, F.col(id_column) == F.col("dropped_id"), "left_anti")
+    return docs.where(~maybe).union(doubtful)
+
+
 def numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow column without nulls as a NumPy array."""
     return column.to_numpy(zero_copy_only=False)
