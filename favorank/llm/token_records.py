@@ -156,8 +156,9 @@ REMEMBERED = 600_000
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer of the tokenizers library that never joins text across a space.
+    """Encodes texts with a tokenizer of the tokenizers library that only parts words at white space.
 
+    Spaces and line feeds must mean the same to it and be in no token.
     Each distinct word goes through the library once and is remembered; the ids
     of a text are those of its words in order, the same as for the text as a whole.
     """
@@ -170,7 +171,7 @@ class WordEncoder:
         self.known: dict[str, np.ndarray] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = pc.split_pattern(texts, " ")
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = words.values.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         new = [w for w in distinct if w not in self.known]
