@@ -125,14 +125,15 @@ def host_verdicts(documents: DataFrame, max_failure_rate: float = MAX_HOST_FAILU
     return hosts.withColumn("failure_rate", rate).withColumn("host_rejected", F.col("failure_rate") > max_failure_rate)
 
 
-#: The prior counts as between one and this many documents.
+#: The prior counts as at least and at most so many documents.
+_MIN_STRENGTH = 10.0
 _MAX_STRENGTH = 1000.0
 
 
 def _beta_prior(totals) -> tuple[float, float]:
     """Strength and mean of the prior by the method of moments for grouped yes-or-no counts."""
     if not totals["n"]:
-        return 1.0, 0.0
+        return _MIN_STRENGTH, 0.0
     n, n_hosts = float(totals["n"]), totals["n_hosts"]
     mean = totals["failed"] / n
     within = mean * (1 - mean)
@@ -142,7 +143,7 @@ def _beta_prior(totals) -> tuple[float, float]:
     excess = (spread - (n_hosts - 1) * within) / (n - totals["n_squared"] / n)
     if excess <= 0:
         return _MAX_STRENGTH, mean
-    return min(_MAX_STRENGTH, max(1.0, within / excess - 1)), mean
+    return min(_MAX_STRENGTH, max(_MIN_STRENGTH, within / excess - 1)), mean
 
 
 def judged(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
