@@ -13,21 +13,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-_EPOCH_WALL_CLOCK = "1970-01-01 00:00:00"
 _SECONDS_PER_DAY = 86400
 
 
+def _is_instant(df: DataFrame, name: str) -> bool:
+    return isinstance(df.schema[name].dataType, TimestampType)
+
+
 def utc_instant(df: DataFrame, name: str) -> Column:
     """Column ``name`` of ``df`` as a TIMESTAMP instant (watermarks need one).
 
     A TIMESTAMP column is returned as it is.  A TIMESTAMP_NTZ column is turned
-    into the instant it names by interval arithmetic from the epoch.
+    into the instant it names in UTC.
     """
     col = F.col(name)
-    if isinstance(df.schema[name].dataType, TimestampType):
+    if _is_instant(df, name):
         return col
-    epoch = F.lit(_EPOCH_WALL_CLOCK).cast("timestamp_ntz")
-    return F.timestamp_seconds(F.lit(0)) + (col - epoch)
+    days = F.unix_date(F.to_date(col)).cast("long")
+    seconds = F.hour(col) * 3600 + F.minute(col) * 60 + F.date_part(F.lit("SECOND"), col)
+    return F.timestamp_micros(((days * _SECONDS_PER_DAY + seconds) * 1_000_000).cast("long"))
 
 
 def utc_date(instant: Column) -> Column:
@@ -37,13 +41,14 @@ def utc_date(instant: Column) -> Column:
 
 def utc_year(df: DataFrame, name: str) -> Column:
     """The UTC calendar year of column ``name``, as INT."""
-    return F.year(utc_date(utc_instant(df, name)))
+    return F.year(utc_date(F.col(name)) if _is_instant(df, name) else F.col(name))
 
 
 def before_utc(df: DataFrame, name: str, wall_clock: str) -> Column:
     """True when ``name`` is before the UTC time ``wall_clock`` (null when it is null).
 
-    ``wall_clock`` is ISO text such as ``2024-01-01 00:00:00``.
+    ``wall_clock`` is ISO text such as ``2024-01-01 00:00:00``.  The column is
+    compared as it is stored, so the filter reaches the table scan.
     """
-    cutoff = datetime.fromisoformat(wall_clock).replace(tzinfo=timezone.utc)
-    return F.unix_micros(utc_instant(df, name)) < F.lit(int(cutoff.timestamp()) * 1_000_000 + cutoff.microsecond)
+    cutoff = datetime.fromisoformat(wall_clock)
+    return F.col(name) < (F.lit(cutoff.replace(tzinfo=timezone.utc)) if _is_instant(df, name) else F.lit(wall_clock).cast("timestamp_ntz"))

@@ -36,7 +36,7 @@ from favorank.operators.lines import (
     rejected_ratings,
 )
 from favorank.plans.staged import staged_report
-from favorank.sources.sinks import check_target, save_stage, write_report
+from favorank.sources.sinks import check_apart, check_target, save_stage, write_report
 from favorank.sources.text_lines import read_text_lines
 
 log = logging.getLogger(__name__)
@@ -87,6 +87,13 @@ def first_malformed(ingested: Ingested):
     return rows[0] if rows else None
 
 
+def refuse_malformed(ingested: Ingested) -> None:
+    """Raise :class:`MalformedInput` if there is any malformed line."""
+    bad = first_malformed(ingested)
+    if bad is not None:
+        raise MalformedInput(f"malformed {bad['kind']} line {bad['line_no']} in {bad['file_path']}: {bad['line']!r}")
+
+
 def report_from_lines(lines: DataFrame, eligible: str = "positive",
                       on_malformed: str = "drop", seed: str | None = None) -> DataFrame:
     """The favourite report straight from a lines relation.
@@ -97,9 +104,7 @@ def report_from_lines(lines: DataFrame, eligible: str = "positive",
         raise ValueError(f"on_malformed must be one of {MALFORMED_POLICIES}")
     ingested = ingest_lines(lines)
     if on_malformed == "fail":
-        bad = first_malformed(ingested)
-        if bad is not None:
-            raise MalformedInput(f"malformed {bad['kind']} line {bad['line_no']} in {bad['file_path']}")
+        refuse_malformed(ingested)
     return favourite_report(ingested.catalogue, ingested.ratings, eligible, seed)
 
 
@@ -109,38 +114,46 @@ def side_output_paths(output_dir: str) -> dict[str, str]:
     return {"quarantine": f"{base}_quarantine", "rejected": f"{base}_rejected"}
 
 
-def run_report_job(spark: SparkSession, input_paths, output_dir: str,
-                   eligible: str = "positive", on_malformed: str = "fail",
-                   stage_dir: str | None = None, quarantine_dir: str | None = None,
-                   rejects_dir: str | None = None, seed: str | None = None,
-                   pairs_per_row: int | None = None) -> int:
-    """Run the job end to end; return 0 on success and 1 on failure.
+def run_report_job(spark: SparkSession, input_paths, output_dir: str, **options) -> int:
+    """:func:`publish_report_from_files` for the command line: 0 on success, and 1 with a log entry on failure."""
+    try:
+        publish_report_from_files(spark, input_paths, output_dir, **options)
+        return 0
+    except MalformedInput as refused:
+        log.error("%s", refused)
+    except Exception:
+        log.exception("favourite report job failed")
+    return 1
+
+
+def publish_report_from_files(spark: SparkSession, input_paths, output_dir: str,
+                              eligible: str = "positive", on_malformed: str = "fail",
+                              stage_dir: str | None = None, quarantine_dir: str | None = None,
+                              rejects_dir: str | None = None, seed: str | None = None,
+                              pairs_per_row: int | None = None) -> None:
+    """Run the job end to end; raise :class:`MalformedInput` where strict ingest refuses the input.
 
     Writes the report to ``output_dir``, the malformed lines to
     ``quarantine_dir`` and the rejected rating lines to ``rejects_dir`` (by
     default beside the report), and with ``stage_dir`` the three stage tables
     (``pairs_per_row`` splits each movie's nested list over several rows).
     Each output replaces its previous content.  No output may be, or contain,
-    an input path.
+    an input path or another output.
     """
     paths = [input_paths] if isinstance(input_paths, str) else list(input_paths)
     side = side_output_paths(output_dir)
     quarantine_dir = quarantine_dir or side["quarantine"]
     rejects_dir = rejects_dir or side["rejected"]
-    ingested = None
+    if on_malformed not in MALFORMED_POLICIES:
+        raise ValueError(f"on_malformed must be one of {MALFORMED_POLICIES}")
+    targets = [t for t in (output_dir, quarantine_dir, rejects_dir, stage_dir) if t]
+    for target in targets:
+        check_target(spark, target, paths)
+    check_apart(spark, targets)
+    ingested = ingest_lines(read_text_lines(spark, *paths), persist=True)
     try:
-        if on_malformed not in MALFORMED_POLICIES:
-            raise ValueError(f"on_malformed must be one of {MALFORMED_POLICIES}")
-        for target in (output_dir, quarantine_dir, rejects_dir, stage_dir):
-            if target:
-                check_target(target, paths)
-        ingested = ingest_lines(read_text_lines(spark, *paths), persist=True)
         if on_malformed == "fail":
-            bad = first_malformed(ingested)
-            if bad is not None:
-                log.error("malformed %s line %s in %s: %r", bad["kind"], bad["line_no"],
-                          bad["file_path"], bad["line"])
-                return 1
+            refuse_malformed(ingested)
         save_stage(ingested.malformed, quarantine_dir, paths)
         save_stage(ingested.rejected, rejects_dir, paths)
         if stage_dir:
@@ -149,10 +162,5 @@ def run_report_job(spark: SparkSession, input_paths, output_dir: str,
         else:
             report = favourite_report(ingested.catalogue, ingested.ratings, eligible, seed, ordered=False)
         write_report(report, output_dir, paths)
-        return 0
-    except Exception:
-        log.exception("favourite report job failed")
-        return 1
     finally:
-        if ingested is not None:
-            ingested.annotated.unpersist()
+        ingested.annotated.unpersist()

@@ -64,8 +64,9 @@ def incremental_report_refresh(spark: SparkSession, tables_dir: str) -> DataFram
     """
     catalogue = catalogue_titles(read_movies(spark, tables_dir))
     ratings = read_ratings(spark, tables_dir)
-    in_base = F.coalesce(before_utc(ratings, "rated_at", INCREMENT_START), F.lit(False))
+    in_base = before_utc(ratings, "rated_at", INCREMENT_START)
+    in_increment = ~in_base | F.col("rated_at").isNull()
     root = scratch_path(spark, "incremental_report_refresh")
     report_path = f"{root}/report"
     run_refresh(spark, catalogue, ratings.where(in_base), f"{root}/state", 0, report_path)
-    return run_refresh(spark, catalogue, ratings.where(~in_base), f"{root}/state", 1, report_path)
+    return run_refresh(spark, catalogue, ratings.where(in_increment), f"{root}/state", 1, report_path)

@@ -22,27 +22,29 @@ from favorank.operators.favourites import (
     title_counts_from_best,
     top_titles,
 )
-from favorank.operators.nesting import flatten_ratings, nest_ratings
+from favorank.operators.nesting import flatten_ratings, nest_ratings, nest_ratings_chunked
 from favorank.operators.quality import genre_counts
 from favorank.plans.staged import staged_report
-from favorank.session import scratch_path
-from favorank.sources.sinks import save_stage, write_report
+from favorank.session import output_path, scratch_path
+from favorank.sources.sinks import check_apart, save_stage, write_report
 from favorank.sources.tables import read_movies, read_ratings
 
 DEFAULT_SEED = "2027"
 TOP_K = 10
+#: Ratings of one movie that a nested row holds where the shape is free.
+PAIRS_PER_ROW = 100_000
 
 
-def publish_report(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
+def publish_report(report: DataFrame, output_dir: str, inputs=()) -> DataFrame:
     """Compute ``report`` once, keep it as a table, and write its text file.
 
     The text form cannot hold a line feed inside a title, so the rows returned
     come from the Parquet copy; the text file is written from that copy, so
-    the report is computed only once.
+    the report is computed only once.  Both lie under ``output_dir`` and replace
+    those of the run before.
     """
-    target = scratch_path(spark, name)
-    exact = save_stage(report, f"{target}/table")
-    write_report(exact, f"{target}/report")
+    exact = save_stage(report, f"{output_dir.rstrip('/')}/table", inputs)
+    write_report(exact, f"{output_dir.rstrip('/')}/report", inputs)
     return exact
 
 
@@ -98,18 +100,21 @@ def most_favoured_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_favoured_titles(spark, tables_dir, 1).select("title", "n_users")
 
 
-def favourite_report_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flagship report, positive ratings only, written and read back."""
+def favourite_report_positive(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The flagship report, positive ratings only, written and read back.
+
+    It replaces the report in ``output_dir``, by default one place for these tables.
+    """
     catalogue, ratings = _inputs(spark, tables_dir)
-    return publish_report(spark, favourite_report(catalogue, ratings, "positive", ordered=False),
-                          "favourite_report_positive")
+    return publish_report(favourite_report(catalogue, ratings, "positive", ordered=False),
+                          output_dir or output_path(spark, "favourite_report_positive", tables_dir), [tables_dir])
 
 
-def favourite_report_any(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The report where any valid rating may win, written and read back."""
+def favourite_report_any(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The report where any valid rating may win, written and read back like the positive one."""
     catalogue, ratings = _inputs(spark, tables_dir)
-    return publish_report(spark, favourite_report(catalogue, ratings, "any", ordered=False),
-                          "favourite_report_any")
+    return publish_report(favourite_report(catalogue, ratings, "any", ordered=False),
+                          output_dir or output_path(spark, "favourite_report_any", tables_dir), [tables_dir])
 
 
 def favourite_report_seeded(spark: SparkSession, tables_dir: str,
@@ -157,9 +162,9 @@ def favourite_report_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = ratings.groupBy("user_id").agg(
         F.min(favourite_key(eligible="positive")).alias("_pos"),
         F.min(favourite_key(eligible="any")).alias("_any"))
-    picks = both.select(F.lit("positive").alias("rule"), F.col("_pos.movie_id").alias("movie_id")).unionByName(
-        both.where(~F.col("_any.ineligible")).select(F.lit("any").alias("rule"),
-                                                     F.col("_any.movie_id").alias("movie_id")))
+    pick = lambda rule, best: F.struct(F.lit(rule).alias("rule"), F.col(f"{best}.movie_id").alias("movie_id"))
+    picks = both.select(F.inline(F.array_compact(F.array(
+        pick("positive", "_pos"), F.when(~F.col("_any.ineligible"), pick("any", "_any"))))))
     per_movie = picks.groupBy("rule", "movie_id").agg(F.count("*").alias("_n"))
     per_title = attach_titles(per_movie, catalogue).groupBy("title").agg(
         F.sum(F.when(F.col("rule") == "positive", F.col("_n")).otherwise(0)).alias("n_users_positive"),
@@ -214,19 +219,22 @@ def ratings_nested_by_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nested_ratings_flattened(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-movie lists expanded back into one titled row per rating."""
     catalogue, ratings = _inputs(spark, tables_dir)
-    return flatten_ratings(nest_ratings(catalogue, ratings))
+    return flatten_ratings(nest_ratings_chunked(catalogue, ratings, PAIRS_PER_ROW))
 
 
-def favourite_report_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
+def favourite_report_staged(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                            stage_dir: str | None = None) -> DataFrame:
     """The positive report through three saved stages, written and read back.
 
-    Stages go to a fresh folder under the checkpoint root: nested ratings per
-    movie, favourites per user and title frequencies.
+    The stages are nested ratings per movie, favourites per user and title
+    frequencies.  They and the report replace those of the run before.
     """
+    output_dir = output_dir or output_path(spark, "favourite_report_staged", tables_dir)
+    stage_dir = stage_dir or output_path(spark, "favourite_report_staged_stages", tables_dir)
+    check_apart(spark, [output_dir, stage_dir])
     catalogue, ratings = _inputs(spark, tables_dir)
-    stages = staged_report(catalogue, ratings, scratch_path(spark, "favourite_report_staged_stages"),
-                           "positive", inputs=[tables_dir])
-    return publish_report(spark, stages.report, "favourite_report_staged")
+    stages = staged_report(catalogue, ratings, stage_dir, "positive", inputs=[tables_dir])
+    return publish_report(stages.report, output_dir, [tables_dir])
 
 
 def report_text_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,8 +246,8 @@ def report_text_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     from favorank.sources.text_lines import read_text_lines
 
     catalogue, ratings = _inputs(spark, tables_dir)
-    report = favourite_report(catalogue, ratings, "positive", ordered=False)
     target = scratch_path(spark, "report_text_sink")
+    report = save_stage(favourite_report(catalogue, ratings, "positive", ordered=False), f"{target}_table")
     write_report(report, target, inputs=[tables_dir])
     write_report(report, target, inputs=[tables_dir])
     return read_text_lines(spark, target).select("line_no", "line")

@@ -8,29 +8,40 @@ Spark's overwrite mode, and refuse a target that is, or contains, an input.
 
 from __future__ import annotations
 
-import os
-from urllib.parse import urlparse
+import posixpath
+from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _normal(path: str) -> str:
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return os.path.normpath(os.path.abspath(parsed.path if parsed.scheme else path))
-    return path.rstrip("/")
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with scheme and authority, as its file system names it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uri = fs.makeQualified(hpath).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{posixpath.normpath(uri.getPath())}"
 
 
-def check_target(target: str, inputs=()) -> None:
+def _holds(outer: str, inner: str) -> bool:
+    return inner == outer or inner.startswith(outer.rstrip("/") + "/")
+
+
+def check_target(spark: SparkSession, target: str, inputs=()) -> None:
     """Raise ValueError if ``target`` is, or contains, one of ``inputs``."""
-    t = _normal(target)
+    where = qualified_path(spark, target)
     for source in inputs:
-        s = _normal(source)
-        if s == t or s.startswith(t.rstrip("/") + "/"):
+        if _holds(where, qualified_path(spark, source)):
             raise ValueError(f"refusing to overwrite {target!r}: it holds input {source!r}")
 
 
+def check_apart(spark: SparkSession, targets) -> None:
+    """Raise ValueError if one output is, or lies within, another: writing one would remove the other."""
+    for outer, inner in permutations(targets, 2):
+        if _holds(qualified_path(spark, outer), qualified_path(spark, inner)):
+            raise ValueError(f"outputs {outer!r} and {inner!r} overlap")
+
+
 def write_key_value_text(df: DataFrame, key: str, value: str, path: str,
                          order_by: str | None = None, inputs=()) -> None:
     """Write ``key<TAB>value`` lines, replacing ``path``.
@@ -38,7 +49,7 @@ def write_key_value_text(df: DataFrame, key: str, value: str, path: str,
     With ``order_by``, the rows go to a single partition sorted by that column,
     so the output is one ordered file.  Nulls are written as ''.
     """
-    check_target(path, inputs)
+    check_target(df.sparkSession, path, inputs)
     lines = df.select(
         F.concat(F.coalesce(F.col(key).cast("string"), F.lit("")), F.lit("\t"),
                  F.coalesce(F.col(value).cast("string"), F.lit(""))).alias("value"),
@@ -70,6 +81,6 @@ def save_stage(df: DataFrame, path: str, inputs=()) -> DataFrame:
     Reading the saved table back cuts the lineage: later stages restart from
     the shared folder after a lost executor instead of recomputing the chain.
     """
-    check_target(path, inputs)
+    check_target(df.sparkSession, path, inputs)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -16,6 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from favorank.session import scratch_path
+from favorank.sources.sinks import save_stage
+
 
 def _decoded(col: Column) -> Column:
     # Scan paths are URL-encoded; '+' is literal in them, so protect it from
@@ -60,7 +63,10 @@ def _number_lines(df: DataFrame) -> DataFrame:
                          .rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0),
     )
-    offsets = splits.select("_uri", "_split", "_first", before.alias("_before"))
+    # Saved first: one small row per split, whose size Spark then knows, so the
+    # join sends it to the lines instead of moving them.
+    offsets = save_stage(splits.select("_uri", "_split", "_first", before.alias("_before")),
+                         scratch_path(df.sparkSession, "line-offsets"))
     numbered = df.join(offsets, ["_uri", "_split"])
     return numbered.select(
         "file_path",

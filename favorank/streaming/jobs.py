@@ -30,7 +30,7 @@ from favorank.operators.lines import annotate_lines, malformed_lines, parsed_mov
 from favorank.operators.quality import RATING_COLUMNS, invalid_rows, valid_rows
 from favorank.session import scratch_path
 from favorank.sources.sinks import read_report, write_report
-from favorank.sources.tables import read_movies
+from favorank.sources.tables import read_movies, table_path
 from favorank.sources.text_lines import read_text_files
 from favorank.streaming.snapshots import BucketedTable, read_all, read_latest, write_version
 from favorank.streaming.sources import read_file_arrivals, read_rating_stream
@@ -254,10 +254,12 @@ def start_file_ingest_stream(spark: SparkSession, input_dir: str, output_root: s
     return _start(arrivals.writeStream.foreachBatch(ingest), checkpoint, trigger)
 
 
-# Jobs over a folder of tables: the ratings table is read as a stream.
+# Jobs over a folder of tables: the ratings table is read as a stream, a
+# backlog in batches of so many files.
+FILES_PER_BATCH = 256
 
 def _rating_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_rating_stream(spark, tables_dir, file_glob="ratings.parquet")
+    return read_rating_stream(spark, table_path(tables_dir, "ratings"), max_files_per_trigger=FILES_PER_BATCH)
 
 
 def _catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,10 +39,16 @@ def read_rating_stream(spark: SparkSession, source_dir: str, file_glob: str = "*
                        schema: StructType | None = None) -> DataFrame:
     """Rating rows from Parquet files landing in ``source_dir``.
 
-    Without ``schema`` the schema of the files already there is used, so
-    ``rated_at`` keeps its stored type (TIMESTAMP or TIMESTAMP_NTZ).
+    ``source_dir`` may also be a single file.  Without ``schema`` that of the
+    files already there is used, so ``rated_at`` keeps its stored type (TIMESTAMP
+    or TIMESTAMP_NTZ); a folder without files needs one, such as
+    :data:`RATINGS_SCHEMA`.
     """
-    schema = schema or table_schema(spark, source_dir, file_glob)
+    schema = schema or spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
+    # A stream watches folders; a single file is watched in the folder around it.
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_dir)
+    if where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(where).isFile():
+        source_dir, file_glob = str(where.getParent().toString()), where.getName()
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -62,12 +68,4 @@ def read_file_arrivals(spark: SparkSession, input_dir: str,
     return reader.load(input_dir).select("path")
 
 
-def table_schema(spark: SparkSession, source_dir: str, file_glob: str) -> StructType:
-    """The schema of the files already in ``source_dir`` (footers only), or the default."""
-    try:
-        return spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
-    except Exception:
-        return RATINGS_SCHEMA
-
-
-__all__ = ["RATINGS_SCHEMA", "read_file_arrivals", "read_rating_stream", "table_schema"]
+__all__ = ["RATINGS_SCHEMA", "read_file_arrivals", "read_rating_stream"]

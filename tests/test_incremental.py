@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from favorank.operators.catalogue import catalogue_titles
 from favorank.operators.favourites import favourite_report
-from favorank.plans.incremental import run_refresh, state_path
+from favorank.functions.time import before_utc
+from favorank.plans.incremental import INCREMENT_START, run_refresh, state_path
 from favorank.sources.tables import read_movies, read_ratings
 
-from conftest import norm_rows, tables
+from table_helpers import norm_rows, tables
 
 
 def test_runs_match_batch_report_and_reruns_are_stable(spark, workdir):
@@ -30,3 +31,11 @@ def test_runs_match_batch_report_and_reruns_are_stable(spark, workdir):
     assert again == first
     assert norm_rows(spark.read.parquet(state_path(state, 1)).collect()) == first_state
     assert spark.read.parquet(state_path(state, 1)).count() == ratings.select("user_id").distinct().count()
+
+
+def test_the_increment_is_cut_in_the_scan(spark):
+    ratings = read_ratings(spark, tables("sf0.001"))
+    in_base = before_utc(ratings, "rated_at", INCREMENT_START)
+    plan = ratings.where(~in_base | F.col("rated_at").isNull())._jdf.queryExecution().executedPlan().toString()
+    pushed = plan[plan.index("PushedFilters"):]
+    assert "GreaterThanOrEqual(rated_at" in pushed

@@ -11,7 +11,7 @@ import pytest
 
 from favorank.plans import line_jobs, quality_jobs, report_jobs
 
-from conftest import duck_rows, norm_rows, tables
+from table_helpers import duck_rows, norm_rows, tables
 
 LARGE_TABLE_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -7,7 +7,7 @@ import pytest
 from favorank.plans import incremental, line_jobs, quality_jobs, report_jobs
 from favorank.streaming import jobs as streaming_jobs
 
-from conftest import duck_rows, norm_rows, tables
+from table_helpers import duck_rows, norm_rows, tables
 
 CASES = {
     "catalogue_dedupe": (report_jobs.catalogue_dedupe, report_jobs.CATALOGUE_DEDUPE_SQL),
@@ -80,6 +80,10 @@ CASES = {
 }
 
 
+# These return lists in a fixed order.
+ORDERED_LISTS = {"conflicting_movie_ids", "shared_titles"}
+
+
 @pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, name, table_set):
@@ -87,4 +91,5 @@ def test_job_matches_reference_sql(spark, name, table_set):
     folder = tables(table_set)
     got = job(spark, folder).collect()
     want = duck_rows(sql, folder)
-    assert norm_rows(got) == norm_rows(want)
+    ordered = name in ORDERED_LISTS
+    assert norm_rows(got, ordered) == norm_rows(want, ordered)

@@ -7,7 +7,7 @@ from favorank.operators.favourites import favourite_report
 from favorank.operators.quality import approx_raters, rating_distribution
 from favorank.sources.tables import read_movies, read_ratings
 
-from conftest import tables
+from table_helpers import tables
 
 
 def plan_text(df) -> str:

@@ -16,7 +16,7 @@ from favorank.operators.nesting import flatten_ratings, nest_ratings
 from favorank.operators.catalogue import attach_titles
 from favorank.sources.tables import read_movies, read_ratings
 
-from conftest import norm_rows, tables
+from table_helpers import norm_rows, tables
 
 
 def inputs(spark, name="odd"):

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from favorank.sources.sinks import check_target, read_report, save_stage, write_report
+from favorank.sources.sinks import check_apart, check_target, read_report, save_stage, write_report
 
 
 def data_files(path):
@@ -32,13 +32,28 @@ def test_rewrite_replaces_content_and_keeps_one_ordered_file(spark, workdir):
     assert [tuple(r) for r in read_report(spark, target).collect()] == [(3, "Z\r")]
 
 
-def test_targets_holding_inputs_are_refused(workdir):
+def test_targets_holding_inputs_are_refused(spark, workdir):
     inputs = os.path.join(workdir, "in")
     with pytest.raises(ValueError):
-        check_target(inputs, [inputs])
+        check_target(spark, inputs, [inputs])
     with pytest.raises(ValueError):
-        check_target(workdir, [os.path.join(inputs, "a.csv")])
-    check_target(os.path.join(workdir, "out"), [inputs])
+        check_target(spark, workdir, [os.path.join(inputs, "a.csv")])
+    check_target(spark, os.path.join(workdir, "out"), [inputs])
+
+
+def test_plain_and_qualified_paths_are_the_same_place(spark, workdir):
+    with pytest.raises(ValueError):
+        check_target(spark, workdir, [f"file://{workdir}/in"])
+    with pytest.raises(ValueError):
+        check_target(spark, f"file:{workdir}/x/..", [os.path.join(workdir, "in")])
+
+
+def test_outputs_must_lie_apart(spark, workdir):
+    with pytest.raises(ValueError):
+        check_apart(spark, [workdir, f"file://{workdir}"])
+    with pytest.raises(ValueError):
+        check_apart(spark, [os.path.join(workdir, "report", "stages"), os.path.join(workdir, "report")])
+    check_apart(spark, [os.path.join(workdir, "report"), os.path.join(workdir, "report_stages")])
 
 
 def test_saved_stage_reads_back(spark, workdir):

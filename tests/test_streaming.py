@@ -23,7 +23,7 @@ from favorank.sources.tables import read_movies, read_ratings
 from favorank.streaming import jobs
 from favorank.streaming.sources import read_rating_stream
 
-from conftest import norm_rows, tables
+from table_helpers import norm_rows, tables
 
 N_PARTS = 4
 
@@ -190,3 +190,22 @@ def test_bucketed_table_full_versions_bound_the_history(spark, workdir):
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, "A"), (2, "B"), (3, "c"), (4, "d")]
     assert sorted(tuple(r) for r in table.read(before=2).collect()) == [(1, "a"), (2, "B"), (3, "c")]
     assert all("version=000000000002" in p or "version=000000000003" in p for p in table._current_paths().values())
+
+
+@pytest.mark.parametrize("n_files", [1, 5])
+def test_streams_read_a_table_of_one_or_many_files(spark, workdir, monkeypatch, n_files):
+    """The table may be a single Parquet file or a folder of part files, taken in several batches."""
+    monkeypatch.setattr(jobs, "FILES_PER_BATCH", 2)
+    ratings = read_ratings(spark, tables("odd"))
+    if n_files == 1:
+        ratings.coalesce(1).write.parquet(os.path.join(workdir, "one"))
+        (data,) = glob.glob(os.path.join(workdir, "one", "*.parquet"))
+        shutil.copy(data, os.path.join(workdir, "ratings.parquet"))
+    else:
+        ratings.repartition(n_files).write.parquet(os.path.join(workdir, "ratings.parquet"))
+    os.symlink(os.path.join(tables("odd"), "movies.parquet"), os.path.join(workdir, "movies.parquet"))
+    got = jobs.streaming_favourite_report_positive(spark, workdir).collect()
+    want = favourite_report(catalogue_titles(read_movies(spark, workdir)), ratings, "positive").collect()
+    assert norm_rows(got) == norm_rows(want)
+    valid = jobs.streaming_rating_validation(spark, workdir)
+    assert valid.count() == valid_rows(ratings).count()

@@ -43,3 +43,17 @@ def test_by_year_report_splits_at_utc_new_year(spark, workdir):
                                     catalogue_titles(movies), by=("year",))
     rows = sorted(tuple(r) for r in bucket_titles(counts, by=("year",)).collect())
     assert rows == [(2019, 1, "Old"), (2020, 1, "New")]
+
+
+def test_days_do_not_move_with_the_session_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    times = [datetime.datetime(2024, 7, 1, 0, 30), datetime.datetime(2024, 6, 30, 23, 59, 59, 999999),
+             datetime.datetime(2024, 1, 1, 0, 0), datetime.datetime(2023, 12, 31, 23, 30), datetime.datetime(1969, 12, 31, 23, 0)]
+    try:
+        for zone in ("America/New_York", "Europe/Paris", "Australia/Sydney"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame([(t,) for t in times], "t TIMESTAMP_NTZ")
+            rows = df.select("t", utc_date(utc_instant(df, "t")).alias("d"), utc_year(df, "t").alias("y")).collect()
+            assert [(r.d, r.y) for r in rows] == [(t.date(), t.year) for t in times]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
