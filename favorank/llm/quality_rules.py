@@ -114,8 +114,8 @@ def host_verdicts(documents: DataFrame, max_failure_rate: float = MAX_HOST_FAILU
     how far the hosts' rates spread beyond chance; when they spread no further
     than chance, or there is one host only, every host gets nearly the mean.
     """
-    hosts = documents.where("host IS NOT NULL").groupBy("host").agg(
-        F.count("*").alias("n_documents"), F.sum(F.col("base_failed").cast("long")).alias("n_failed"))
+    hosts = saved(documents.where("host IS NOT NULL").groupBy("host").agg(
+        F.count("*").alias("n_documents"), F.sum(F.col("base_failed").cast("long")).alias("n_failed")), "host-counts")
     totals = hosts.agg(
         F.sum("n_failed").alias("failed"), F.sum("n_documents").alias("n"), F.count("*").alias("n_hosts"),
         F.sum(F.col("n_documents") * F.col("n_documents").cast("double")).alias("n_squared"),
