@@ -13,35 +13,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from favorank.llm import byte_bpe, decontamination, jobs, language_id, near_duplicates, quality_rules
-from favorank.llm.storage import saved, without
+from favorank.llm.storage import bound_batches, saved, without
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that break the base rules or come from a host that mostly does."""
+    bound_batches(spark)
     return quality_rules.keep_good_documents(docs)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in none of the languages that the documents are labelled with."""
+    bound_batches(spark)
     return language_id.keep_known_languages(docs, language_id.train_text_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
+    bound_batches(spark)
     groups = near_duplicates.near_duplicate_groups(docs)
     return without(docs, groups.where("doc_id <> component_id").select("doc_id"), "doc_id")
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
+    bound_batches(spark)
     leaks = decontamination.contaminated_documents(docs, jobs.table(spark, tables_dir, "benchmark"))
     return without(docs, leaks.select("doc_id"), "doc_id")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, with digests of them and of the text decoded from them."""
+    bound_batches(spark)
     ranks = byte_bpe.read_ranks(jobs.tokenizer_file("byte_bpe_50k.tiktoken"))
     encoded = byte_bpe.encoded(docs, ranks)
     decoded = byte_bpe.decoder_column(ranks)("ids")

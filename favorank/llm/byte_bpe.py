@@ -30,7 +30,7 @@ from favorank.llm.storage import lists
 #: The split pattern that the public 50k vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The bytes of text that are encoded at a time; a longer text is a batch of its own.
-BATCH_BYTES = 1 << 23
+BATCH_BYTES = 1 << 21
 
 _WORD_BITS = 64
 #: This byte is in no UTF-8 text; it stands between pre-tokens.

@@ -18,11 +18,12 @@ from favorank.llm import (
     token_records,
     warc,
 )
-from favorank.llm.storage import saved
+from favorank.llm.storage import bound_batches, saved
 from favorank.session import scratch_path
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +14,21 @@ from favorank.session import scratch_path
 _BITS_PER_ROW = 32_768
 
 
+#: Text that travels to a Python worker at a time; a longer text travels alone.
+ARROW_BATCH_BYTES = 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches by bytes, since ten thousand long texts would not fit a worker's memory.
+
+    This holds for the session; a lower limit that is set already stays.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    limit = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name))
+    if not 0 < limit <= ARROW_BATCH_BYTES:
+        spark.conf.set(name, str(ARROW_BATCH_BYTES))
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write the rows as a table in the shared checkpoint folder and read them from there.
 
