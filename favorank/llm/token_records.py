@@ -39,6 +39,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from favorank.llm.words import in_ranges
+
 RECORD_END = "\x1e~end of record 5b1f7c93d2~\x1e\n"
 _LENGTH = struct.Struct("<Q")
 _CHECKSUM = struct.Struct("<I")
@@ -153,33 +155,61 @@ def token_positions(spark: SparkSession, path: str) -> DataFrame:
 
 #: Words whose ids a task remembers.
 REMEMBERED = 600_000
+#: Words that go through the tokenizer at a time.
+WORDS_PER_CALL = 1_000
+
+_CAPITALS = ((0x41, 0x5A),)
+_LETTERS = (*_CAPITALS, (0x61, 0x7A))
+#: ASCII punctuation but for the apostrophe, which begins tokens such as 's, and the bar, which stands in special tokens.
+_PUNCTUATION = ((0x21, 0x26), (0x28, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7B), (0x7D, 0x7E))
+
+
+def _parted(texts: pa.Array) -> pa.Array:
+    """The texts with spaces for line feeds and before punctuation that follows a letter, and words begun in lower case.
+
+    Fewer distinct words are left so.  A capital before a character beyond ASCII
+    stays, since that may be an accent that only one of the cases joins with.
+    """
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    if data is None or not data.size:
+        return texts
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]].copy()
+    offsets = offsets - offsets[0]
+    data[data == 0x0A] = 0x20
+    begins = np.flatnonzero(in_ranges(data[1:-1], _CAPITALS) & (data[:-2] == 0x20) & (data[2:] < 0x80)) + 1
+    data[begins] += 0x20
+    breaks = np.flatnonzero(in_ranges(data[1:], _PUNCTUATION) & in_ranges(data[:-1], _LETTERS)) + 1
+    offsets = offsets + np.searchsorted(breaks, offsets)
+    return pa.Array.from_buffers(texts.type, len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(np.insert(data, breaks, 0x20))])
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer of the tokenizers library that only parts words at white space.
+    """Encodes texts with a tokenizer of the tokenizers library that ignores case and white space between words.
 
-    Spaces and line feeds must mean the same to it and be in no token.
-    Each distinct word goes through the library once and is remembered; the ids
-    of a text are those of its words in order, the same as for the text as a whole.
+    Spaces and line feeds must mean the same to it and be in no token, and no
+    token may hold a letter with punctuation after it.  Each distinct word goes
+    through the library once and is remembered; the ids of a text are those of
+    its words in order, the same as for the text as a whole.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, np.ndarray] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = pc.split_pattern(_parted(texts), " ")
         coded = words.values.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         new = [w for w in distinct if w not in self.known]
         if len(new) + len(self.known) > REMEMBERED:
             self.known.clear()
             new = distinct
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
+        for start in range(0, len(new), WORDS_PER_CALL):
+            part = new[start:start + WORDS_PER_CALL]
             self.known.update(zip(part, self._ids(part)))
         ids = [self.known[w] for w in distinct]
         flat = np.frombuffer(b"".join(ids), np.uint32)

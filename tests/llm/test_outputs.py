@@ -45,6 +45,8 @@ def test_token_records_round_trip(spark, make_docs, texts, workdir):
     with open(path, encoding="utf-8") as file:
         encode = token_records.word_encoder(file.read())
     library = Tokenizer.from_file(path)
+    # capitals, accents and special tokens in places made up for this test
+    texts = [*texts, "A<|endoftext|>b, <|EndOfText|> x.", "H\u0331a H\u0331. I'm. ISN'T", "A.'s a,'s a<\u0338 É. ÀB.", "<|startoftext|>", "a|b||c"]
     token_records.write_token_records(make_docs(texts).repartition(5), workdir + "/set", encode, 49_408, end_id=1)
     index = token_records.token_positions(spark, workdir + "/set").orderBy("start").collect()
     assert [r.key for r in index] == list(range(len(texts)))
