@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from favorank.plans import incremental, line_jobs, quality_jobs, report_jobs
+from favorank.plans import audit_jobs, incremental, line_jobs, quality_jobs, report_jobs
 from favorank.streaming import jobs as streaming_jobs
 
 from table_helpers import duck_rows, norm_rows, tables
@@ -49,6 +49,10 @@ CASES = {
     "key_value_line_split": (line_jobs.key_value_line_split, line_jobs.KEY_VALUE_LINE_SPLIT_SQL),
     "multi_path_union_scan": (line_jobs.multi_path_union_scan, line_jobs.MULTI_PATH_UNION_SCAN_SQL),
     "resent_rating_lines": (line_jobs.resent_rating_lines, line_jobs.RESENT_RATING_LINES_SQL),
+    "movie_scorecard": (audit_jobs.movie_scorecard, audit_jobs.MOVIE_SCORECARD_SQL),
+    "favourite_count_range": (audit_jobs.favourite_count_range, audit_jobs.FAVOURITE_COUNT_RANGE_SQL),
+    "catalogue_load_check": (audit_jobs.catalogue_load_check, audit_jobs.CATALOGUE_LOAD_CHECK_SQL),
+    "staged_rerun_in_place": (audit_jobs.staged_rerun_in_place, audit_jobs.STAGED_RERUN_IN_PLACE_SQL),
     "rating_key_skew": (quality_jobs.rating_key_skew, quality_jobs.RATING_KEY_SKEW_SQL),
     "invalid_rating_rows": (quality_jobs.invalid_rating_rows, quality_jobs.INVALID_RATING_ROWS_SQL),
     "out_of_scale_ratings": (quality_jobs.out_of_scale_ratings, quality_jobs.OUT_OF_SCALE_RATINGS_SQL),
@@ -81,7 +85,7 @@ CASES = {
 
 
 # These return lists in a fixed order.
-ORDERED_LISTS = {"conflicting_movie_ids", "shared_titles"}
+ORDERED_LISTS = {"catalogue_load_check", "conflicting_movie_ids", "shared_titles"}
 
 
 @pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
