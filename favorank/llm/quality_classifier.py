@@ -6,8 +6,9 @@ gives a text a single score, and ordered thresholds cut the score into grades
 at least k is ``sigmoid(score - threshold[k])``.  From these follow the expected
 grade and the tail probabilities by which documents are selected.
 
-Features are the distinct words of the whole text and coarse measures of its
-form: length, symbols, capitals and repetition.
+Features are the distinct words of the whole text, the distinct beginnings of
+its words (which inflected forms share), and coarse measures of its form:
+length, symbols, capitals and repetition.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from favorank.llm.storage import lists
-from favorank.llm.words import NOT_ALPHANUMERIC, Block, blocks, in_ranges, mix, word_hashes
+from favorank.llm.words import NOT_ALPHANUMERIC, Block, blocks, in_ranges, mix, word_hashes, word_spans
 
 N_FEATURES = 1 << 18
 #: About so many rated texts are sampled for training.
@@ -29,12 +30,26 @@ TRAINING_TEXTS = 20_000
 MIN_TEXTS = 5
 MIN_DEVIATION = 5.0
 _FORMS = 4
+#: Bytes in the beginning of a word.
+BEGINNING = 4
+
+
+def _beginnings(block: Block) -> np.ndarray:
+    """A hash of each word's first bytes, A-Z lower-cased."""
+    starts, ends, _ = word_spans(block, NOT_ALPHANUMERIC)
+    data = block.data + np.uint8(0x20) * in_ranges(block.data, ((0x41, 0x5A),))
+    first = np.ones(len(starts), np.uint64)
+    for i in range(BEGINNING):
+        byte = np.where(starts + i < ends, data[np.minimum(starts + i, len(data) - 1)], 0) if len(starts) else first
+        first = first << np.uint64(8) | byte.astype(np.uint64)
+    return mix(first)
 
 
 def _features(block: Block) -> list[np.ndarray]:
     """The feature numbers of each text, ascending."""
     words, firsts = word_hashes(block, NOT_ALPHANUMERIC, lower=True)
     buckets = (words & np.uint64(N_FEATURES - 1)).astype(np.int64)
+    beginnings = (_beginnings(block) & np.uint64(N_FEATURES - 1)).astype(np.int64)
     symbols = np.flatnonzero(in_ranges(block.data, ((0x23, 0x26), (0x2A, 0x2A), (0x3C, 0x3E), (0x7C, 0x7C))))
     capitals = np.flatnonzero(in_ranges(block.data, ((0x41, 0x5A),)))
     size = np.maximum(np.diff(block.offsets), 1)
@@ -45,6 +60,7 @@ def _features(block: Block) -> list[np.ndarray]:
         forms = [min(15, (b - a).bit_length()), 20 * n_symbols[i] // size[i], 10 * n_capitals[i] // size[i],
                  10 * len(own) // max(1, b - a)]
         form = mix(np.array([1 + kind + _FORMS * int(value) for kind, value in enumerate(forms)], np.uint64))
+        own = np.concatenate([own, beginnings[a:b]])
         found.append(np.union1d(own, (form & np.uint64(N_FEATURES - 1)).astype(np.int64)))
     return found
 
