@@ -3,7 +3,7 @@
 Four kinds of evidence are multiplied for each language:
 
 * the likelihood of the text under a model of byte trigrams, trained on a
-  bounded sample of labelled texts;
+  bounded sample of the texts labelled with each language;
 * what the declared markup language says about the language, learnt from how
   often texts with that declaration turned out to be in each language;
 * the host's prior, from its other documents;
@@ -29,7 +29,7 @@ from favorank.llm.storage import lists, saved
 from favorank.llm.words import Block, blocks, in_ranges
 
 UNDETERMINED = "und"
-#: About so many labelled texts are sampled for the text model.
+#: About so many texts of each language are sampled for the text model.
 TRAINING_TEXTS = 20_000
 #: Trigrams overlap and repeat, so each counts as this share of an independent one, up to a limit.
 TRIGRAM_WEIGHT = 0.3
@@ -58,14 +58,18 @@ def train_text_model(labelled: DataFrame, text_column: str = "text", language_co
                      training_texts: int = TRAINING_TEXTS) -> tuple[list[str], np.ndarray]:
     """The languages found, with ``und`` last, and each trigram bucket's log-likelihood in each.
 
-    The sample holds about ``training_texts`` texts, chosen by a hash of the text.
-    Rows without a text or language are left out.
+    The sample holds all texts of a language, or about ``training_texts`` chosen
+    by a hash of the text if there are more, so a rare language is in the model
+    however large the table is.  Copies of a text count once.  Rows without a text
+    or language are left out.
     """
     labelled = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("language")).where(
         "text IS NOT NULL AND language IS NOT NULL")
-    n = labelled.count()
-    share = min(1.0, training_texts / max(n, 1))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    place = F.xxhash64("text")
+    # by distinct texts, so that a language of many copies isn't missed either
+    shares = labelled.groupBy("language").agg((F.lit(float(training_texts)) / F.approx_count_distinct(place)).alias("share"))
+    sample = labelled.join(F.broadcast(shares), "language").where(
+        (F.col("share") >= 1) | (F.abs(place.cast("double")) < F.col("share") * float(1 << 63))).select("text", "language").distinct()
 
     # a few tasks, since each sends one row of fixed size for each language
     rows = sample.repartition(8).mapInArrow(_count_trigrams, "language string, counts binary").collect()

@@ -146,6 +146,14 @@ def test_language_evidence_is_fused(spark):
     assert rows[43] == "und" and len(rows) == 44
 
 
+def test_rare_languages_are_in_the_text_model(spark):
+    # Made-up texts: one language has thousands, one a single text and one many copies of a text.
+    rows = [(f"common text {i}", "aa") for i in range(5000)] + [("ein text", "bb")] + [("copied", "cc")] * 2000
+    labelled = spark.createDataFrame(rows, "text STRING, lang STRING")
+    languages, model = language_id.train_text_model(labelled, training_texts=20)
+    assert languages == ["aa", "bb", "cc", "und"] and len(model) == 4
+
+
 def test_grades_on_held_out_texts(spark, words):
     rng = random.Random(6)
     marks = [["awful"], ["plain"], ["fine"]]
