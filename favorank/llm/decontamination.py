@@ -18,6 +18,8 @@ Each document goes through these steps in the task that reads it:
 4. The item is aligned with the text around the window, and the exact edit
    distance decides.
 
+Items too short for a three-word sequence are looked up whole.
+
 The items travel to the tasks in blocks of at most ``ITEMS_PER_PASS``; more
 items make more passes over the documents.
 """
@@ -38,12 +40,11 @@ from favorank.llm.words import NOT_ALPHANUMERIC, blocks, mix, windows, word_hash
 MAX_EDIT_SHARE = 0.2
 #: Shorter items must be found word for word.
 MIN_EDITED_WORDS = 8
-#: Items of fewer words say nothing about a document.
-MIN_ITEM_WORDS = 3
 WALKS = 16
 PLACES = 3
 ITEMS_PER_PASS = 50_000
 
+#: Words in the sequences that windows are screened by; items of fewer words are looked up whole.
 _SEQUENCE = 3
 _FILTER_SIZE = 1 << 20
 #: Window sizes grow by this factor, so an item fits one of them closely.
@@ -75,11 +76,19 @@ class Items:
         self.filter[self.sequences & np.uint64(_FILTER_SIZE - 1)] = True
         sizes = np.array([len(w) for w in self.words])
         self.longest = int(sizes.max())
-        step = np.floor(np.log(sizes / MIN_ITEM_WORDS) / math.log(_SIZE_STEP)).astype(int)
+        #: Per size below that of a sequence: the sorted hashes of whole items, and their items.
+        self.short = []
+        for size in range(1, _SEQUENCE):
+            own = np.flatnonzero(sizes == size)
+            if len(own):
+                keys = np.concatenate([windows(self.words[i], size) for i in own])
+                order = np.argsort(keys)
+                self.short.append((size, keys[order], own[order]))
+        step = np.floor(np.log(sizes / _SEQUENCE) / math.log(_SIZE_STEP)).astype(int)
         #: Per window size: its words, the fewest sequences of an item in it, its LSH keys and their items.
         self.sizes = []
-        for s in np.unique(step).tolist():
-            own = np.flatnonzero(step == s)
+        for s in np.unique(step[sizes >= _SEQUENCE]).tolist():
+            own = np.flatnonzero((step == s) & (sizes >= _SEQUENCE))
             size = int(sizes[own].max())
             pool = np.concatenate([self.words[i] for i in own])
             ends = np.cumsum(sizes[own])
@@ -120,9 +129,9 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, id_column: str = "
     """One row for each document and item that it contains: both ids, ``n_words`` of the item and ``distance``.
 
     Words are runs of letters and digits (and of any characters beyond ASCII),
-    A-Z lower-cased.  ``distance`` is the smallest in the document.  Null and
-    empty texts contain nothing, and items of fewer than ``MIN_ITEM_WORDS`` words
-    are contained in nothing.  Items that repeat, and rows that repeat a document
+    A-Z lower-cased; in scripts without spaces each character is a word.
+    ``distance`` is the smallest in the document.  Null and empty texts contain
+    nothing, and items without words are contained in nothing.  Items that repeat, and rows that repeat a document
     id, each give their own rows.  Other columns are not read.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -141,9 +150,9 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, id_column: str = "
 def _items(rows: list) -> Items | None:
     numbers, words = [], []
     for block in blocks(pa.array([row.text for row in rows], pa.string())):
-        hashes, firsts = word_hashes(block, NOT_ALPHANUMERIC, lower=True)
+        hashes, firsts = word_hashes(block, NOT_ALPHANUMERIC, lower=True, split_unspaced=True)
         for i, (a, b) in enumerate(zip(firsts[:-1].tolist(), firsts[1:].tolist())):
-            if b - a >= MIN_ITEM_WORDS:
+            if b > a:
                 numbers.append(rows[block.first_row + i].item)
                 words.append(hashes[a:b])
     return Items(numbers, words) if words else None
@@ -166,23 +175,42 @@ def _search(items: Items | None, schema: str):
 
 def find_items(texts: pa.Array, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text numbers, item numbers and edit distances of all contained items."""
-    pool, rows = [], []
-    least = min(least for _, least, _, _ in items.sizes)
+    pool, rows, short = [], [], [np.zeros((0, 2), int)]
+    least = min((least for _, least, _, _ in items.sizes), default=1)
     for block in blocks(texts):
-        words, firsts = word_hashes(block, NOT_ALPHANUMERIC, lower=True)
+        words, firsts = word_hashes(block, NOT_ALPHANUMERIC, lower=True, split_unspaced=True)
+        short.append(_short_items(words, firsts, items) + (block.first_row, 0))
         hits = items.in_any(windows(words, _SEQUENCE))
         near = hits[:max(0, len(hits) - least + 1)]
         near = near[hits[least - 1:] - near < items.longest]
         for text in np.unique(np.searchsorted(firsts, near, "right") - 1).tolist():
             pool.append(words[firsts[text]:firsts[text + 1]])
             rows.append(block.first_row + text)
+    short_rows, short_found = np.concatenate(short).T
     if not pool:
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, int)
+        return short_rows, short_found, np.zeros(len(short_rows), int)
     words = np.concatenate(pool)
     lengths = np.array([len(w) for w in pool])
     ends = np.cumsum(lengths)
     text, item, distance = _candidates_aligned(words, ends - lengths, ends, items)
-    return np.array(rows)[text], item, distance
+    return (np.concatenate([np.array(rows)[text], short_rows]), np.concatenate([item, short_found]),
+            np.concatenate([distance, np.zeros(len(short_rows), int)]))
+
+
+def _short_items(words: np.ndarray, firsts: np.ndarray, items: Items) -> np.ndarray:
+    """Pairs of a text and an item of fewer words than a sequence that it contains."""
+    pairs = [np.zeros((0, 2), int)]
+    for size, keys, owners in items.short:
+        found = windows(words, size)
+        low = np.searchsorted(keys, found, "left")
+        at = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == found)
+        text = np.searchsorted(firsts, at, "right") - 1
+        inside = at + size <= firsts[text + 1]
+        text_key = np.unique(np.stack([text[inside], low[at[inside]]], 1), axis=0)
+        for text, first in text_key.tolist():
+            same = owners[first:np.searchsorted(keys, keys[first], "right")]
+            pairs.append(np.stack([np.full(len(same), text), same], 1))
+    return np.concatenate(pairs)
 
 
 def _candidates_aligned(words: np.ndarray, begins: np.ndarray, ends: np.ndarray, items: Items) -> tuple[np.ndarray, ...]:

@@ -25,6 +25,10 @@ WHITE_SPACE = ((0x09, 0x0D), (0x20, 0x20))
 #: Every ASCII byte that is neither a letter nor a digit.
 NOT_ALPHANUMERIC = ((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 
+#: First two UTF-8 bytes of characters in scripts written without spaces between words: Thai and Lao,
+#: Burmese, Khmer, Chinese and Japanese with their punctuation and full-width forms.
+_UNSPACED = ((0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE380, 0xE9BF), (0xEFA4, 0xEFAB), (0xEFBC, 0xEFBE), (0xF0A0, 0xF0BF))
+
 _WINDOW_WEIGHTS = np.random.default_rng(20_240_517).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Keeps the first n of eight bytes read in little-endian order.
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -79,14 +83,30 @@ def in_ranges(data: np.ndarray, ranges: tuple[tuple[int, int], ...]) -> np.ndarr
     return found
 
 
-def word_spans(block: Block, separators: tuple[tuple[int, int], ...] = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte starts and ends of all words, and each text's first word number (one entry more than texts)."""
+def _around_unspaced(data: np.ndarray) -> np.ndarray:
+    """Where the characters of scripts without spaces begin and end."""
+    lead = np.flatnonzero(data[:-1] >= 0xE0)
+    pair = data[lead].astype(np.uint16) << np.uint16(8) | data[lead + 1]
+    found = np.zeros(len(lead), bool)
+    for low, high in _UNSPACED:
+        found |= (pair >= low) & (pair <= high)
+    lead = lead[found]
+    return np.concatenate([lead, lead + np.where(data[lead] >= 0xF0, 4, 3)])
+
+
+def word_spans(block: Block, separators: tuple[tuple[int, int], ...] = WHITE_SPACE,
+               split_unspaced: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte starts and ends of all words, and each text's first word number (one entry more than texts).
+
+    With ``split_unspaced`` each character of a script without spaces is a word.
+    """
     n = len(block.data)
     inside = ~in_ranges(block.data, separators)
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
-    cuts = block.offsets[(block.offsets > 0) & (block.offsets < n)]
+    cuts = np.concatenate([block.offsets, _around_unspaced(block.data)]) if split_unspaced else block.offsets
+    cuts = cuts[(cuts > 0) & (cuts < n)]
     starts[cuts] = inside[cuts]
     ends[cuts - 1] = inside[cuts - 1]
     starts = np.flatnonzero(starts)
@@ -94,9 +114,9 @@ def word_spans(block: Block, separators: tuple[tuple[int, int], ...] = WHITE_SPA
 
 
 def word_hashes(block: Block, separators: tuple[tuple[int, int], ...] = WHITE_SPACE,
-                lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+                lower: bool = False, split_unspaced: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for each word, and each text's first word number (one entry more than texts)."""
-    starts, ends, firsts = word_spans(block, separators)
+    starts, ends, firsts = word_spans(block, separators, split_unspaced)
     lengths = ends - starts
     padded = np.zeros(len(block.data) + 8, np.uint8)
     padded[:-8] = block.data

@@ -123,7 +123,7 @@ def test_leaks_with_odd_rows(spark, make_docs, words):
     items = spark.createDataFrame([(1, item), (2, None), (3, ""), (4, "two words")], "item_id BIGINT, text STRING")
     docs = make_docs([*ODD_TEXTS, f"Before, {item.upper()}! after two words", item])
     found = decontamination.contaminated_documents(docs, items).collect()
-    assert sorted(tuple(r) for r in found) == [(len(ODD_TEXTS), 1, 12, 0), (len(ODD_TEXTS) + 1, 1, 12, 0)]
+    assert sorted(tuple(r) for r in found) == [(len(ODD_TEXTS), 1, 12, 0), (len(ODD_TEXTS), 4, 2, 0), (len(ODD_TEXTS) + 1, 1, 12, 0)]
     assert decontamination.contaminated_documents(docs, items.limit(0)).count() == 0
 
 
@@ -146,6 +146,17 @@ def test_language_evidence_is_fused(spark):
     assert rows[43] == "und" and len(rows) == 44
 
 
+def test_short_items_and_scripts_without_spaces():
+    # Made-up questions; the second text has one character of the first item changed.
+    items = ["水在多少度时会沸腾呢", "น้ำเดือดที่กี่องศา", "东京", "Paris", "two words", "two words", "..."]
+    search = decontamination._items([type("Item", (), {"item": i, "text": t}) for i, t in enumerate(items)])
+    texts = ["问题：水在多少度时会沸腾呢？答案", "问题水在多少度时就沸腾呢答案", "ถามน้ำเดือดที่กี่องศาครับ", "我住在东京。", "in PARIS, two", "words two words", None, "Parisian 东 京都"]
+    found = set(zip(*(x.tolist() for x in decontamination.find_items(pa.array(texts), search))))
+    assert found == {(0, 0, 0), (1, 0, 1), (2, 1, 0), (3, 2, 0), (4, 3, 0), (5, 4, 0), (5, 5, 0), (7, 2, 0)}
+    only_short = decontamination._items([type("Item", (), {"item": 1, "text": "Paris"})])
+    assert [x.tolist() for x in decontamination.find_items(pa.array(["no", "a Paris b"]), only_short)] == [[1], [0], [0]]
+
+
 def test_rare_languages_are_in_the_text_model(spark):
     # Made-up texts: one language has thousands, one a single text and one many copies of a text.
     rows = [(f"common text {i}", "aa") for i in range(5000)] + [("ein text", "bb")] + [("copied", "cc")] * 2000
