@@ -16,6 +16,7 @@ Equal words of a batch are merged once.
 from __future__ import annotations
 
 import base64
+import hashlib
 
 import numpy as np
 import pyarrow as pa
@@ -259,6 +260,7 @@ _ENCODERS: dict[int, BytePairEncoder] = {}
 
 def _encode(texts: pa.Array, name: int, ranks: dict[bytes, int], pattern: str) -> pa.Array:
     if name not in _ENCODERS:
+        _ENCODERS.clear()  # one vocabulary at a time
         _ENCODERS[name] = BytePairEncoder(ranks, pattern)
     texts = texts.fill_null("")
     found = [_ENCODERS[name].encode(texts[a:b]) for a, b in _batches(texts)]
@@ -278,18 +280,48 @@ def decoder_column(ranks: dict[bytes, int]):
 
     A null array gives null; an id outside the vocabulary is an error.
     """
+    name = hash(frozenset(ranks.items()))
 
     def decode(ids: pa.Array) -> pa.Array:
-        return _decode(ids, ranks)
+        tokens = _token_table(name, ranks)
+        return pa.array([None if row is None else b"".join(map(tokens.__getitem__, row)) for row in _rows(ids)], pa.binary())
 
     return F.arrow_udf(decode, T.BinaryType()).asNondeterministic()
 
 
-def _decode(ids: pa.Array, ranks: dict[bytes, int]) -> pa.Array:
-    tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        tokens[rank] = token
-    return pa.array([None if row is None else b"".join(map(tokens.__getitem__, row)) for row in _rows(ids)], pa.binary())
+def round_trip_column(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    """A column function from texts to ``ids``, ``ids_sha256`` and ``decoded_sha256``.
+
+    The digests are of the decimal ids joined by spaces, and of the bytes that
+    the ids decode to.  All of it is one Python step over small batches, so a
+    task needs one worker and never holds the decoded text of many rows.
+    """
+    name, names = hash((frozenset(ranks.items()), pattern)), ["ids", "ids_sha256", "decoded_sha256"]
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = _encode(texts, name, ranks, pattern)
+        tokens = _token_table(name, ranks)
+        of_ids, of_bytes = [], []
+        for row in _rows(ids):
+            of_ids.append(hashlib.sha256(" ".join(map(str, row)).encode()).hexdigest())
+            of_bytes.append(hashlib.sha256(b"".join(map(tokens.__getitem__, row))).hexdigest())
+        return pa.StructArray.from_arrays([ids, pa.array(of_ids, pa.string()), pa.array(of_bytes, pa.string())], names)
+
+    return F.arrow_udf(round_trip, "ids array<int>, ids_sha256 string, decoded_sha256 string").asNondeterministic()
+
+
+#: The bytes of each id, kept by Python processes for later tasks.
+_TOKENS: dict[int, list[bytes | None]] = {}
+
+
+def _token_table(name: int, ranks: dict[bytes, int]) -> list[bytes | None]:
+    if name not in _TOKENS:
+        tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        _TOKENS.clear()  # one vocabulary at a time
+        _TOKENS[name] = tokens
+    return _TOKENS[name]
 
 
 def _rows(ids: pa.Array):

@@ -62,15 +62,9 @@ def document_token_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of its ids and of the text decoded from them."""
-    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    return token_digests(byte_bpe.encoded(table(spark, tables_dir, "documents"), ranks), ranks)
-
-
-def token_digests(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    decoded = byte_bpe.decoder_column(ranks)("ids")
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2(decoded, 256).alias("decoded_sha256"))
+    coded = byte_bpe.round_trip_column(byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
+    return table(spark, tables_dir, "documents").select("doc_id", coded("text").alias("coded")).select(
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"), "coded.ids_sha256", "coded.decoded_sha256")
 
 
 #: Written as the capture time of pages, whose table has none.

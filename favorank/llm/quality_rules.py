@@ -3,9 +3,9 @@
 Every document is measured by a few counts over its whole text and fails the
 base rules when it has too few words or repeats itself too much.  Failures are
 then counted per host.  A host's failure rate is shrunk towards the rate of all
-hosts by a beta prior fitted to the hosts themselves, so a host with a handful
-of documents is not condemned for one of them; documents of hosts whose shrunk
-rate is too high are rejected too.
+hosts by a beta prior fitted to the hosts themselves.  Documents of a host are
+rejected too when its rate is above the limit beyond doubt, so a host is never
+condemned for a handful of failures, nor for what other hosts do.
 
 Counting per host is a partial aggregation, so a host with a large share of all
 documents costs no more than others, and only one row per host is joined back.
@@ -25,8 +25,10 @@ from favorank.llm.words import WHITE_SPACE, Block, blocks, in_ranges, windows, w
 MIN_WORDS = 50
 #: Rejected when more than this share (in percent) of the words lies in repeated three-word windows.
 MAX_REPEATED_PERCENT = 50
-#: A host's shrunk failure rate above which all of its documents are rejected.
+#: A host whose failure rate is certainly above this has all of its documents rejected.
 MAX_HOST_FAILURE_RATE = 0.5
+#: Standard deviations by which a shrunk rate must exceed the limit to count as certain.
+HOST_DOUBT = 2.0
 SYMBOLS = b"#*$%&|<>"
 LINE_FEED = ((0x0A, 0x0A),)
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -109,10 +111,14 @@ def host_verdicts(documents: DataFrame, max_failure_rate: float = MAX_HOST_FAILU
     """Judge hosts by their documents (columns ``host`` and boolean ``base_failed``).
 
     One row per host that is not null: ``n_documents``, ``n_failed``, the
-    ``failure_rate`` shrunk by a beta prior, and ``host_rejected``.  The prior
-    has the mean failure rate of all documents and the strength that explains
-    how far the hosts' rates spread beyond chance; when they spread no further
-    than chance, or there is one host only, every host gets nearly the mean.
+    ``failure_rate`` shrunk by a beta prior, ``least_failure_rate`` (that rate
+    less ``HOST_DOUBT`` standard deviations) and ``host_rejected``, which is true
+    where the least rate is above the limit.  The prior has the mean failure rate
+    of all documents and the strength that explains how far the hosts' rates
+    spread beyond chance; when they spread no further than chance, or there is
+    one host only, it is as strong as it may be.  Its mean is never above the
+    limit: where most documents fail, the prior speaks for no host but against
+    none either, so only a host's own documents can have it rejected.
     """
     hosts = saved(documents.where("host IS NOT NULL").groupBy("host").agg(
         F.count("*").alias("n_documents"), F.sum(F.col("base_failed").cast("long")).alias("n_failed")), "host-counts")
@@ -121,8 +127,13 @@ def host_verdicts(documents: DataFrame, max_failure_rate: float = MAX_HOST_FAILU
         F.sum(F.col("n_documents") * F.col("n_documents").cast("double")).alias("n_squared"),
         F.sum(F.col("n_failed") * F.col("n_failed") / F.col("n_documents")).alias("failed_squared")).first()
     strength, mean = _beta_prior(totals)
-    rate = (F.col("n_failed") + F.lit(strength * mean)) / (F.col("n_documents") + F.lit(strength))
-    return hosts.withColumn("failure_rate", rate).withColumn("host_rejected", F.col("failure_rate") > max_failure_rate)
+    rate = (F.col("n_failed") + F.lit(strength * min(mean, max_failure_rate))) / (F.col("n_documents") + F.lit(strength))
+    deviation = F.sqrt(F.col("failure_rate") * (1 - F.col("failure_rate")) / (F.col("n_documents") + F.lit(strength + 1)))
+    return (
+        hosts.withColumn("failure_rate", rate)
+        .withColumn("least_failure_rate", F.col("failure_rate") - HOST_DOUBT * deviation)
+        .withColumn("host_rejected", F.col("least_failure_rate") > max_failure_rate)
+    )
 
 
 #: The prior counts as at least and at most so many documents.

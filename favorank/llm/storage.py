@@ -15,7 +15,7 @@ _BITS_PER_ROW = 32_768
 
 
 #: Text that travels to a Python worker at a time; a longer text travels alone.
-ARROW_BATCH_BYTES = 8 << 20
+ARROW_BATCH_BYTES = 2 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:
