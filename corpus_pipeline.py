@@ -47,11 +47,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, with digests of them and of the text decoded from them."""
     bound_batches(spark)
-    ranks = byte_bpe.read_ranks(jobs.tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoded = byte_bpe.encoded(docs, ranks)
-    decoded = byte_bpe.decoder_column(ranks)("ids")
-    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids",
-                          F.sha2(decoded, 256).alias("decoded_sha256"))
+    coded = byte_bpe.round_trip_column(byte_bpe.read_ranks(jobs.tokenizer_file("byte_bpe_50k.tiktoken")))
+    return docs.select("doc_id", "lang", "source", coded("text").alias("coded")).select(
+        "doc_id", "lang", "source", F.size("coded.ids").cast("long").alias("n_tokens"), "coded.ids", "coded.decoded_sha256")
 
 
 STAGES: list[tuple[str, Stage]] = [
