@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from favorank.llm import (
+    alignment,
     byte_bpe,
     decontamination,
+    fingerprints,
     language_id,
     near_duplicates,
     quality_classifier,
     quality_rules,
     sharding,
+    spelling,
     token_records,
     warc,
 )
+from favorank.llm.neighbours import DescendingOrder
 from favorank.llm.storage import bound_batches, saved
 from favorank.session import scratch_path
 
@@ -117,3 +121,44 @@ def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     top = F.element_at("at_least", -1)
     return graded.select("doc_id", "expected_grade", F.element_at("at_least", 1).alias("p_good"), top.alias("p_top"),
                          (top >= LEAST_TOP_PROBABILITY).alias("selected"))
+
+
+def edited_document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fingerprint beside that of an edited text, and how alike they are.
+
+    In the edited text the last third of the characters makes way for as many
+    from the beginning of the next document, in descending order of ids.
+    """
+    documents = table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    order = DescendingOrder(documents, "doc_id", "text")
+    n_edited = F.floor(F.length("text") / 3).cast("int")
+    edited = F.concat(F.col("text").substr(F.lit(1), F.length("text") - n_edited), F.col("next_text").substr(F.lit(1), n_edited))
+    rows = (
+        order.rows.withColumn("next_text", order.next("text"))
+        .withColumn("edited", edited)
+        .select("doc_id", "_key", "run", "guest", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                fingerprints.fingerprint("text").alias("own"), fingerprints.fingerprint("edited").alias("edited"))
+        .withColumn("next", order.next("own"))
+    )
+    own, edited, following = F.col("own"), F.col("edited"), F.col("next")
+    return order.without_guests(rows).select(
+        "doc_id", "n_chars", "edited_sha256", fingerprints.as_text(own).alias("fingerprint"),
+        fingerprints.as_text(edited).alias("edited_fingerprint"), fingerprints.likeness(own, edited).alias("near_edited"),
+        fingerprints.likeness(own, following).alias("near_next"))
+
+
+#: About one in so many words gets a typing error, to see that it is grouped with its word.
+TYPO_RATE = 199
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words of all documents, some with made-up typing errors, and the spelling that each is a variant of."""
+    return spelling.spelling_groups(spelling.word_counts(table(spark, tables_dir, "documents"), typo_rate=TYPO_RATE))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its word pieces, and how usual these links are."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        byte_level = file.read()
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        return alignment.aligned_documents(table(spark, tables_dir, "documents"), byte_level, file.read())
