@@ -39,20 +39,29 @@ def best_rows(ratings: DataFrame, eligible: str = "positive", seed: str | None =
     With ``by`` columns (such as a year), each user gets one favourite per
     value of those columns.
     """
-    rows = ratings
-    if eligible == "any":
-        rows = rows.where(is_valid(rating_col))
+    return _unpacked(keyed_rows(ratings, eligible, seed, user_col, item_col, rating_col, by), by)
+
+
+def keyed_rows(ratings: DataFrame, eligible: str = "positive", seed: str | None = None,
+               user_col: str = "user_id", item_col: str = "movie_id",
+               rating_col: str = "rating", by: tuple[str, ...] = ()) -> DataFrame:
+    """The rows that :func:`best_rows` unpacks: the ``by`` columns, user_id and the key of the best row.
+
+    Results over parts of the ratings can be put together and go to
+    :func:`best_of`, in any order and also more than once.
+    """
+    rows = ratings.where(is_valid(rating_col)) if eligible == "any" else ratings
     key = favourite_key(user_col, item_col, rating_col, eligible, seed)
-    return (
-        rows.groupBy(*by, user_col)
-        .agg(F.min(key).alias("_best"))
-        .select(
-            *by,
-            F.col(user_col).alias("user_id"),
-            F.col("_best.movie_id").alias("movie_id"),
-            F.col("_best.rating").alias("rating"),
-        )
-    )
+    return rows.groupBy(*by, F.col(user_col).alias("user_id")).agg(F.min(key).alias("_best"))
+
+
+def best_of(keyed: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per user with movie_id and rating, from rows of :func:`keyed_rows`."""
+    return _unpacked(keyed.groupBy(*by, "user_id").agg(F.min("_best").alias("_best")), by)
+
+
+def _unpacked(keyed: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    return keyed.select(*by, "user_id", F.col("_best.movie_id").alias("movie_id"), F.col("_best.rating").alias("rating"))
 
 
 def favourites(catalogue: DataFrame, ratings: DataFrame, eligible: str = "positive",

@@ -1,18 +1,15 @@
 """Structured Streaming versions of the favourite jobs.
 
-Every query keeps its state in Spark's checkpointed state store and writes
-its outputs per micro-batch under paths named by the batch id, so a stop and
-restart neither loses nor double counts rows.  ``start_*`` functions return
-the running :class:`StreamingQuery`; ``trigger`` defaults to draining what is
+Every query writes its outputs per micro-batch under paths named by the batch id,
+so a stop and restart neither loses nor double counts rows.  ``start_*`` functions
+return the running :class:`StreamingQuery`; ``trigger`` defaults to draining what is
 available and stopping (``availableNow``).
 
-State store sizes: the favourite streams keep one row per user (per user and
-day for the daily counts, dropped once the day closes), with a bucketed
-per-user table beside it of which a batch rewrites only the buckets it
-touches.  The redelivery dedup keeps one row per distinct rating row, which
-is what "however far apart the copies arrive" requires.  For large state use
-the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``).
+State store sizes: the favourite streams keep one row per user.  The redelivery dedup
+keeps one row per distinct rating row, which is what "however far apart the copies
+arrive" requires.  For large state use the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``).  The daily counts need no state:
+the best row of a day is the best of each batch's best rows, in any order.
 """
 
 from __future__ import annotations
@@ -25,19 +22,16 @@ from favorank.functions.ordering import favourite_key
 from favorank.functions.ratings import is_valid
 from favorank.functions.time import utc_date, utc_instant
 from favorank.operators.catalogue import attach_titles, catalogue_titles
-from favorank.operators.favourites import bucket_titles, title_counts_from_best
+from favorank.operators.favourites import best_of, bucket_titles, keyed_rows, title_counts_from_best
 from favorank.operators.lines import annotate_lines, malformed_lines, parsed_movie_lines, parsed_rating_lines
 from favorank.operators.quality import RATING_COLUMNS, invalid_rows, valid_rows
 from favorank.session import scratch_path
 from favorank.sources.sinks import read_report, write_report
 from favorank.sources.tables import read_movies, table_path
 from favorank.sources.text_lines import read_text_files
-from favorank.streaming.snapshots import BucketedTable, read_all, read_latest, write_version
+from favorank.streaming.batches import newest, read_all, write_batch
 from favorank.streaming.sources import read_file_arrivals, read_rating_stream
 
-# How late a row may arrive, in event time, before its day is closed.
-DAY_LATENESS = "31 days"
-
 _AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -57,55 +51,22 @@ def _unpack_best(best: DataFrame, *keep: str) -> DataFrame:
 
 # The favourite report, kept current.
 
-# Hash buckets of the per-user tables.  Size them so that one bucket is a
-# few hundred MB (about a million users per bucket); a batch rewrites only
-# the buckets its users fall in.
-STATE_BUCKETS = 64
-# Every this many batches the bucketed tables are written in full, so readers
-# never list more than this many versions.
-FULL_EVERY = 50
-
-
-def _full(batch_id: int) -> bool:
-    return batch_id > 0 and batch_id % FULL_EVERY == 0
-
-
 def start_favourite_report_stream(ratings: DataFrame, catalogue: DataFrame, report_dir: str,
                                   checkpoint: str, eligible: str = "positive",
-                                  trigger: dict | None = None, state_dir: str | None = None,
-                                  buckets: int = STATE_BUCKETS) -> StreamingQuery:
+                                  trigger: dict | None = None, state_dir: str | None = None) -> StreamingQuery:
     """Keep each user's best row as state and republish the whole report per batch.
 
-    Spark's state store keeps each user's best row; each batch receives only
-    the users whose rows arrived (update output mode).  Their previous
-    favourites are looked up in a bucketed per-user table (only the buckets
-    of those users are read and rewritten), each changed user moves one count
-    from the old title to the new one, and the per-title counts (one row per
-    favoured title) are saved as a new version.  The report is rebuilt from
-    those counts.  Work per batch follows the batch, not the number of users.
+    Spark's state store keeps each user's best row; each batch receives only the
+    users whose rows arrived (update output mode) and writes them to a folder of
+    its own.  The report counts the newest row of every user.
     """
     best = _best_per_user(ratings, eligible)
-    state = (state_dir or f"{report_dir.rstrip('/')}_state").rstrip("/")
+    state = state_dir or f"{report_dir.rstrip('/')}_state"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = _unpack_best(batch).persist()
-        replaced = BucketedTable(spark, f"{state}/favourites", "user_id", buckets).upsert(
-            changed, batch_id, full=_full(batch_id))
-        deltas = changed.select("movie_id", F.lit(1).alias("_d"))
-        if replaced is not None:
-            deltas = deltas.unionByName(replaced.select("movie_id", F.lit(-1).alias("_d")))
-        per_movie = deltas.groupBy("movie_id").agg(F.sum("_d").alias("_n"))
-        per_title = attach_titles(per_movie, catalogue).groupBy("title").agg(F.sum("_n").alias("_delta"))
-        previous = read_latest(spark, f"{state}/counts", "version", before=batch_id)
-        if previous is None:
-            counts = per_title.select("title", F.col("_delta").alias("n_users"))
-        else:
-            counts = previous.join(per_title, "title", "full").select(
-                "title", (F.coalesce("n_users", F.lit(0)) + F.coalesce("_delta", F.lit(0))).alias("n_users"))
-        path = write_version(counts.where(F.col("n_users") != 0), f"{state}/counts", "version", batch_id)
-        write_report(bucket_titles(spark.read.parquet(path)), report_dir)
-        changed.unpersist()
+        write_batch(_unpack_best(batch), state, batch_id)
+        current = newest(read_all(batch.sparkSession, state), "user_id")
+        write_report(bucket_titles(title_counts_from_best(current, catalogue)), report_dir)
 
     return _start(best.writeStream.outputMode("update").foreachBatch(publish), checkpoint, trigger)
 
@@ -113,31 +74,24 @@ def start_favourite_report_stream(ratings: DataFrame, catalogue: DataFrame, repo
 # The per-user favourite table, upserted.
 
 def start_favourite_upsert_stream(ratings: DataFrame, catalogue: DataFrame, table_root: str,
-                                  checkpoint: str, trigger: dict | None = None,
-                                  buckets: int = STATE_BUCKETS) -> StreamingQuery:
+                                  checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Upsert changed users' favourites into a table keyed by user_id.
 
-    Each batch receives only the users whose rows arrived (update output
-    mode) and upserts them into a bucketed table: only the hash buckets
-    holding those users are read and rewritten, as a new committed version.
-    Readers take, per bucket, the newest committed version, so they always
-    see one row per user.
+    Each batch receives only the users whose rows arrived (update output mode) and
+    writes their new rows.  :func:`read_favourite_table` takes the newest row of each
+    user, so readers see one row per user at any moment.
     """
     best = _best_per_user(ratings, "positive")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        updates = attach_titles(_unpack_best(batch), catalogue).select(
-            "user_id", "movie_id", "rating", "title").persist()
-        BucketedTable(batch.sparkSession, table_root, "user_id", buckets).upsert(
-            updates, batch_id, full=_full(batch_id))
-        updates.unpersist()
+        write_batch(attach_titles(_unpack_best(batch), catalogue).select("user_id", "movie_id", "rating", "title"), table_root, batch_id)
 
     return _start(best.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
 
 
-def read_favourite_table(spark: SparkSession, table_root: str, buckets: int = STATE_BUCKETS) -> DataFrame | None:
+def read_favourite_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The current per-user favourite table."""
-    return BucketedTable(spark, table_root, "user_id", buckets).read()
+    return newest(read_all(spark, table_root), "user_id")
 
 
 # Validation and deduplication of arriving rows.
@@ -148,17 +102,16 @@ def start_rating_validation_stream(ratings: DataFrame, output_root: str, checkpo
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        write_version(valid_rows(batch), f"{output_root}/valid", "batch", batch_id)
-        write_version(invalid_rows(batch), f"{output_root}/quarantine", "batch", batch_id)
+        write_batch(valid_rows(batch), f"{output_root}/valid", batch_id)
+        write_batch(invalid_rows(batch), f"{output_root}/quarantine", batch_id)
         batch.unpersist()
 
     return _start(ratings.writeStream.foreachBatch(route), checkpoint, trigger)
 
 
-def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
-    """All committed batch outputs under ``root`` as one table (batch column dropped)."""
-    out = read_all(spark, root, "batch")
-    return None if out is None else out.drop("batch")
+def read_batches(spark: SparkSession, root: str) -> DataFrame:
+    """All batch outputs under ``root`` as one table."""
+    return read_all(spark, root).drop("batch")
 
 
 def start_redelivery_dedup_stream(ratings: DataFrame, output_dir: str, checkpoint: str,
@@ -180,52 +133,28 @@ def start_redelivery_dedup_stream(ratings: DataFrame, output_dir: str, checkpoin
 
 # Daily favourite title counts, with late rows.
 
-def _month_bucket(df: DataFrame):
-    return (F.year("day") * 12 + F.month("day")).cast("int")
-
-
-def start_daily_title_counts_stream(ratings: DataFrame, catalogue: DataFrame, output_root: str,
-                                    checkpoint: str, lateness: str = DAY_LATENESS,
+def start_daily_title_counts_stream(ratings: DataFrame, output_root: str, checkpoint: str,
                                     trigger: dict | None = None) -> StreamingQuery:
-    """Per UTC day, users per title of that day's positive favourite.
-
-    State: one best row per (day, user) in Spark's state store, kept until the
-    event-time watermark passes the day's end plus ``lateness``.  Each batch
-    receives the changed (day, user) favourites and upserts them into a table
-    bucketed by calendar month; the days it touched are recounted from their
-    month buckets and replace those days' rows in the counts table (also
-    bucketed by month).  A batch reads and rewrites only the months it
-    touched, whatever the length of the stream.
+    """Keep each user's best positive row of every UTC day.
+
+    A batch writes the best rows among its own, one per (day, user).  The best of
+    those is the best of all rows, whatever the order in which days and files
+    arrive, so a day is never closed: a backlog may be read in any order and in
+    batches of any size, and rows may be late by any time.
     """
-    dated = (ratings.where(F.col("rated_at").isNotNull())
-             .withColumn("_t", utc_instant(ratings, "rated_at"))
-             .withWatermark("_t", lateness))
-    best = dated.groupBy(F.window("_t", "1 day").alias("_w"), "user_id").agg(
-        F.min(favourite_key(eligible="positive")).alias("_best"))
-    root = output_root.rstrip("/")
-
-    def recount(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        favs = BucketedTable(spark, f"{root}/favourites", ["day", "user_id"], bucket_of=_month_bucket)
-        counts_table = BucketedTable(spark, f"{root}/counts", ["day", "title"], bucket_of=_month_bucket)
-        changed = _unpack_best(batch.withColumn("day", utc_date(F.col("_w.start"))), "day").persist()
-        favs.upsert(changed, batch_id, full=_full(batch_id))
-        touched_days = changed.select("day").distinct()
-        months = {r.m for r in touched_days.select(_month_bucket(touched_days).alias("m")).collect()}
-        if months:
-            current = favs.read(only=months).join(touched_days, "day", "left_semi")
-            counts = title_counts_from_best(current, catalogue, by=("day",))
-            counts_table.upsert(counts.select("day", "title", "n_users"), batch_id, replace_on="day",
-                                full=_full(batch_id))
-        changed.unpersist()
-
-    return _start(best.writeStream.outputMode("update").foreachBatch(recount), checkpoint, trigger)
-
-
-def read_daily_title_counts(spark: SparkSession, output_root: str) -> DataFrame | None:
-    """Current per-day title counts."""
-    return BucketedTable(spark, f"{output_root.rstrip('/')}/counts", ["day", "title"],
-                         bucket_of=_month_bucket).read()
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.where(F.col("rated_at").isNotNull())
+        days = dated.withColumn("day", utc_date(utc_instant(batch, "rated_at")))
+        write_batch(keyed_rows(days, "positive", by=("day",)), output_root, batch_id)
+
+    return _start(ratings.writeStream.foreachBatch(keep), checkpoint, trigger)
+
+
+def read_daily_title_counts(spark: SparkSession, output_root: str, catalogue: DataFrame) -> DataFrame:
+    """Per UTC day, users per title of that day's favourite, over all batches so far: day, title, n_users."""
+    best = best_of(read_all(spark, output_root), by=("day",))
+    return title_counts_from_best(best, catalogue, by=("day",)).select("day", "title", "n_users")
 
 
 # Export files, ingested as they land.
@@ -247,9 +176,9 @@ def start_file_ingest_stream(spark: SparkSession, input_dir: str, output_root: s
         if not files:
             return
         annotated = annotate_lines(read_text_files(batch.sparkSession, input_dir, files))
-        write_version(parsed_rating_lines(annotated), f"{output_root}/ratings", "batch", batch_id)
-        write_version(parsed_movie_lines(annotated), f"{output_root}/movies", "batch", batch_id)
-        write_version(malformed_lines(annotated), f"{output_root}/quarantine", "batch", batch_id)
+        write_batch(parsed_rating_lines(annotated), f"{output_root}/ratings", batch_id)
+        write_batch(parsed_movie_lines(annotated), f"{output_root}/movies", batch_id)
+        write_batch(malformed_lines(annotated), f"{output_root}/quarantine", batch_id)
 
     return _start(arrivals.writeStream.foreachBatch(ingest), checkpoint, trigger)
 
@@ -309,9 +238,8 @@ def streaming_redelivery_dedup(spark: SparkSession, tables_dir: str) -> DataFram
 def streaming_daily_title_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-day favourite title counts after the whole stream."""
     root = scratch_path(spark, "streaming_daily_title_counts")
-    start_daily_title_counts_stream(_rating_stream(spark, tables_dir), _catalogue(spark, tables_dir),
-                                    f"{root}/out", f"{root}/checkpoint").awaitTermination()
-    return read_daily_title_counts(spark, f"{root}/out")
+    start_daily_title_counts_stream(_rating_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return read_daily_title_counts(spark, f"{root}/out", _catalogue(spark, tables_dir))
 
 
 # Reference SQL (DuckDB dialect) for the final results of the streams.

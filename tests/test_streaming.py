@@ -23,7 +23,7 @@ from favorank.sources.tables import read_movies, read_ratings
 from favorank.streaming import jobs
 from favorank.streaming.sources import read_rating_stream
 
-from table_helpers import norm_rows, tables
+from table_helpers import duck_rows, norm_rows, tables
 
 N_PARTS = 4
 
@@ -123,7 +123,7 @@ def test_daily_counts_with_late_rows_across_restarts(spark, workdir):
 
     def start():
         stream = read_rating_stream(spark, source, "*.parquet", max_files_per_trigger=1)
-        jobs.start_daily_title_counts_stream(stream, catalogue, out, ck).awaitTermination()
+        jobs.start_daily_title_counts_stream(stream, out, ck).awaitTermination()
 
     for i in (1, 2):
         land(spark, os.path.join(staging, f"_part={i}"), source, i)
@@ -137,7 +137,7 @@ def test_daily_counts_with_late_rows_across_restarts(spark, workdir):
 
     dated = ratings.withColumn("day", utc_date(utc_instant(ratings, "rated_at")))
     want = title_counts_from_best(best_rows(dated, "positive", by=("day",)), catalogue, by=("day",))
-    got = jobs.read_daily_title_counts(spark, out)
+    got = jobs.read_daily_title_counts(spark, out, catalogue)
     assert norm_rows(got.collect()) == norm_rows(want.select("day", "title", "n_users").collect())
 
 
@@ -178,18 +178,30 @@ def test_file_ingest_stream_processes_each_file_once(spark, workdir):
     assert [(r.file_path, r.line_no) for r in quarantine] == [("ratings/b.csv", 2)]
 
 
-def test_bucketed_table_full_versions_bound_the_history(spark, workdir):
-    from favorank.streaming.snapshots import BucketedTable
+def test_daily_counts_of_a_backlog_in_any_order(spark, workdir):
+    """Ratings of ten years lie in files that are not in order of time; batches of one file lose nothing."""
+    catalogue = catalogue_titles(read_movies(spark, tables("odd")))
+    ratings = read_ratings(spark, tables("odd"))
+    source = os.path.join(workdir, "source")
+    ratings.repartition(5, "user_id").write.parquet(source)
+    counts = []
+    for n_files in (1, 100):
+        out = os.path.join(workdir, f"out{n_files}")
+        stream = read_rating_stream(spark, source, "*.parquet", max_files_per_trigger=n_files)
+        jobs.start_daily_title_counts_stream(stream, out, f"{out}-checkpoint").awaitTermination()
+        counts.append(norm_rows(jobs.read_daily_title_counts(spark, out, catalogue).collect()))
+    assert counts[0] == counts[1] == norm_rows(duck_rows(jobs.STREAMING_DAILY_TITLE_COUNTS_SQL, tables("odd")))
+
+
+def test_newest_rows_of_batches(spark, workdir):
+    from favorank.streaming.batches import newest, read_all, write_batch
 
-    table = BucketedTable(spark, os.path.join(workdir, "t"), "k", buckets=4)
     rows = lambda pairs: spark.createDataFrame(pairs, "k BIGINT, v STRING")
-    table.upsert(rows([(1, "a"), (2, "b"), (3, "c")]), 0)
-    table.upsert(rows([(2, "B")]), 1)
-    table.upsert(rows([(4, "d")]), 2, full=True)
-    table.upsert(rows([(1, "A")]), 3)
-    assert sorted(tuple(r) for r in table.read().collect()) == [(1, "A"), (2, "B"), (3, "c"), (4, "d")]
-    assert sorted(tuple(r) for r in table.read(before=2).collect()) == [(1, "a"), (2, "B"), (3, "c")]
-    assert all("version=000000000002" in p or "version=000000000003" in p for p in table._current_paths().values())
+    for batch_id, pairs in enumerate([[(1, "a"), (2, "b"), (None, "n")], [(2, None)], [(3, "c")], []]):
+        write_batch(rows(pairs), workdir + "/t", batch_id)
+    write_batch(rows([(2, None)]), workdir + "/t", 1)  # replayed
+    assert sorted(map(str, newest(read_all(spark, workdir + "/t"), "k").collect())) == sorted(
+        map(str, rows([(1, "a"), (2, None), (3, "c"), (None, "n")]).collect()))
 
 
 @pytest.mark.parametrize("n_files", [1, 5])
