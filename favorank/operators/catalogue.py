@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from favorank.sources.sinks import saved
+
 
 def catalogue_titles(movies: DataFrame, id_col: str = "movie_id",
                      title_col: str = "title") -> DataFrame:
@@ -29,10 +31,11 @@ def catalogue_titles(movies: DataFrame, id_col: str = "movie_id",
 def attach_titles(df: DataFrame, catalogue: DataFrame, id_col: str = "movie_id") -> DataFrame:
     """Add the catalogue title of each row's movie id; '' for a null or unknown id.
 
-    A left join, so every input row is kept exactly once.  The join strategy
-    is Spark's: adaptive execution broadcasts the catalogue when its measured
-    size is under the broadcast threshold and otherwise shuffles both sides,
-    splitting a hot movie's partition when it is skewed.
+    A left join, so every input row is kept exactly once.  The join strategy is
+    Spark's: adaptive execution broadcasts the catalogue when its measured size is
+    under the broadcast threshold and otherwise shuffles both sides.  To split a
+    hot movie's rows it needs a catalogue that comes from a saved table, not from
+    an aggregation in the same plan; jobs with a row per user or rating save it first.
     """
     titles = catalogue.select(F.col("movie_id").alias("_cat_id"), F.col("title").alias("_cat_title"))
     joined = df.join(titles, df[id_col] == titles["_cat_id"], "left")
@@ -93,3 +96,23 @@ def near_duplicate_titles(catalogue: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_titles"), F.sort_array(F.collect_list("title")).alias("titles"))
         .where(F.col("n_titles") >= 2)
     )
+
+
+def identity_groups(movies: DataFrame) -> DataFrame:
+    """Ids that share a title in normal form, directly or through further ids.
+
+    One row per distinct movie id: movie_id, group_id (the smallest id of its group)
+    and n_ids (the group's size).  Every title of an id counts; null titles and those
+    whose normal form is empty link nothing.  Rows without an id are left out.
+    """
+    from favorank.functions.text import title_normal_form
+    from favorank.operators.components import connected_components
+
+    rows = movies.where(F.col("movie_id").isNotNull()).select("movie_id", "title").distinct()
+    titled = saved(rows.where(F.col("title").isNotNull()).withColumn("name", title_normal_form("title")).where(F.col("name") != ""), "normal-titles")
+    first = saved(titled.groupBy("name").agg(F.min("movie_id").alias("first")), "first-ids")
+    groups = connected_components(titled.join(first, "name").select(F.col("movie_id").alias("a"), F.col("first").alias("b")))
+    grouped = saved(rows.select("movie_id").distinct().join(groups, F.col("movie_id") == F.col("node"), "left").select(
+        "movie_id", F.coalesce("component", "movie_id").alias("group_id")), "identity-groups")
+    sizes = saved(grouped.groupBy("group_id").agg(F.count("*").alias("n_ids")), "group-sizes")
+    return grouped.join(sizes, "group_id").select("movie_id", "group_id", "n_ids")

@@ -23,10 +23,11 @@ per-line summaries aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from favorank.functions.ratings import parse_rating_text
+from favorank.functions.time import utc_date
 from favorank.sources.text_lines import file_name
 
 MOVIES_KIND = "movies"
@@ -183,3 +184,38 @@ def lines_under(lines: DataFrame, *prefixes: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+#: What became of a line.
+OUTCOMES = (HEADER, MALFORMED, MOVIE, RATING, REJECTED) = ("header", "malformed", "movie", "rating", "rejected")
+
+
+def lines_by_outcome(annotated: DataFrame) -> DataFrame:
+    """Every line with its parsed fields and an ``outcome``, to be written in one pass, partitioned by it.
+
+    ``rejected`` lines are ratings without a usable value; their rating is null.
+    """
+    rating = parse_rating_text("rating_text")
+    outcome = (
+        F.when(~F.col("well_formed"), MALFORMED).when(F.col("is_header"), HEADER).when(F.col("kind") == MOVIES_KIND, MOVIE)
+        .when(F.col("rating").isNull(), REJECTED).otherwise(RATING))
+    return annotated.select(
+        "file_path", "line_no", "kind", "line", "user_id", "movie_id", "title", "rating_text", rating.alias("rating"), "well_formed", "is_header",
+    ).withColumn("outcome", outcome).drop("well_formed", "is_header")
+
+
+#: The last second of the year 9999.
+MAX_EPOCH_SECONDS = 253_402_300_799
+
+
+def rated_at(line="line") -> Column:
+    """The instant in a rating line's fourth field, in seconds since 1970 UTC; null if it holds anything else."""
+    digits = F.regexp_extract(F.get(F.split(line, ","), 3), r"^[ \t-\r]*0*([0-9]{1,12})[ \t-\r]*\z", 1)
+    seconds = F.nullif(digits, F.lit("")).cast("bigint")
+    return F.when(seconds <= MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))
+
+
+def typed_ratings(rating_lines: DataFrame) -> DataFrame:
+    """Distinct (user_id, movie_id, rating, rated_at, year) of parsed rating lines; year is that of rated_at in UTC."""
+    rows = rating_lines.select("user_id", "movie_id", "rating", rated_at().alias("rated_at")).distinct()
+    return rows.withColumn("year", F.year(utc_date(F.col("rated_at"))))

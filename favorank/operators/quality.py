@@ -59,10 +59,10 @@ def rating_distribution(ratings: DataFrame) -> DataFrame:
 def orphan_rows(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Rows whose movie id is null or absent from the catalogue.
 
-    The catalogue ids are deduplicated before the anti join.
+    Repeated catalogue ids don't matter to an anti join, and without an aggregation
+    before it Spark can split a hot movie's rows.
     """
-    known = movies.select("movie_id").distinct()
-    return ratings.join(known, "movie_id", "left_anti").select(*RATING_COLUMNS)
+    return ratings.join(movies.select("movie_id"), "movie_id", "left_anti").select(*RATING_COLUMNS)
 
 
 def repeated_pairs(ratings: DataFrame) -> DataFrame:

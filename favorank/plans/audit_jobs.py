@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from favorank.functions.time import before_utc
 from favorank.operators import audit
 from favorank.operators.catalogue import catalogue_titles
+from favorank.operators.overlap import loved_together
 from favorank.plans.line_jobs import ANNOTATED_LINES_CTE, movie_line_parse
 from favorank.plans.report_jobs import (
     CATALOGUE_CTE,
@@ -24,6 +25,11 @@ FIRST_RUN_END = "2024-01-01 00:00:00"
 STAGE_CONTENTS = ("ratings_by_movie", "favourites", "title_counts")
 
 
+def movies_loved_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each movie, the ten others that share the most fans with it, for "also loved" lists."""
+    return loved_together(read_ratings(spark, tables_dir))
+
+
 def movie_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per catalogue movie: raters, their mean rating, and how many hold it as their favourite."""
     return audit.movie_scores(catalogue_titles(read_movies(spark, tables_dir)), read_ratings(spark, tables_dir))
@@ -105,3 +111,23 @@ SELECT 'ratings_by_movie' AS artifact, COUNT(*) AS n_rows FROM (SELECT movie_id
 UNION ALL SELECT 'favourites', COUNT(*) FROM favourites
 UNION ALL SELECT 'title_counts', COUNT(DISTINCT title) FROM favourites
 UNION ALL SELECT 'report', COUNT(*) FROM (""" + FAVOURITE_REPORT_POSITIVE_SQL + ")")
+
+MOVIES_LOVED_TOGETHER_SQL = """
+WITH valid AS (
+  SELECT DISTINCT user_id, movie_id, rating FROM ratings WHERE isfinite(rating) AND rating > 0
+), fans AS (
+  SELECT DISTINCT v.user_id, v.movie_id
+  FROM valid v JOIN (SELECT user_id, MAX(rating) AS rating FROM valid GROUP BY user_id) t
+    ON v.user_id = t.user_id AND v.rating = t.rating
+  WHERE v.movie_id IS NOT NULL
+), sizes AS (
+  SELECT movie_id, COUNT(*) AS n FROM fans GROUP BY movie_id
+), shared AS (
+  SELECT a.movie_id, b.movie_id AS other_movie_id, COUNT(*) AS n_shared
+  FROM fans a JOIN fans b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL
+), ranked AS (
+  SELECT s.*, s.n_shared / (x.n + y.n - s.n_shared) AS jaccard, ROW_NUMBER() OVER (
+    PARTITION BY s.movie_id ORDER BY n_shared DESC, y.n, CAST(other_movie_id AS VARCHAR)) AS position_no
+  FROM shared s JOIN sizes x ON x.movie_id = s.movie_id JOIN sizes y ON y.movie_id = s.other_movie_id
+)
+SELECT movie_id, CAST(position_no AS INTEGER), other_movie_id, n_shared, jaccard FROM ranked WHERE position_no <= 10"""

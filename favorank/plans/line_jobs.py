@@ -12,20 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from favorank.operators.lines import (
+    MALFORMED,
+    RATING,
     RATINGS_KIND,
+    REJECTED,
     annotate_lines,
     file_layout,
     file_summary,
+    lines_by_outcome,
     lines_under,
-    malformed_lines,
     non_header_lines,
     parsed_movie_lines,
     parsed_rating_lines,
     rejected_ratings,
     resent_lines,
     route_lines,
+    typed_ratings,
 )
-from favorank.session import scratch_path
+from favorank.session import output_path, scratch_path
 from favorank.sources.sinks import save_stage
 from favorank.sources.tables import read_csv_lines
 from favorank.sources.text_lines import split_key_value
@@ -35,6 +39,10 @@ from favorank.sources.text_lines import split_key_value
 UNION_PREFIXES = ("ratings/", "ratings/part-000/")
 
 
+#: Tasks that write a year of the typed ratings.
+FILES_PER_YEAR = 16
+
+
 def _annotated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return annotate_lines(read_csv_lines(spark, tables_dir))
 
@@ -63,15 +71,29 @@ def header_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def malformed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that cannot be parsed for their kind, kept apart from the parsed rows.
 
-    The quarantine and the parsed catalogue and rating rows are written to
-    separate outputs under one run folder; the quarantine is returned as
-    read back.
+    All lines are parsed once and written once, to a table partitioned by what
+    became of them; the quarantine is the partition of malformed lines.
     """
-    annotated = _annotated(spark, tables_dir)
-    run = scratch_path(spark, "malformed_line_quarantine")
-    save_stage(parsed_movie_lines(annotated), f"{run}/parsed_movies", inputs=[tables_dir])
-    save_stage(parsed_rating_lines(annotated), f"{run}/parsed_ratings", inputs=[tables_dir])
-    return save_stage(malformed_lines(annotated), f"{run}/quarantine", inputs=[tables_dir])
+    return _stored_lines(spark, tables_dir, scratch_path(spark, "export-lines")).where(F.col("outcome") == MALFORMED).select(
+        "file_path", "line_no", "kind", "line")
+
+
+def _stored_lines(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    return save_stage(lines_by_outcome(_annotated(spark, tables_dir)), path, [tables_dir], ["outcome"])
+
+
+def typed_ratings_load(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the rating exports into a typed table stored by year, and read it back.
+
+    The lines are parsed once.  ``output_dir`` then holds ``lines`` (partitioned by
+    outcome: the malformed ones are the quarantine, the rejected ones have unusable
+    rating values, each with its file and line number) and ``ratings`` (partitioned
+    by year).  A load replaces the one before, so loading twice changes nothing.
+    """
+    target = output_dir or output_path(spark, "typed-ratings", tables_dir)
+    lines = _stored_lines(spark, tables_dir, f"{target}/lines")
+    ratings = typed_ratings(lines.where(F.col("outcome").isin(RATING, REJECTED)))
+    return save_stage(ratings.repartition("year", F.pmod(F.xxhash64("user_id"), F.lit(FILES_PER_YEAR))), f"{target}/ratings", [tables_dir], ["year"])
 
 
 def rejected_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,6 +172,14 @@ RATING_LINE_PARSE_SQL = "WITH " + ANNOTATED_LINES_CTE + """
 SELECT file_path, line_no, user_id, movie_id, rating_text, rating FROM parsed
 WHERE kind = 'ratings' AND well_formed AND NOT is_header"""
 
+TYPED_RATINGS_LOAD_SQL = "WITH " + ANNOTATED_LINES_CTE + r""", timed AS (
+  SELECT user_id, movie_id, rating, TRY_CAST(NULLIF(regexp_extract(split_part(line, ',', 4), '^[ \t-\r]*([0-9]+)[ \t-\r]*$', 1), '') AS HUGEINT) AS seconds
+  FROM parsed WHERE kind = 'ratings' AND well_formed AND NOT is_header
+)
+SELECT DISTINCT user_id, movie_id, rating, make_timestamp(CAST(s * 1000000 AS BIGINT)) AS rated_at,
+       CAST(year(make_timestamp(CAST(s * 1000000 AS BIGINT))) AS INTEGER) AS year
+FROM (SELECT *, CASE WHEN seconds <= 253402300799 THEN seconds END AS s FROM timed)"""
+
 HEADER_LINE_REMOVAL_SQL = "WITH " + ANNOTATED_LINES_CTE + """
 SELECT file_path, line_no, kind, line FROM parsed WHERE NOT is_header"""
 

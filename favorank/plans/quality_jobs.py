@@ -8,6 +8,7 @@ from favorank.operators import catalogue as cat_ops
 from favorank.operators import quality
 from favorank.session import scratch_path
 from favorank.sources.sinks import save_stage
+from favorank.sources.sinks import saved
 from favorank.sources.tables import read_movies, read_ratings
 
 
@@ -76,7 +77,7 @@ def tied_top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def eligibility_divergent_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users whose favourite title differs between the positive and any rules."""
-    catalogue = cat_ops.catalogue_titles(read_movies(spark, tables_dir))
+    catalogue = saved(cat_ops.catalogue_titles(read_movies(spark, tables_dir)), "catalogue")
     return quality.eligibility_divergence(catalogue, read_ratings(spark, tables_dir))
 
 
@@ -181,6 +182,11 @@ FROM p LEFT JOIN a ON p.user_id = a.user_id
 WHERE a.title IS NULL OR a.title <> p.title"""
 
 
+def catalogue_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue ids that share a title, directly or through further ids, to review and merge duplicates."""
+    return cat_ops.identity_groups(read_movies(spark, tables_dir))
+
+
 def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles equal up to case, white space, zero-width spaces and Unicode form."""
     return cat_ops.near_duplicate_titles(cat_ops.catalogue_titles(read_movies(spark, tables_dir)))

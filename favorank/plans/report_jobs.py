@@ -26,7 +26,7 @@ from favorank.operators.nesting import flatten_ratings, nest_ratings, nest_ratin
 from favorank.operators.quality import genre_counts
 from favorank.plans.staged import staged_report
 from favorank.session import output_path, scratch_path
-from favorank.sources.sinks import check_apart, save_stage, write_report
+from favorank.sources.sinks import check_apart, save_stage, saved, write_report
 from favorank.sources.tables import read_movies, read_ratings
 
 DEFAULT_SEED = "2027"
@@ -52,6 +52,12 @@ def _inputs(spark: SparkSession, tables_dir: str):
     return catalogue_titles(read_movies(spark, tables_dir)), read_ratings(spark, tables_dir)
 
 
+def _saved_inputs(spark: SparkSession, tables_dir: str):
+    """The same with the catalogue saved, so that joins with many rows of one movie can be split."""
+    catalogue, ratings = _inputs(spark, tables_dir)
+    return saved(catalogue, "catalogue"), ratings
+
+
 def catalogue_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One title per movie id: the smallest non-empty title, else ''."""
     return catalogue_titles(read_movies(spark, tables_dir))
@@ -59,27 +65,27 @@ def catalogue_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ratings_with_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rating row with its movie's catalogue title ('' if unknown)."""
-    catalogue, ratings = _inputs(spark, tables_dir)
+    catalogue, ratings = _saved_inputs(spark, tables_dir)
     return attach_titles(ratings.select("user_id", "movie_id", "rating"), catalogue).select(
         "user_id", "movie_id", "rating", "title")
 
 
 def favourite_per_user_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's favourite among valid ratings above 0; '' if there is none."""
-    catalogue, ratings = _inputs(spark, tables_dir)
+    catalogue, ratings = _saved_inputs(spark, tables_dir)
     return favourites(catalogue, ratings, "positive")
 
 
 def favourite_per_user_any(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's favourite among all valid ratings; users without one are left out."""
-    catalogue, ratings = _inputs(spark, tables_dir)
+    catalogue, ratings = _saved_inputs(spark, tables_dir)
     return favourites(catalogue, ratings, "any")
 
 
 def favourite_per_user_seeded(spark: SparkSession, tables_dir: str,
                               seed: str = DEFAULT_SEED) -> DataFrame:
     """Positive favourites with ties broken by a seeded MD5 instead of the id."""
-    catalogue, ratings = _inputs(spark, tables_dir)
+    catalogue, ratings = _saved_inputs(spark, tables_dir)
     return favourites(catalogue, ratings, "positive", seed)
 
 

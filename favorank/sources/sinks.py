@@ -14,6 +14,8 @@ from itertools import permutations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from favorank.session import scratch_path
+
 
 def qualified_path(spark: SparkSession, path: str) -> str:
     """``path`` with scheme and authority, as its file system names it."""
@@ -75,12 +77,23 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     return kv.select(F.col("key").cast("bigint").alias("n_users"), F.col("value").alias("titles"))
 
 
-def save_stage(df: DataFrame, path: str, inputs=()) -> DataFrame:
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write the rows as a table of this run in the shared checkpoint folder and read them from there.
+
+    Later stages restart from the table if an executor is lost, and joins with it
+    can be planned by its measured size.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def save_stage(df: DataFrame, path: str, inputs=(), partition_by=()) -> DataFrame:
     """Save a stage table as Parquet, replacing the previous run's, and read it back.
 
     Reading the saved table back cuts the lineage: later stages restart from
     the shared folder after a lost executor instead of recomputing the chain.
     """
     check_target(df.sparkSession, path, inputs)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

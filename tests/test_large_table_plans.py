@@ -19,6 +19,7 @@ LARGE_TABLE_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.0",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
 }
 
 JOBS = [
@@ -54,3 +55,16 @@ def test_same_rows_without_broadcast(large_table_planning, job, sql):
     assert norm_rows(df.collect()) == norm_rows(duck_rows(sql, folder))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in plan
+
+
+@pytest.mark.parametrize("job", [report_jobs.ratings_with_titles, report_jobs.favourite_per_user_any, quality_jobs.orphan_ratings], ids=lambda job: job.__name__)
+def test_a_hot_movie_is_split(large_table_planning, workdir, job):
+    """Half of all ratings are for one movie; its rows go to several tasks."""
+    spark = large_table_planning
+    ratings = spark.range(40_000).selectExpr(
+        "id AS user_id", "IF(id % 2 = 0, 1, id % 500) AS movie_id", "CAST(4 AS FLOAT) AS rating", "CAST(NULL AS TIMESTAMP) AS rated_at")
+    ratings.repartition(8).write.parquet(workdir + "/ratings.parquet")
+    spark.range(400).selectExpr("id AS movie_id", "CONCAT('title ', id) AS title", "'' AS genres").repartition(4).write.parquet(workdir + "/movies.parquet")
+    df = job(spark, workdir)
+    df.collect()
+    assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()

@@ -49,6 +49,8 @@ CASES = {
     "key_value_line_split": (line_jobs.key_value_line_split, line_jobs.KEY_VALUE_LINE_SPLIT_SQL),
     "multi_path_union_scan": (line_jobs.multi_path_union_scan, line_jobs.MULTI_PATH_UNION_SCAN_SQL),
     "resent_rating_lines": (line_jobs.resent_rating_lines, line_jobs.RESENT_RATING_LINES_SQL),
+    "movies_loved_together": (audit_jobs.movies_loved_together, audit_jobs.MOVIES_LOVED_TOGETHER_SQL),
+    "typed_ratings_load": (line_jobs.typed_ratings_load, line_jobs.TYPED_RATINGS_LOAD_SQL),
     "movie_scorecard": (audit_jobs.movie_scorecard, audit_jobs.MOVIE_SCORECARD_SQL),
     "favourite_count_range": (audit_jobs.favourite_count_range, audit_jobs.FAVOURITE_COUNT_RANGE_SQL),
     "catalogue_load_check": (audit_jobs.catalogue_load_check, audit_jobs.CATALOGUE_LOAD_CHECK_SQL),

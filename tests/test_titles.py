@@ -10,7 +10,7 @@ import unicodedata
 from collections import defaultdict
 
 from favorank.functions.text import normal_title
-from favorank.operators.catalogue import catalogue_titles, near_duplicate_titles
+from favorank.operators.catalogue import catalogue_titles, identity_groups, near_duplicate_titles
 
 TITLES = [
     (1, "Caf\u00e9 Noir (1990)"), (2, "Cafe\u0301 Noir (1990)"), (3, "CAF\u00c9  NOIR (1990)"),
@@ -63,3 +63,26 @@ def test_normal_form_laws():
         assert normal_title("\u00a0 " + title.replace(" ", " \t\u3000") + " ") == norm
 
     laws()
+
+
+def brute_identity_groups(rows):
+    group = {i: i for i, _ in rows if i is not None}
+    for _ in group:
+        for name in {normal_title(t) for i, t in rows if t and i is not None} - {""}:
+            ids = [i for i, t in rows if i is not None and t is not None and normal_title(t) == name]
+            low = min(group[i] for i in ids)
+            for i in ids:
+                group[i] = low
+    return {(i, g, list(group.values()).count(g)) for i, g in group.items()}
+
+
+def test_identity_groups_follow_long_chains(spark):
+    # made-up titles: each id shares one with the next, in an order that makes the chain hard to follow
+    chain = [100 + (i * 37) % 50 for i in range(50)]
+    rows = TITLES + [(a, f"Link {i}") for i, a in enumerate(chain)] + [(b, f"LINK  {i}") for i, b in enumerate(chain[1:])]
+    rows += [(200, None), (201, "\u200b"), (202, " "), (None, "Alone")] + TITLES[:3]
+    movies = spark.createDataFrame([(i, t, "extra") for i, t in rows], "movie_id BIGINT, title STRING, name STRING")
+    got = {tuple(r) for r in identity_groups(movies).collect()}
+    assert got == brute_identity_groups(rows)
+    assert (chain[-1], 100, 50) in got
+    assert identity_groups(movies.limit(0)).count() == 0
