@@ -59,20 +59,18 @@ def _named(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _sum(values: Column, part: Callable[[Column], Column], mask: int) -> Column:
-    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: (total + part(value)).bitwiseAND(F.lit(mask)))
-
-
 def _identity(digests: Column) -> Column:
-    lane = lambda i: lambda digest: F.conv(F.substring(digest, 1 + i * _HEX_DIGITS, _HEX_DIGITS), 16, 10).cast("bigint")
-    return F.array(*[_sum(digests, lane(i), _IDENTITY_MASK) for i in range(_IDENTITY_LANES)])
+    part = lambda i, digest: F.conv(F.substring(digest, 1 + i * _HEX_DIGITS, _HEX_DIGITS), 16, 10).cast("bigint")
+    lane = lambda i: lambda total, digest: (total + part(i, digest)).bitwiseAND(F.lit(_IDENTITY_MASK))
+    return F.array(*[F.aggregate(digests, F.lit(0).cast("bigint"), lane(i)) for i in range(_IDENTITY_LANES)])
 
 
 def _bit_counts(hashes: Column) -> Column:
     """How many hashes have each bit: bits i and i + 32 in one number."""
-    bits = lambda i: lambda value: F.call_function("shiftrightunsigned", value, i).bitwiseAND(F.lit(_ONES))
+    # a text has fewer phrases than a lane can count, so these sums need no remainder
+    bits = lambda i: lambda total, value: total + F.call_function("shiftrightunsigned", value, i).bitwiseAND(F.lit(_ONES))
     return _named(hashes, lambda all_hashes: F.transform(
-        F.sequence(F.lit(0), F.lit(31)), lambda i: _sum(all_hashes, bits(i), _LANES)))
+        F.sequence(F.lit(0), F.lit(31)), lambda i: F.aggregate(all_hashes, F.lit(0).cast("bigint"), bits(i))))
 
 
 def joined(a: Column, b: Column) -> Column:

@@ -65,6 +65,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         "representatives")
     families = _families(_rarest_hashes(representatives, similarity, sketch_size))
     links = _links(texts, families, shingle_words, similarity, sketch_size)
+    links = links.union(_repeated_ids(sketches, representatives))
     groups = connected_components(links)
     members = representatives.select("set_id", "node").join(groups, "node", "left")
     component = members.select("set_id", F.coalesce("component", "node").alias("component"))
@@ -75,6 +76,16 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     )
 
 
+def _repeated_ids(sketches: DataFrame, representatives: DataFrame) -> DataFrame:
+    """Edges (a, b) between the sets of rows that share an id but not a text."""
+    sets = sketches.where("set_id IS NOT NULL AND id IS NOT NULL").select("id", "set_id")
+    first = sets.groupBy("id").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
+    pairs = sets.join(saved(first, "repeated-ids"), "id").where("set_id > first").select("set_id", "first").distinct()
+    nodes = representatives.select("set_id", "node")
+    return pairs.join(nodes, "set_id").select("first", F.col("node").alias("a")).join(
+        nodes.select(F.col("set_id").alias("first"), F.col("node").alias("b")), "first").select("a", "b")
+
+
 def _sketch(shingle_words: int, sketch_size: int):
     """Size and identity of a text's shingle set, and its smallest hashes."""
 

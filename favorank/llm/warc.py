@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from favorank.llm.storage import saved
+
 CRLF = "\r\n"
 CHUNK_BYTES = 1 << 20
 #: Payloads shorter than this are stored again each time.
@@ -51,7 +53,8 @@ def write_archives(pages: DataFrame, path: str, date: str, chunk_bytes: int = CH
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     records = pages.select("page_id", "url", payload.alias("payload"), base32_sha1(payload).alias("digest"),
                            F.octet_length(payload).alias("n_bytes"))
-    newest = records.groupBy("digest").agg(F.max("page_id").alias("response_id"))
+    # saved, so that the many copies of one payload can be joined by several tasks
+    newest = saved(records.groupBy("digest").agg(F.max("page_id").alias("response_id")), "responses")
     is_revisit = (F.col("n_bytes") >= min_revisit_bytes) & (F.col("page_id") < F.col("response_id"))
     records = records.join(newest, "digest").withColumn("is_revisit", F.coalesce(is_revisit, F.lit(False)))
 

@@ -53,6 +53,13 @@ def test_near_duplicates_of_an_empty_table_and_rows_without_id(spark, make_docs)
     assert sorted((r.doc_id or -1, r.component_id) for r in near_duplicate_groups(docs).collect()) == [(-1, None), (3, 3), (3, 3)]
 
 
+def test_texts_that_share_an_id_are_in_one_group(spark):
+    rows = [(5, "a b c"), (5, "d e f"), (5, "g h i"), (3, "d e f"), (7, "g h i"), (5, None), (8, "j")]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    got = [(r.doc_id, r.component_id) for r in near_duplicate_groups(docs).where("n_shingles > 0").collect()]
+    assert sorted(got) == [(3, 3), (5, 3), (5, 3), (5, 3), (7, 3), (8, 8)]
+
+
 def plain_counts(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -84,6 +91,19 @@ def test_hosts_are_judged_by_shrunk_rates(spark):
     assert quality_rules.host_verdicts(documents.limit(0)).count() == 0
 
 
+def test_hosts_without_failures_are_kept_when_most_documents_fail(spark):
+    rows = [(f"clean{i}", False) for i in range(50) for _ in range(3)] + [(f"junk{i}", True) for i in range(300) for _ in range(3)] + [("farm", True)] * 100
+    verdicts = {r.host: r for r in quality_rules.host_verdicts(spark.createDataFrame(rows, "host STRING, base_failed BOOLEAN")).collect()}
+    assert {host for host, r in verdicts.items() if r.host_rejected} == {"farm"}
+    # the same in plain Python: the prior's mean is capped, then two deviations are taken off
+    farm = verdicts["farm"].failure_rate
+    strength = 100 * (1 - farm) / (farm - 0.5)
+    for r in verdicts.values():
+        rate = (r.n_failed + 0.5 * strength) / (r.n_documents + strength)
+        least = rate - 2 * (rate * (1 - rate) / (r.n_documents + strength + 1)) ** 0.5
+        assert abs(rate - r.failure_rate) < 1e-9 and abs(least - r.least_failure_rate) < 1e-9 and r.host_rejected == (least > 0.5)
+
+
 def test_good_documents_keep_their_columns(make_docs, words):
     docs = make_docs([" ".join(words[:80]), "too short", None])
     kept = quality_rules.keep_good_documents(docs)
