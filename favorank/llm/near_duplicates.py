@@ -12,10 +12,14 @@ shingles is at least 0.75; linked documents form a group, also through others.
    many documents share makes no list unless it is most of their text.
 3. The documents of a list are tied to its first one.  That gives families:
    any two similar documents are in the same family.
-4. Inside a family, cut into blocks that fit a task, the sketch of the union of
-   two sets estimates their similarity; pairs that may reach the limit are
-   decided on the full sets.  Documents already in one group need no further
-   test, so only links that join groups leave a task, not all pairs.
+4. Inside a family the sketch of the union of two sets estimates their
+   similarity; pairs that may reach the limit are decided on the full sets.
+   Documents already in one group need no further test, so only links that join
+   groups leave a task, not all pairs.
+5. A large family is cut into blocks that fit a task.  Each document goes to one
+   block, and a few go to all, which ties a group that spans blocks together.
+   Then only documents outside the family's largest group are compared with all
+   others, so a family of copies is shuffled about once, whatever its size.
 
 A pair at exactly 0.75 shares 48 or more of 64 retained hashes on average with
 a standard deviation below 3.5, and both filters allow for more than four and
@@ -40,8 +44,10 @@ SHINGLE_WORDS = 5
 #: The least similarity of a link, as a fraction in whole numbers.
 SIMILARITY = (75, 100)
 SKETCH_SIZE = 64
-#: Documents of a family that one block holds; a task compares two blocks.
+#: Documents of a family that one block holds.
 BLOCK_DOCUMENTS = 512
+#: About so many documents of a large family are in each of its blocks.
+COMMON_DOCUMENTS = 32
 _DEVIATIONS = 4.6
 
 
@@ -154,26 +160,66 @@ def _links(texts: DataFrame, families: DataFrame, shingle_words: int, similarity
            sketch_size: int) -> DataFrame:
     """Edges (a, b) that join the similar documents of each family."""
     sizes = families.groupBy("family").agg(F.count("*").alias("n_members"))
-    members = saved(
-        families.join(sizes, "family")
-        .withColumn("n_blocks", F.ceil(F.col("n_members") / BLOCK_DOCUMENTS).cast("int"))
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int")), "members")
-    n_members = members.count()
-    n_bits = filter_bits(n_members)
-    wanted = bit_filter(members.select("node"), n_bits)
-    sets = _sets_of(texts, wanted, n_bits, shingle_words)
-
-    # families of one block travel many to a task, each pair of blocks of a larger one has a task of its own
-    alone = F.pmod(F.xxhash64("family"), F.lit(1 + n_members // (2 * BLOCK_DOCUMENTS)))
-    other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    tasks = (
-        members.select("node", "family", "n_blocks", "block", other.alias("other"))
-        .select("node", "family",
-                F.when(F.col("n_blocks") == 1, alone).otherwise(F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other"))).alias("task"))
-    )
-    node_type = members.schema["node"].dataType.simpleString()
-    return sets.join(tasks, "node").groupBy("task").applyInArrow(
-        _compare(similarity, sketch_size), f"a {node_type}, b {node_type}")
+    members = saved(families.join(sizes, "family"), "members")
+
+    def similar(tasks: DataFrame) -> DataFrame:
+        tasks = saved(tasks, "comparisons")
+        n_bits = filter_bits(tasks.count())
+        sets = _sets_of(texts, bit_filter(tasks.select("node"), n_bits), n_bits, shingle_words)
+        node_type = tasks.schema["node"].dataType.simpleString()
+        return saved(sets.join(tasks, "node").groupBy("task").applyInArrow(
+            _compare(similarity, sketch_size), f"a {node_type}, b {node_type}"), "similar")
+
+    links = similar(_block_tasks(members))
+    large = members.where(F.col("n_members") > BLOCK_DOCUMENTS)
+    if large.isEmpty():
+        return links
+    rest = saved(_outside_largest_group(large, connected_components(links)), "outside-largest-group")
+    return links if rest.isEmpty() else links.union(similar(_rest_tasks(rest)))
+
+
+def _block(n_documents: Column) -> tuple[Column, Column]:
+    """How many blocks so many documents need, and the block of a document."""
+    n_blocks = F.ceil(n_documents / BLOCK_DOCUMENTS).cast("int")
+    return n_blocks, F.pmod(F.xxhash64("node"), F.greatest(n_blocks, F.lit(1))).cast("int")
+
+
+def _block_tasks(members: DataFrame) -> DataFrame:
+    """(node, family, known, task): each document once, and a few of each large family in all of its blocks.
+
+    Small families travel many to a task.
+    """
+    n_blocks, block = _block(F.col("n_members"))
+    few = F.pmod(F.xxhash64("node", F.lit("common")), F.col("n_members")) < COMMON_DOCUMENTS
+    n_tasks = 1 + members.count() // (2 * BLOCK_DOCUMENTS)
+    blocks_of = F.when((n_blocks > 1) & few, F.sequence(F.lit(0), n_blocks - 1)).otherwise(F.array(block))
+    alone = F.pmod(F.xxhash64("family"), F.lit(n_tasks))
+    return members.select("node", "family", "n_members", F.explode(blocks_of).alias("block")).select(
+        "node", "family", F.col("node").alias("known"),
+        F.when(F.col("n_members") <= BLOCK_DOCUMENTS, alone).otherwise(F.xxhash64("family", "block")).alias("task"))
+
+
+def _outside_largest_group(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the families that are not one group yet: their group ``known`` and whether it is the ``largest``."""
+    known = saved(members.join(groups, "node", "left").select("node", "family", F.coalesce("component", "node").alias("known")), "known-groups")
+    sizes = known.groupBy("family", "known").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("family").agg(F.max(F.struct("n", "known")).alias("top"), F.sum("n").alias("n_members")).where("top.n < n_members")
+    largest = saved(largest.select("family", F.col("top.known").alias("top"), F.col("top.n").alias("n_top"), (F.col("n_members") - F.col("top.n")).alias("n_rest")), "largest-groups")
+    return known.join(largest, "family").withColumn("largest", F.col("known") == F.col("top")).drop("top")
+
+
+def _rest_tasks(members: DataFrame) -> DataFrame:
+    """(node, family, known, task) that bring each document outside the largest group together with every other of its family.
+
+    The rest fills the first blocks and the largest group those after them; a
+    task compares two blocks, of which one is of the rest.
+    """
+    rest_blocks, rest_block = _block(F.col("n_rest"))
+    top_blocks, top_block = _block(F.col("n_top"))
+    block = F.when(F.col("largest"), rest_blocks + top_block).otherwise(rest_block)
+    others = F.sequence(F.lit(0), F.when(F.col("largest"), rest_blocks - 1).otherwise(rest_blocks + top_blocks - 1))
+    return members.select("node", "family", "known", block.alias("block"), F.explode(others).alias("other")).select(
+        "node", "family", "known", F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other")).alias("task"))
 
 
 def _sets_of(texts: DataFrame, wanted: np.ndarray, n_bits: int, shingle_words: int) -> DataFrame:
@@ -200,10 +246,11 @@ def _compare(similarity: tuple[int, int], sketch_size: int):
         bounds = np.flatnonzero(np.concatenate([[True], family[1:] != family[:-1], [True]]))
         a, b = [], []
         nodes = table["node"].combine_chunks()
+        known = numbers(table["known"].combine_chunks().dictionary_encode().indices)
         shingles = table["shingles"]
         for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in shingles[start:end]]
-            for i, j in joining_links(sets, similarity, sketch_size):
+            for i, j in joining_links(sets, known[start:end], similarity, sketch_size):
                 a.append(start + i)
                 b.append(start + j)
         return pa.table({"a": nodes.take(pa.array(a, pa.int64())), "b": nodes.take(pa.array(b, pa.int64()))})
@@ -211,10 +258,11 @@ def _compare(similarity: tuple[int, int], sketch_size: int):
     return compare
 
 
-def joining_links(sets: list[np.ndarray], similarity: tuple[int, int], sketch_size: int) -> list[tuple[int, int]]:
+def joining_links(sets: list[np.ndarray], known: np.ndarray, similarity: tuple[int, int], sketch_size: int) -> list[tuple[int, int]]:
     """Pairs of similar sets, enough to connect each group; every pair not yet connected is tested.
 
-    Each set is a sorted array of distinct hashes.
+    Each set is a sorted array of distinct hashes.  Sets with the same number in
+    ``known`` are in one group already.
     """
     n = len(sets)
     part, total = similarity
@@ -228,7 +276,7 @@ def joining_links(sets: list[np.ndarray], similarity: tuple[int, int], sketch_si
     # a set that is retained whole covers all hashes, else those up to its last retained one
     covers = np.where(sizes <= sketch_size, len(codes), sketches.max(axis=1))
     flags = np.zeros(len(codes) + 1, bool)
-    group = np.arange(n)
+    group = known.copy()
     links = []
     for i in range(n - 1):
         others = i + 1 + np.flatnonzero(group[i + 1:] != group[i])

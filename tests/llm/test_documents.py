@@ -32,6 +32,7 @@ def brute_groups(texts):
 
 def test_near_duplicates_equal_brute_force(make_docs, words, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 7)  # the largest family spans several blocks
+    monkeypatch.setattr(near_duplicates, "COMMON_DOCUMENTS", 2)
     rng = random.Random(5)
     texts = list(ODD_TEXTS)
     passage = rng.choices(words, k=60)
@@ -47,6 +48,18 @@ def test_near_duplicates_equal_brute_force(make_docs, words, monkeypatch):
     assert [rows[i] for i in range(len(texts))] == brute_groups(texts)
 
 
+def test_comparisons_grow_in_proportion_to_a_family(spark):
+    for n in (10_000, 40_000):
+        family = spark.range(n).selectExpr("id AS node", "0L AS family", f"{n}L AS n_members")
+        assert near_duplicates._block_tasks(family).count() < 1.1 * n
+        # all but a hundred documents are found to be one group
+        groups = spark.range(1, n - 100).selectExpr("id AS node", "0L AS component")
+        rest = near_duplicates._outside_largest_group(family, groups)
+        assert near_duplicates._rest_tasks(rest).count() < 1.3 * n
+    one_group = spark.range(1, n).selectExpr("id AS node", "0L AS component")
+    assert near_duplicates._outside_largest_group(family, one_group).isEmpty()
+
+
 def test_near_duplicates_of_an_empty_table_and_rows_without_id(spark, make_docs):
     assert near_duplicate_groups(make_docs([])).count() == 0
     docs = spark.createDataFrame([(None, "a b c"), (3, "a b c"), (3, "a b c")], "doc_id BIGINT, text STRING")
