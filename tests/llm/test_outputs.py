@@ -76,6 +76,20 @@ def test_shards_fit_and_hold_every_row(spark, make_docs, words, workdir):
     assert sharding.with_shards(docs, sharding.shard_directory(docs)).select("shard").distinct().count() == 1
 
 
+def test_rows_of_one_id_are_split_when_they_do_not_fit(spark, words, workdir):
+    rng = random.Random(3)
+    rows = [(i if i % 3 else None, " ".join(rng.choices(words, k=50)), {"a": i}) for i in range(1500)]
+    rows += [(7, " ".join(rng.choices(words, k=50)), None) for _ in range(500)] + [(8, "y" * 30_000, None)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, extra MAP<STRING, BIGINT>")
+    directory = sharding.write_shards(docs, workdir + "/shards", shard_bytes=20_000)
+    written = spark.read.parquet(workdir + "/shards")
+    assert sorted((r.doc_id or -1, r.text) for r in written.collect()) == sorted((i or -1, text) for i, text, _ in rows)
+    sizes = written.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("size"), F.count("*").alias("n")).collect()
+    assert all(r["size"] <= 20_000 or r["n"] == 1 for r in sizes)
+    assert sorted(r["size"] for r in sizes) == sorted(r["bytes"] for r in directory.collect())
+    assert sharding.shard_directory(docs.limit(0)).isEmpty()
+
+
 def test_archives_round_trip(spark, workdir):
     html = [None, "", "a\r\n\r\nb\r\n", "é" * 50, "é" * 50, "x" * 95, "WARC/1.1\r\n" * 30, "é" * 50]
     pages = spark.createDataFrame([(i, f"http://example.org/a b{i}", h) for i, h in enumerate(html)] + [(99, None, "last")], "page_id BIGINT, url STRING, html STRING")
@@ -112,3 +126,20 @@ def test_preferences_share_the_longest_common_beginning(spark):
         (1, "prompt", 0, line("user", "hi"), False),
         (1, "rejected", 1, line("assistant", "go away"), True), (1, "rejected", 2, line("user", "more"), False),
         (2, "prompt", 0, line("user", "same"), False), (3, "chosen", 0, line("user", ""), False)]
+
+
+def test_preferences_equal_plain_python(spark):
+    # Conversations made up for this test: few words, so that beginnings are often shared.
+    rng = random.Random(13)
+    roles = ("user", "assistant")
+    talk = lambda: [(t, roles[t % 2], rng.choice("ab")) for t in range(rng.randint(0, 6))]
+    pairs = {i: (talk(), talk()) for i in range(300)}
+    side = lambda k: spark.createDataFrame([(i, *m) for i, p in pairs.items() for m in p[k]], "conv_id BIGINT, turn BIGINT, role STRING, text STRING")
+    expected = []
+    for i, (chosen, rejected) in pairs.items():
+        n = len(os.path.commonprefix([chosen, rejected]))
+        for part, messages in (("prompt", chosen[:n]), ("chosen", chosen[n:]), ("rejected", rejected[n:])):
+            expected += [(i, part, t, role, f"{role}: {text}", part != "prompt" and role == "assistant") for t, role, text in messages]
+    rows = preference_messages(side(0), side(1), template="{role}: {text}")
+    assert sorted(tuple(r) for r in rows.collect()) == sorted(expected)
+    assert preference_messages(side(0).limit(0), side(1).limit(0)).count() == 0
