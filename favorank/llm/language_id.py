@@ -18,6 +18,7 @@ the known languages there is ``und`` for text that fits none of them.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from favorank.llm.words import Block, blocks, in_ranges
 UNDETERMINED = "und"
 #: About so many texts of each language are sampled for the text model.
 TRAINING_TEXTS = 20_000
+#: Languages in the text model, which takes 256 KiB for each.
+MAX_LANGUAGES = 200
 #: Trigrams overlap and repeat, so each counts as this share of an independent one, up to a limit.
 TRIGRAM_WEIGHT = 0.3
 MAX_EVIDENCE = 50.0
@@ -55,36 +58,40 @@ def _trigrams(block: Block) -> np.ndarray:
 
 
 def train_text_model(labelled: DataFrame, text_column: str = "text", language_column: str = "lang",
-                     training_texts: int = TRAINING_TEXTS) -> tuple[list[str], np.ndarray]:
+                     training_texts: int = TRAINING_TEXTS, max_languages: int = MAX_LANGUAGES) -> tuple[list[str], np.ndarray]:
     """The languages found, with ``und`` last, and each trigram bucket's log-likelihood in each.
 
     The sample holds all texts of a language, or about ``training_texts`` chosen
     by a hash of the text if there are more, so a rare language is in the model
     however large the table is.  Copies of a text count once.  Rows without a text
-    or language are left out.
+    or language are left out.  Of more than ``max_languages`` labels, as in a
+    column with other things in it, those with the most texts are learnt.
     """
     labelled = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("language")).where(
         "text IS NOT NULL AND language IS NOT NULL")
     place = F.xxhash64("text")
     # by distinct texts, so that a language of many copies isn't missed either
-    shares = labelled.groupBy("language").agg((F.lit(float(training_texts)) / F.approx_count_distinct(place)).alias("share"))
+    n_texts = F.approx_count_distinct(place)
+    shares = (
+        labelled.groupBy("language").agg(n_texts.alias("n_texts")).orderBy(F.desc("n_texts"), "language").limit(max_languages)
+        .select("language", (F.lit(float(training_texts)) / F.col("n_texts")).alias("share"))
+    )
     sample = labelled.join(F.broadcast(shares), "language").where(
         (F.col("share") >= 1) | (F.abs(place.cast("double")) < F.col("share") * float(1 << 63))).select("text", "language").distinct()
 
-    # a few tasks, since each sends one row of fixed size for each language
-    rows = sample.repartition(8).mapInArrow(_count_trigrams, "language string, counts binary").collect()
-    totals: dict[str, np.ndarray] = {}
-    for language, counts in rows:
-        totals[language] = totals.get(language, 0) + np.frombuffer(bytes(counts), np.int64)
-    languages = sorted(totals)
+    # all texts of a language in one task, as they are a bounded sample; one row comes back for each
+    rows = sample.repartition(8, "language").mapInArrow(_learn_trigrams, "language string, likelihoods binary").collect()
+    learnt = {language: np.frombuffer(bytes(likelihoods), np.float32) for language, likelihoods in rows}
+    languages = sorted(learnt)
     model = np.full((len(languages) + 1, _BUCKETS + 1), -np.log(_BUCKETS), np.float32)
     for row, language in zip(model, languages):
-        row[:-1] = np.log((totals[language] + 0.5) / (totals[language].sum() + 0.5 * _BUCKETS))
+        row[:-1] = learnt[language]
     model[:, -1] = 0
     return [*languages, UNDETERMINED], model
 
 
-def _count_trigrams(batches):
+def _learn_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each language's log-likelihood of every trigram bucket."""
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
         languages = batch["language"].to_pylist()
@@ -93,8 +100,9 @@ def _count_trigrams(batches):
             for i, (a, b) in enumerate(zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist())):
                 counts = totals.setdefault(languages[block.first_row + i], np.zeros(_BUCKETS + 1, np.int64))
                 np.add.at(counts, buckets[a:b], 1)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(list(totals), pa.string()), pa.array([c[:-1].tobytes() for c in totals.values()], pa.binary())], ["language", "counts"])
+    for language, counts in totals.items():
+        likelihoods = np.log((counts[:-1] + 0.5) / (counts[:-1].sum() + 0.5 * _BUCKETS)).astype(np.float32)
+        yield pa.RecordBatch.from_arrays([pa.array([language]), pa.array([likelihoods.tobytes()], pa.binary())], ["language", "likelihoods"])
 
 
 def text_evidence(model: np.ndarray):

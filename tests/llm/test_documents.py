@@ -196,6 +196,9 @@ def test_rare_languages_are_in_the_text_model(spark):
     labelled = spark.createDataFrame(rows, "text STRING, lang STRING")
     languages, model = language_id.train_text_model(labelled, training_texts=20)
     assert languages == ["aa", "bb", "cc", "und"] and len(model) == 4
+    dirty = labelled.union(spark.range(500).selectExpr("'text' AS text", "'label ' || id AS lang"))
+    assert language_id.train_text_model(dirty, max_languages=1)[0] == ["aa", "und"]
+    assert language_id.train_text_model(labelled.limit(0))[0] == ["und"]
 
 
 def test_grades_on_held_out_texts(spark, words):
