@@ -23,7 +23,8 @@ def documents(words, rng):
 def test_stages_keep_clean_documents_only(spark, make_docs, words, workdir):
     item, rows = documents(words, random.Random(12))
     make_docs([text for text, _ in rows]).write.parquet(workdir + "/documents.parquet")
-    spark.createDataFrame([(1, item), (2, None)], "item_id BIGINT, text STRING").write.parquet(workdir + "/benchmark.parquet")
+    # an item of one word is no leak to drop documents for
+    spark.createDataFrame([(1, item), (2, None), (3, rows[0][0].split()[0])], "item_id BIGINT, text STRING").write.parquet(workdir + "/benchmark.parquet")
     got = {r.doc_id: r for r in corpus_pipeline.run(spark, workdir).collect()}
     assert sorted(got) == [i for i, (_, kept) in enumerate(rows) if kept]
     assert all(r.decoded_sha256 == hashlib.sha256(rows[i][0].encode()).hexdigest() and r.n_tokens == len(r.ids) for i, r in got.items())
