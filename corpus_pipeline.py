@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from favorank.llm import byte_bpe, decontamination, jobs, language_id, near_duplicates, quality_rules
 from favorank.llm.storage import bound_batches, saved, without
 
+#: Documents aren't dropped for benchmark items of fewer words, which occur in any text.
+LEAST_LEAKED_WORDS = 5
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
@@ -38,10 +41,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item of at least ``LEAST_LEAKED_WORDS`` words."""
     bound_batches(spark)
     leaks = decontamination.contaminated_documents(docs, jobs.table(spark, tables_dir, "benchmark"))
-    return without(docs, leaks.select("doc_id"), "doc_id")
+    return without(docs, leaks.where(F.col("n_words") >= LEAST_LEAKED_WORDS).select("doc_id"), "doc_id")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
