@@ -22,6 +22,7 @@ from favorank.functions.ratings import (
     valid_or_null,
 )
 from favorank.operators.catalogue import attach_titles
+from favorank.operators.partitions import spread
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_at")
 
@@ -69,9 +70,11 @@ def repeated_pairs(ratings: DataFrame) -> DataFrame:
     """(user, movie) pairs with two or more rows.
 
     Columns: user_id, movie_id, n_rows, n_distinct_ratings (null and NaN are
-    one value each), best_rating (highest valid, or null).
+    one value each), best_rating (highest valid, or null).  The rows are dealt
+    out by pair once, in tasks of a steady size, which serves both groupings.
     """
-    per_value = (ratings.where(F.col("movie_id").isNotNull())
+    named = ratings.where(F.col("movie_id").isNotNull()).select("user_id", "movie_id", "rating")
+    per_value = (spread(named, ratings.count(), "user_id", "movie_id")
                  .groupBy("user_id", "movie_id", "rating")
                  .agg(F.count("*").alias("_n")))
     return (
