@@ -52,7 +52,9 @@ def keyed_rows(ratings: DataFrame, eligible: str = "positive", seed: str | None
     """
     rows = ratings.where(is_valid(rating_col)) if eligible == "any" else ratings
     key = favourite_key(user_col, item_col, rating_col, eligible, seed)
-    return rows.groupBy(*by, F.col(user_col).alias("user_id")).agg(F.min(key).alias("_best"))
+    # Grouped by user first: Spark sorts by the first key's leading bytes, which tell few genres or years apart.
+    return (rows.groupBy(F.col(user_col).alias("user_id"), *by).agg(F.min(key).alias("_best"))
+            .select(*by, "user_id", "_best"))
 
 
 def best_of(keyed: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:

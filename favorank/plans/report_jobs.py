@@ -23,6 +23,7 @@ from favorank.operators.favourites import (
     top_titles,
 )
 from favorank.operators.nesting import flatten_ratings, nest_ratings, nest_ratings_chunked
+from favorank.operators.partitions import by_user, spread
 from favorank.operators.quality import genre_counts
 from favorank.plans.staged import staged_report
 from favorank.session import output_path, scratch_path
@@ -205,13 +206,19 @@ def genre_favourite_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     ('(no genres listed)' and '' give none).  Every user with a rating of a
     movie in the genre gets one favourite there, by the positive rule and the
     usual tie order.  Columns: genre, n_users, titles.
+
+    Each rating is repeated per genre only after the rows are dealt out by user,
+    so a task sorts a steady number of them.  The movies' genres are saved first,
+    so that the join can split a hot movie's ratings.
     """
     movies = read_movies(spark, tables_dir)
     catalogue, ratings = catalogue_titles(movies), read_ratings(spark, tables_dir)
     genres = (movies.select("movie_id", F.explode(F.split(F.col("genres"), r"\|", -1)).alias("genre"))
               .where((F.col("genre") != "") & (F.col("genre") != "(no genres listed)"))
-              .distinct())
-    in_genre = ratings.join(genres, "movie_id")
+              .groupBy("movie_id").agg(F.collect_set("genre").alias("genres")))
+    rated = ratings.select("user_id", "movie_id", "rating").join(saved(genres, "movie-genres"), "movie_id")
+    in_genre = (spread(rated, ratings.count(), *by_user())
+                .select("user_id", "movie_id", "rating", F.explode("genres").alias("genre")))
     counts = title_counts_from_best(best_rows(in_genre, "positive", by=("genre",)), catalogue, by=("genre",))
     return bucket_titles(counts, by=("genre",))
 

@@ -6,6 +6,7 @@ import pytest
 
 from favorank.operators import partitions
 from favorank.operators.quality import repeated_pairs
+from favorank.plans import report_jobs
 from favorank.sources.tables import read_ratings
 
 N_ROWS, ROWS_PER_TASK = 6_000, 100
@@ -33,3 +34,11 @@ def test_repeated_pairs(spark, folder):
     pairs = repeated_pairs(read_ratings(spark, folder))
     assert pairs.count() == N_ROWS / 2
     assert largest_task(pairs) < 2 * ROWS_PER_TASK
+
+
+def test_ratings_by_genre(spark, folder, monkeypatch):
+    seen, best_rows = [], report_jobs.best_rows
+    monkeypatch.setattr(report_jobs, "best_rows", lambda rows, *a, **k: seen.append(rows) or best_rows(rows, *a, **k))
+    report = report_jobs.genre_favourite_report(spark, folder)
+    assert {r.genre for r in report.collect()} == {"Drama", "War"}
+    assert largest_task(seen[0]) < 2 * 3 * ROWS_PER_TASK  # each rating counts for two genres
