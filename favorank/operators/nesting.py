@@ -18,13 +18,15 @@ def nest_ratings(catalogue: DataFrame, ratings: DataFrame) -> DataFrame:
     ``ratings`` is the multiset of (user_id, rating) pairs of the id, repeats
     and invalid values included; a catalogue movie without ratings gets an
     empty list.  Ratings without a movie id form one more row, with a null id.
+    The join looks titles up by hash: a merge join would sort the finished lists,
+    and so hold a hot movie's once more.
     """
     grouped = ratings.groupBy("movie_id").agg(
         F.collect_list(F.struct("user_id", "rating")).alias("ratings"),
         F.count("*").alias("n_ratings"),
     )
     cat = catalogue.select(F.col("movie_id").alias("_cat_id"), F.col("title").alias("_cat_title"))
-    joined = grouped.join(cat, grouped["movie_id"] == cat["_cat_id"], "full")
+    joined = grouped.join(cat.hint("shuffle_hash"), grouped["movie_id"] == cat["_cat_id"], "full")
     empty = F.array().cast(grouped.schema["ratings"].dataType)
     return joined.select(
         F.coalesce(F.col("_cat_id"), F.col("movie_id")).alias("movie_id"),

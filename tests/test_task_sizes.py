@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 
 from favorank.operators import partitions
+from favorank.operators.catalogue import catalogue_titles
+from favorank.operators.nesting import nest_ratings
 from favorank.operators.quality import repeated_pairs
-from favorank.plans import report_jobs
-from favorank.sources.tables import read_ratings
+from favorank.plans import report_jobs, staged
+from favorank.sources.tables import read_movies, read_ratings
 
 N_ROWS, ROWS_PER_TASK = 6_000, 100
 
@@ -42,3 +44,18 @@ def test_ratings_by_genre(spark, folder, monkeypatch):
     report = report_jobs.genre_favourite_report(spark, folder)
     assert {r.genre for r in report.collect()} == {"Drama", "War"}
     assert largest_task(seen[0]) < 2 * 3 * ROWS_PER_TASK  # each rating counts for two genres
+
+
+def test_staged_favourites(spark, folder, workdir, monkeypatch):
+    seen, choose = [], staged.favourites_from_titled
+    monkeypatch.setattr(staged, "favourites_from_titled", lambda rows, *a: seen.append(rows) or choose(rows, *a))
+    catalogue = catalogue_titles(read_movies(spark, folder))
+    stages = staged.staged_report(catalogue, read_ratings(spark, folder), workdir + "/stages")
+    assert stages.favourites.count() == N_ROWS / 2
+    assert largest_task(seen[0]) < 3 * ROWS_PER_TASK
+
+
+def test_finished_lists_are_not_sorted(spark, folder):
+    nested = nest_ratings(read_movies(spark, folder).select("movie_id", "title"), read_ratings(spark, folder))
+    assert nested.where("movie_id = 0").first().n_ratings == N_ROWS / 2
+    assert "SortMergeJoin" not in nested._jdf.queryExecution().executedPlan().toString()
