@@ -1,15 +1,25 @@
 """Nesting ratings per movie and flattening them back.
 
 The staged report keeps, as an inspectable table, every movie with the list
-of its (user, rating) pairs.  A hot movie's list is built partially in each
-map task (``collect_list`` aggregates before the shuffle) and merged once;
-the one row per movie is inherent in this table's shape.
+of its (user, rating) pairs.  One row per movie is inherent in this table's
+shape, so one task builds a hot movie's list.  It does so in Arrow columns, which
+take a fraction of the memory of a list of row objects, and the list is copied
+into a row only once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+
+#: Pairs of a list that are flattened at a time.
+PIECE = 10_000
 
 
 def nest_ratings(catalogue: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -18,22 +28,54 @@ def nest_ratings(catalogue: DataFrame, ratings: DataFrame) -> DataFrame:
     ``ratings`` is the multiset of (user_id, rating) pairs of the id, repeats
     and invalid values included; a catalogue movie without ratings gets an
     empty list.  Ratings without a movie id form one more row, with a null id.
-    The join looks titles up by hash: a merge join would sort the finished lists,
-    and so hold a hot movie's once more.
+    Titles are dealt out together with the ratings rather than joined to the
+    finished lists, which would copy a hot movie's list again.
     """
-    grouped = ratings.groupBy("movie_id").agg(
-        F.collect_list(F.struct("user_id", "rating")).alias("ratings"),
-        F.count("*").alias("n_ratings"),
-    )
-    cat = catalogue.select(F.col("movie_id").alias("_cat_id"), F.col("title").alias("_cat_title"))
-    joined = grouped.join(cat.hint("shuffle_hash"), grouped["movie_id"] == cat["_cat_id"], "full")
-    empty = F.array().cast(grouped.schema["ratings"].dataType)
-    return joined.select(
-        F.coalesce(F.col("_cat_id"), F.col("movie_id")).alias("movie_id"),
-        F.coalesce(F.col("_cat_title"), F.lit("")).alias("title"),
-        F.coalesce(F.col("n_ratings"), F.lit(0)).alias("n_ratings"),
-        F.coalesce(F.col("ratings"), empty).alias("ratings"),
-    )
+    pairs = ratings.select("movie_id", "user_id", "rating", F.lit(None).cast("string").alias("title"))
+    titles = catalogue.where(F.col("movie_id").isNotNull()).select(
+        "movie_id", *[F.lit(None).cast(pairs.schema[c].dataType).alias(c) for c in ("user_id", "rating")],
+        F.coalesce(F.col("title"), F.lit("")).alias("title"))
+    rows = pairs.union(titles).repartition("movie_id")
+    pair = StructType([StructField(c, rows.schema[c].dataType) for c in ("user_id", "rating")])
+    return rows.mapInArrow(_nest_task, StructType([
+        StructField("movie_id", rows.schema["movie_id"].dataType), StructField("title", StringType()),
+        StructField("n_ratings", LongType()), StructField("ratings", ArrayType(pair, False))]))
+
+
+def _nest_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lists of a task's movies, from rows that hold either a rating or, with a title, a catalogue entry."""
+    pairs, titles = [], []
+    for batch in batches:
+        titled = batch["title"].is_valid()
+        titles.append(batch.select(["movie_id", "title"]).filter(titled))
+        pairs.append(batch.select(["movie_id", "user_id", "rating"]).filter(pc.invert(titled)))
+    if not pairs:
+        return
+    pairs, titles = pa.Table.from_batches(pairs), pa.Table.from_batches(titles)
+    ids = pa.chunked_array(pairs["movie_id"].chunks + titles["movie_id"].chunks).combine_chunks()
+    ids = ids.dictionary_encode(null_encoding="encode")
+    movie, movies = ids.indices.to_numpy(), ids.dictionary
+    sizes = np.bincount(movie[:len(pairs)], minlength=len(movies))
+    order = pa.array(np.argsort(movie[:len(pairs)], kind="stable"))
+    columns = [pairs[c].combine_chunks().take(order) for c in ("user_id", "rating")]
+    entry = np.full(len(movies), -1)
+    entry[movie[len(pairs):]] = np.arange(len(titles))
+    title = titles["title"].combine_chunks().take(pa.array(entry, mask=entry < 0)).fill_null("")
+    lists = pa.ListArray.from_arrays(
+        pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.StructArray.from_arrays(columns, ["user_id", "rating"]))
+    yield pa.RecordBatch.from_arrays([movies, title, pa.array(sizes, pa.int64()), lists], ["movie_id", "title", "n_ratings", "ratings"])
+
+
+def cut_lists(nested: DataFrame) -> DataFrame:
+    """The lists in pieces of at most PIECE pairs, dealt out over the tasks: movie_id, title, ratings.
+
+    Spark holds all the rows that it makes from one row, so a hot movie's list is
+    flattened piece by piece.  Empty lists give no piece.
+    """
+    starts = F.explode(F.sequence(F.lit(1), F.col("n_ratings").cast("int"), F.lit(PIECE)))
+    return (nested.where(F.col("n_ratings") > 0).select("movie_id", "title", "ratings", starts.alias("_start"))
+            .select("movie_id", "title", "_start", F.slice("ratings", F.col("_start"), PIECE).alias("ratings"))
+            .repartition("movie_id", "_start").drop("_start"))
 
 
 def flatten_ratings(nested: DataFrame) -> DataFrame:

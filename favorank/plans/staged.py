@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from favorank.operators.favourites import bucket_titles, favourites_from_titled, title_counts
-from favorank.operators.nesting import flatten_ratings, nest_ratings, nest_ratings_chunked
+from favorank.operators.nesting import cut_lists, flatten_ratings, nest_ratings, nest_ratings_chunked
 from favorank.operators.partitions import by_user, spread
 from favorank.sources.sinks import save_stage
 
@@ -50,7 +50,7 @@ def staged_report(catalogue: DataFrame, ratings: DataFrame, stage_dir: str,
                    else nest_ratings(catalogue, ratings))
     nested = save_stage(nested_rows, f"{root}/{STAGE_NAMES[0]}", inputs)
     n_ratings = nested.agg(F.sum("n_ratings")).first()[0] or 0
-    flat = spread(flatten_ratings(nested), n_ratings, *by_user())
+    flat = spread(flatten_ratings(cut_lists(nested)), n_ratings, *by_user())
     favs = save_stage(favourites_from_titled(flat, eligible, seed),
                       f"{root}/{STAGE_NAMES[1]}", inputs)
     freqs = save_stage(title_counts(favs), f"{root}/{STAGE_NAMES[2]}", inputs)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from favorank.operators import partitions
+from favorank.operators import nesting, partitions
 from favorank.operators.catalogue import catalogue_titles
 from favorank.operators.nesting import nest_ratings
 from favorank.operators.quality import repeated_pairs
@@ -59,3 +60,16 @@ def test_finished_lists_are_not_sorted(spark, folder):
     nested = nest_ratings(read_movies(spark, folder).select("movie_id", "title"), read_ratings(spark, folder))
     assert nested.where("movie_id = 0").first().n_ratings == N_ROWS / 2
     assert "SortMergeJoin" not in nested._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in nested._jdf.queryExecution().executedPlan().toString()
+
+
+def test_long_lists_are_flattened_in_pieces(spark, folder, workdir, monkeypatch):
+    seen, flatten = [], staged.flatten_ratings
+    monkeypatch.setattr(nesting, "PIECE", 70)
+    monkeypatch.setattr(staged, "flatten_ratings", lambda lists: seen.append(lists) or flatten(lists))
+    catalogue = catalogue_titles(read_movies(spark, folder))
+    staged.staged_report(catalogue, read_ratings(spark, folder), workdir + "/stages")
+    sizes = seen[0].agg(F.sum(F.size("ratings")), F.max(F.size("ratings"))).first()
+    assert tuple(sizes) == (N_ROWS, 70)
+    rows = flatten(seen[0]).select("user_id", "movie_id", "rating")
+    assert rows.exceptAll(read_ratings(spark, folder).select(*rows.columns)).count() == 0
